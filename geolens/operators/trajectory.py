@@ -40,22 +40,15 @@ def current_city(located_msgs: DataFrame) -> DataFrame:
     Columns: user_id, zone_id, act_city, last_ts, lat, lon, plus timezone
     when the input carries it.
     """
-    payload = ["zone_id", "city", "lat", "lon"]
-    if "timezone" in located_msgs.columns:
-        payload.append("timezone")
+    payload = [c for c in ("zone_id", "city", "lat", "lon", "timezone") if c in located_msgs.columns]
     latest = latest_by([F.col(c) for c in payload], latest_key())
     agg = located_msgs.groupBy("user_id").agg(latest.alias("l"))
-    cols = [
-        F.col("user_id"),
-        F.col("l.zone_id").alias("zone_id"),
-        F.col("l.city").alias("act_city"),
+    names = {"city": "act_city"}
+    return agg.select(
+        "user_id",
+        *[F.col("l." + c).alias(names.get(c, c)) for c in payload],
         F.col("l._k_ts").alias("last_ts"),
-        F.col("l.lat").alias("lat"),
-        F.col("l.lon").alias("lon"),
-    ]
-    if "timezone" in payload:
-        cols.append(F.col("l.timezone").alias("timezone"))
-    return agg.select(*cols)
+    )
 
 
 def with_local_time(current: DataFrame, tz: str | None = DEFAULT_TZ) -> DataFrame:
