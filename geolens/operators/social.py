@@ -75,13 +75,31 @@ def without_contacts(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     return keyed.join(c, ["_lo", "_hi"], "left_anti").drop("_lo", "_hi")
 
 
-def latest_position(events: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each user's latest located direct message: its own lat/lon, zone and ts."""
-    dm = direct_messages(events).where(
+def pick_latest_positions(located_dms: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Latest located direct message per user by (ts, message_id) descending.
+
+    Columns: user_id, lat, lon, ts and the ``extra`` columns of that row.
+    """
+    payload = [F.col("lat"), F.col("lon"), *[F.col(c) for c in extra]]
+    latest = located_dms.groupBy("user_id").agg(latest_by(payload, latest_key()).alias("p"))
+    return latest.select(
+        "user_id",
+        F.col("p.lat").alias("lat"),
+        F.col("p.lon").alias("lon"),
+        F.col("p._k_ts").alias("ts"),
+        *[F.col("p." + c).alias(c) for c in extra],
+    )
+
+
+def located_direct_messages(events: DataFrame) -> DataFrame:
+    return direct_messages(events).where(
         F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     )
-    latest = dm.groupBy("user_id").agg(latest_by([F.col("lat"), F.col("lon")], latest_key()).alias("p"))
-    pos = latest.select("user_id", F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"), F.col("p._k_ts").alias("ts"))
+
+
+def latest_position(events: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each user's latest located direct message: its own lat/lon, zone and ts."""
+    pos = pick_latest_positions(located_direct_messages(events))
     # Geocode only the one position per user, not every message.
     return nearest_zone(pos, zones).select("user_id", "lat", "lon", "zone_id", "ts")
 

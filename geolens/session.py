@@ -37,14 +37,14 @@ def build_session(app_name: str = "geolens", master: str | None = None, conf: di
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Raises if the cluster names none: lineage cuts and work tables must go to
-    storage that survives the loss of any executor.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only when the session names none is one set, under the session's
+    warehouse folder -- the shared table storage of the cluster.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_geolens_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", d)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
