@@ -51,7 +51,7 @@ located AS MATERIALIZED (
 latest_located AS MATERIALIZED (
     SELECT user_id, zone_id, city, timezone, ts, lat, lon
     FROM located
-    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, message_id DESC NULLS LAST, zone_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, message_id DESC NULLS LAST, zone_id DESC, lat DESC, lon DESC) = 1
 ),
 day_cities AS MATERIALIZED (
     SELECT user_id, CAST(ts AS DATE) AS date, zone_id, min(city) AS city, min(ts) AS first_ts, count(*) AS messages
@@ -84,7 +84,7 @@ regs AS MATERIALIZED (
     SELECT user_id, ts, zone_id, date_trunc('week', CAST(ts AS DATE))::DATE AS week,
            date_trunc('month', CAST(ts AS DATE))::DATE AS month
     FROM (SELECT * FROM timed_zoned WHERE user_id IS NOT NULL
-          QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts, event_type, message_id NULLS LAST) = 1)
+          QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts, event_type, message_id NULLS LAST, zone_id NULLS FIRST) = 1)
     WHERE event_type = 'message'
 ),
 subs AS MATERIALIZED (
