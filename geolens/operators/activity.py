@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from geolens.functions.calendar import local_time, month_start, week_start
 from geolens.functions.ordering import earliest_by, nulls_last_asc
 from geolens.operators import trajectory as tr
-from geolens.operators.geocode import nearest_zone
+from geolens.operators.geocode import nearest_zone, shared
 from geolens.sources.events import located
 
 COUNTED_TYPES = ("message", "reaction", "subscription")
@@ -40,7 +40,7 @@ def zoned_events(events: DataFrame, zones: DataFrame) -> DataFrame:
     """
     timed = events.where(F.col("ts").isNotNull())
     msgs = nearest_zone(timed.where(F.col("event_type") == "message"), zones)
-    msg_rows = msgs.select("user_id", "event_type", "zone_id", "ts", "message_id", "lat", "lon")
+    msg_rows = shared(msgs.select("user_id", "event_type", "zone_id", "ts", "message_id", "lat", "lon"))
     user_zone = latest_zone_per_user(msg_rows)
     others = (
         timed.where(F.col("event_type") != "message")

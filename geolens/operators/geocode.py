@@ -3,8 +3,11 @@
 A zone is the area closest to a city centre; there is no polygon and no
 maximum distance. Two physical strategies give identical results:
 
-* **Lookup** (the normal case): the valid zones are aggregated by Spark into
-  one array that the plan embeds as a scalar subquery. Each event row then
+* **Constants** (a city lookup of up to a few hundred rows, the normal
+  case): the zones, read with a bounded ``limit``, become constant
+  expressions in one generated comparison per event.
+* **Lookup** (up to :data:`MAX_LOOKUP_ZONES`): the valid zones are aggregated
+  by Spark into one array that the plan embeds as a scalar subquery. Each event row then
   takes the minimum of ``(distance, zone_id)`` over that array in place, so
   the (huge) event table is never shuffled or joined. The array's size is
   checked before it is used.
@@ -26,6 +29,8 @@ from geolens.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz_km
 
 # Largest lookup embedded in the plan as an array (about 64 bytes per zone).
 MAX_LOOKUP_ZONES = 50_000
+# Largest lookup compiled into the plan as constant expressions.
+MAX_UNROLLED_ZONES = 256
 # Distances this close to the least one count as a tie.
 TIE_TOLERANCE_KM = 1e-9
 # Smallest grid cell of the grid search, in km.
@@ -38,10 +43,14 @@ _OUT = ["zone_id", "city", "distance_km"]
 def zone_array(zones: DataFrame) -> DataFrame:
     """One-row DataFrame holding all zones as a sorted array of structs.
 
-    The aggregate raises if the lookup holds more than
-    :data:`MAX_LOOKUP_ZONES` zones, so the embedded array has a proven bound.
+    Each zone carries its centre in radians and the cosine of its latitude,
+    computed once here instead of once per event. The aggregate raises if the
+    lookup holds more than :data:`MAX_LOOKUP_ZONES` zones, so the embedded
+    array has a proven bound.
     """
-    arr = F.sort_array(F.collect_list(F.struct(*ZONE_FIELDS)))
+    lat_r, lon_r = F.radians("lat"), F.radians("lon")
+    item = F.struct(*ZONE_FIELDS, lat_r.alias("lat_r"), lon_r.alias("lon_r"), F.cos(lat_r).alias("cos_lat"))
+    arr = F.sort_array(F.collect_list(item))
     return zones.agg(arr.alias("z")).select(
         F.when(F.size("z") <= MAX_LOOKUP_ZONES, F.col("z"))
         .otherwise(F.raise_error(F.lit("zone lookup too large to embed")))
@@ -49,11 +58,31 @@ def zone_array(zones: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(lookup: Column, lat: Column, lon: Column) -> Column:
+def _hav_term(z: Column, lat_r: Column, lon_r: Column, cos_lat: Column) -> Column:
+    """The haversine term ``a`` between a point and zone ``z`` (clamped to 1)."""
+    s1 = F.sin((z["lat_r"] - lat_r) / 2)
+    s2 = F.sin((z["lon_r"] - lon_r) / 2)
+    a = s1 * s1 + cos_lat * z["cos_lat"] * s2 * s2
+    return F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+
+
+def _km(a: Column) -> Column:
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def _candidates(lookup: Column, lat: Column, lon: Column, rank_by_term: bool = False) -> Column:
+    """Per zone: ``(key, zone_id, city, timezone, lat, lon)``.
+
+    ``key`` is the distance in km, or with ``rank_by_term`` the haversine
+    term ``a``: distance grows strictly with ``a``, so the nearest zone can be
+    found on ``a`` and only the winner's distance computed.
+    """
+    lat_r, lon_r = F.radians(lat), F.radians(lon)
+    cos_lat = F.cos(lat_r)
     return F.transform(
         lookup,
         lambda z: F.struct(
-            haversine_km(lat, lon, z["lat"], z["lon"]).alias("distance_km"),
+            (_hav_term(z, lat_r, lon_r, cos_lat) if rank_by_term else _km(_hav_term(z, lat_r, lon_r, cos_lat))).alias("key"),
             z["zone_id"].alias("zone_id"),
             z["city"].alias("city"),
             z["timezone"].alias("timezone"),
@@ -65,6 +94,76 @@ def _has_position(lat: str = "lat", lon: str = "lon") -> Column:
     return F.col(lat).isNotNull() & F.col(lon).isNotNull()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned input over the cluster's cores.
+
+    Geocoding is CPU-bound per row and runs where the rows are. When a scan
+    yields fewer splits than the cluster has cores (a single small file),
+    the rows are redistributed first; a large input already has far more
+    splits than cores and is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hash of the whole row: deterministic on retry, unlike round-robin.
+    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise geocoded rows once for a job that reads them in several branches.
+
+    A job reading the same geocoded rows in several branches (per-user latest
+    zone, registrations, period counts) would otherwise scan and geocode the
+    log once per branch. The rows are written once to the shared checkpoint
+    folder (``DataFrame.checkpoint``), which also cuts the lineage: a lost
+    executor re-reads that table instead of re-running the scan.
+    """
+    if df.isStreaming:
+        return df
+    from geolens.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _unrolled_nearest(df: DataFrame, rows, lat: str, lon: str, tmp: str) -> DataFrame:
+    """Nearest of a small, known list of zones as generated double arithmetic.
+
+    One column per zone holds the haversine term ``a`` against that zone's
+    constant centre (the event's radians and cosine are shared); ``least``
+    gives the smallest and the first zone (in zone-id order) reaching it wins,
+    so ties go to the lowest zone id. Everything is primitive arithmetic that
+    Spark compiles to Java code; no per-zone objects are built.
+    """
+    lat_r, lon_r = F.radians(F.col(lat)), F.radians(F.col(lon))
+    cos_lat = F.cos(lat_r)
+    terms = {}
+    for i, r in enumerate(rows):
+        z_lat_r, z_lon_r = math.radians(r["lat"]), math.radians(r["lon"])
+        s1 = F.sin((F.lit(z_lat_r) - lat_r) / 2)
+        s2 = F.sin((F.lit(z_lon_r) - lon_r) / 2)
+        a = s1 * s1 + cos_lat * F.lit(math.cos(z_lat_r)) * s2 * s2
+        terms[f"{tmp}_a{i}"] = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    out = df.withColumns(terms)
+    names = list(terms)
+    least = F.col(names[0]) if len(names) == 1 else F.least(*[F.col(n) for n in names])
+    out = out.withColumn(f"{tmp}_min", least)
+    hit = [F.col(n) == F.col(f"{tmp}_min") for n in names]
+
+    def pick(field: str, cast: str) -> Column:
+        return F.coalesce(*[F.when(h, F.lit(r[field]).cast(cast)) for h, r in zip(hit, rows)], F.lit(None).cast(cast))
+
+    best = F.struct(
+        F.col(f"{tmp}_min").alias("key"),
+        pick("zone_id", "int").alias("zone_id"),
+        pick("city", "string").alias("city"),
+        pick("timezone", "string").alias("timezone"),
+    )
+    return out.withColumn(tmp, best).drop(*names, f"{tmp}_min")
+
+
 def nearest_zone(
     df: DataFrame,
     zones: DataFrame,
@@ -78,19 +177,36 @@ def nearest_zone(
 
     Ties go to the lowest ``zone_id``. A row without a full position gets
     nulls. Every input row gives exactly one output row.
+
+    Strategy by lookup size: up to :data:`MAX_UNROLLED_ZONES` zones are
+    compiled into the plan as constants; up to :data:`MAX_LOOKUP_ZONES` the
+    lookup is embedded as an array; beyond that the grid search runs.
     """
     limit = MAX_LOOKUP_ZONES if max_lookup_zones is None else max_lookup_zones
     names = _OUT + (["timezone"] if with_timezone else [])
-    if zones.count() > limit:
-        return _nearest_by_grid(df, zones, lat, lon, prefix, names)
-    # The scalar subquery is projected first: Spark evaluates it once and
-    # higher-order functions may not contain subqueries themselves.
-    out = df.withColumn("_nz_zones", zone_array(zones).scalar())
-    best = F.array_min(_candidates(F.col("_nz_zones"), F.col(lat), F.col(lon)))
+    # At most MAX_UNROLLED_ZONES + 1 rows are fetched, so this read is bounded.
+    head = [r.asDict() for r in zones.orderBy("zone_id").limit(MAX_UNROLLED_ZONES + 1).collect()]
+    if len(head) == 0:
+        out = df
+        for n in names:
+            out = out.withColumn(prefix + n, F.lit(None).cast({"zone_id": "int", "distance_km": "double"}.get(n, "string")))
+        return out
     tmp = "_nz_best"
-    out = out.withColumn(tmp, F.when(_has_position(lat, lon), best))
-    out = out.withColumns({prefix + n: F.col(tmp)[n] for n in names})
-    return out.drop(tmp, "_nz_zones")
+    if len(head) <= min(MAX_UNROLLED_ZONES, limit):
+        out = _unrolled_nearest(spread(df), head, lat, lon, tmp)
+        out = out.withColumn(tmp, F.when(_has_position(lat, lon), F.col(tmp)))
+    elif zones.count() > limit:
+        return _nearest_by_grid(df, zones, lat, lon, prefix, names)
+    else:
+        # The scalar subquery is projected first: Spark evaluates it once and
+        # higher-order functions may not contain subqueries themselves.
+        out = spread(df).withColumn("_nz_zones", zone_array(zones).scalar())
+        best = F.array_min(_candidates(F.col("_nz_zones"), F.col(lat), F.col(lon), rank_by_term=True))
+        out = out.withColumn(tmp, F.when(_has_position(lat, lon), best))
+    fields = {n: F.col(tmp)[n] for n in names if n != "distance_km"}
+    fields["distance_km"] = _km(F.col(tmp)["key"])
+    out = out.withColumns({prefix + n: fields[n] for n in names})
+    return out.drop(tmp, *([c for c in ["_nz_zones"] if c in out.columns]))
 
 
 def nearest_zone_ties(
@@ -109,13 +225,16 @@ def nearest_zone_ties(
     limit = MAX_LOOKUP_ZONES if max_lookup_zones is None else max_lookup_zones
     if zones.count() > limit:
         return _nearest_by_grid(df, zones, lat, lon, "", _OUT, ties=tolerance_km)
-    df = df.withColumn("_nz_zones", zone_array(zones).scalar())
-    cand = _candidates(F.col("_nz_zones"), F.col(lat), F.col(lon))
-    least = F.array_min(F.transform(cand, lambda c: c["distance_km"]))
-    tied = F.filter(cand, lambda c: c["distance_km"] <= least + F.lit(tolerance_km))
+    df = spread(df).withColumn("_nz_zones", zone_array(zones).scalar())
+    # Candidates and their minimum are separate columns so each is computed
+    # once per row, not once per element inside the filter.
+    df = df.withColumn("_nz_cand", F.when(_has_position(lat, lon), _candidates(F.col("_nz_zones"), F.col(lat), F.col(lon))))
+    df = df.withColumn("_nz_min", F.array_min(F.transform("_nz_cand", lambda c: c["key"])))
+    tied = F.filter("_nz_cand", lambda c: c["key"] <= F.col("_nz_min") + F.lit(tolerance_km))
     tmp = "_nz_tie"
-    out = df.withColumn(tmp, F.explode_outer(F.when(_has_position(lat, lon), tied)))
-    out = out.withColumns({n: F.col(tmp)[n] for n in _OUT})
+    out = df.withColumn(tmp, F.explode_outer(tied)).drop("_nz_cand", "_nz_min")
+    out = out.withColumns({n: F.col(tmp)[n] for n in ("zone_id", "city")})
+    out = out.withColumn("distance_km", F.col(tmp)["key"])
     return out.drop(tmp, "_nz_zones")
 
 

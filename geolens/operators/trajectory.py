@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geolens.functions.calendar import DEFAULT_TZ, local_time
 from geolens.functions.geo import haversine_km
 from geolens.functions.ordering import latest_by, latest_key
-from geolens.operators.geocode import nearest_zone
+from geolens.operators.geocode import nearest_zone, shared
 from geolens.sources.events import located, messages
 
 # A visit of at least this many active dates is a long stay (a home).
@@ -29,9 +29,18 @@ def zoned_messages(events: DataFrame, zones: DataFrame, with_timezone: bool = Fa
     return nearest_zone(messages(events), zones, with_timezone=with_timezone)
 
 
-def located_messages(events: DataFrame, zones: DataFrame, with_timezone: bool = False) -> DataFrame:
-    """Messages with a user, a time and a full position, with their zone."""
-    return zoned_messages(located(messages(events)), zones, with_timezone=with_timezone)
+def located_messages(
+    events: DataFrame, zones: DataFrame, with_timezone: bool = False, reuse: bool = False
+) -> DataFrame:
+    """Messages with a user, a time and a full position, with their zone.
+
+    ``reuse`` adds one exchange after geocoding so that a job reading the
+    result in several branches geocodes each message once (see ``shared``).
+    """
+    cols = ["user_id", "ts", "message_id", "lat", "lon", "zone_id", "city", "date"]
+    z = zoned_messages(located(messages(events)), zones, with_timezone=with_timezone)
+    z = z.select(*cols, *(["timezone"] if with_timezone else []))
+    return shared(z) if reuse else z
 
 
 def current_city(located_msgs: DataFrame) -> DataFrame:

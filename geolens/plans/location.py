@@ -22,9 +22,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.events(spark, data_dir), tables.zones(spark, data_dir)
 
 
-def _located(spark: SparkSession, data_dir: str, with_timezone: bool = False) -> tuple[DataFrame, DataFrame]:
+def _located(
+    spark: SparkSession, data_dir: str, with_timezone: bool = False, reuse: bool = False
+) -> tuple[DataFrame, DataFrame]:
     events, zones = _inputs(spark, data_dir)
-    return tr.located_messages(events, zones, with_timezone=with_timezone), zones
+    return tr.located_messages(events, zones, with_timezone=with_timezone, reuse=reuse), zones
 
 
 def _visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -98,12 +100,12 @@ def travel_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location profile per user: current city, Sydney local time, home, visits."""
-    loc, _ = _located(spark, data_dir)
+    loc, _ = _located(spark, data_dir, reuse=True)
     return tr.user_mart(loc)
 
 
 def _current_and_home(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    loc, zones = _located(spark, data_dir)
+    loc, zones = _located(spark, data_dir, reuse=True)
     cur = tr.current_city(loc)
     home = tr.home_city(tr.visits(tr.user_city_days(loc)))
     return cur, home, zones
