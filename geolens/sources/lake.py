@@ -60,6 +60,8 @@ def write_replacing(df: DataFrame, path: str, run_id: str | None = None, partiti
     run_id = run_id or uuid.uuid4().hex[:12]
     parent, name = path.rstrip("/").rsplit("/", 1)
     staged = f"{parent}/_staging/{name}-{run_id}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -70,9 +72,15 @@ def write_replacing(df: DataFrame, path: str, run_id: str | None = None, partiti
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
     """Write ``df`` partitioned by ``partition_by``, replacing only the
-    partitions it holds rows for (dynamic partition overwrite)."""
+    partitions it holds rows for (dynamic partition overwrite).
+
+    The ``rebalance`` hint lets adaptive execution size the files: a large
+    partition value is split over several tasks and small ones are
+    coalesced, instead of every task writing a file for every value.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
