@@ -89,3 +89,20 @@ def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_post_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return so.channel_post_activity(_events(spark, data_dir))
+
+
+# The history is cut here to learn who starts contact after a suggestion.
+LIKELIHOOD_CUT = dt.datetime(2024, 1, 1)
+
+
+def contact_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score today's friend suggestions by the chance they start direct contact.
+
+    Trained on the suggestions the history before ``LIKELIHOOD_CUT`` would
+    have made, labelled by contact after it.
+    """
+    from geolens.operators import likelihood as lk
+
+    ev, zones = _events(spark, data_dir), tables.zones(spark, data_dir)
+    model = lk.train(lk.labelled_pairs(ev, zones, LIKELIHOOD_CUT))
+    return lk.score(model, lk.pair_features(ev, zones))
