@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect.
+"""Plain SQL for the jobs, in DuckDB's dialect.
 
 Each ``sql/<job>.sql`` file states what one job returns in the plainest
 form -- every message against every zone, every co-subscriber pair before the
@@ -17,7 +17,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 PRELUDE = "canonical_events"
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """Full SQL for job ``name``: the shared definitions plus its own query."""
     prelude = (SQL_DIR / f"{PRELUDE}.sql").read_text()
     prelude = "\n".join(l for l in prelude.splitlines() if not l.startswith("--"))
@@ -26,4 +26,4 @@ def reference_sql(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != PRELUDE}
+    return {p.stem: job_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != PRELUDE}

@@ -1,4 +1,4 @@
--- Shared definitions for the reference SQL of the jobs (DuckDB dialect):
+-- Shared definitions for the plain SQL of the jobs (DuckDB dialect):
 -- valid zones, canonical events with a row id, the nearest zone of every
 -- message by brute force (every message against every zone, ranked), and
 -- located messages.

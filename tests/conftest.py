@@ -97,7 +97,7 @@ def assert_same_rows(spark_rows, ref_rows, columns=None):
     only_b = list((b - a).elements())[:5]
     raise AssertionError(
         f"rows differ ({sum(a.values())} vs {sum(b.values())}); columns {columns}\n"
-        f"only in Spark: {only_a}\nonly in reference: {only_b}"
+        f"only in Spark: {only_a}\nonly in SQL: {only_b}"
     )
 
 
