@@ -43,12 +43,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Only when the session names none is one set, under the session's
     warehouse folder -- the shared table storage of the cluster.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    d = d or sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_geolens_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", d)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
