@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,7 +74,3 @@ def neighbour_cells(cell: Column) -> Column:
             for dx, dy, dz in offsets
         ]
     )
-
-
-def degrees_to_radians(deg: float) -> float:
-    return deg * math.pi / 180.0

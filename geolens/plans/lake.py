@@ -19,7 +19,7 @@ from geolens.plans import marts
 from geolens.schemas import CANONICAL_COLUMNS, FLAT_EVENT_COLUMNS
 from geolens.session import work_path
 from geolens.sources import lake, tables
-from geolens.sources.events import canonical_events, flatten_raw, nest_flat, rejected_events as reject
+from geolens.sources.events import canonical_events, flatten_raw, rejected_events as reject
 from geolens.sources.events import read_raw_events
 
 REFRESH_AS_OF = dt.datetime(2024, 2, 1)

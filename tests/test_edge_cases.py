@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from geolens.functions.calendar import local_time, week_start, month_start
 from geolens.functions.geo import haversine_km

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from conftest import assert_same_rows, spark_rows
 from pyspark.sql import functions as F

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from geolens.operators.geocode import nearest_zone
 from geolens.plans import activity, lake, location, social
