@@ -35,3 +35,18 @@ def latest_by(payload: list[Column], key: list[Column]) -> Column:
 def earliest_by(payload: list[Column], key: list[Column]) -> Column:
     """Aggregate column: the payload of the row with the smallest key."""
     return F.min(F.struct(*key, *payload))
+
+
+def top1_per_key(df, keys: list[str], order: list[Column], ties: bool = False):
+    """First row per key in ``order``; with ``ties`` every row tied for first.
+
+    ``row_number``/``rank`` filtered to 1, which Spark plans as a
+    ``WindowGroupLimit`` that trims each partition before the shuffle. For a
+    single best row per key where the order is a plain key, prefer
+    :func:`latest_by`/:func:`earliest_by`, which combine map-side.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy(*order)
+    rank = F.rank() if ties else F.row_number()
+    return df.withColumn("_top", rank.over(w)).where(F.col("_top") == 1).drop("_top")
