@@ -100,7 +100,8 @@ def spread(df: DataFrame) -> DataFrame:
     Geocoding is CPU-bound per row and runs where the rows are. When a scan
     yields fewer splits than the cluster has cores (a single small file),
     the rows are redistributed first; a large input already has far more
-    splits than cores and is left as it is.
+    splits than cores and is left as it is. Meant for inputs read straight
+    from files: for those, counting splits plans the scan without running it.
     """
     if df.isStreaming:
         return df
@@ -172,11 +173,14 @@ def nearest_zone(
     prefix: str = "",
     with_timezone: bool = False,
     max_lookup_zones: int | None = None,
+    spread_input: bool = True,
 ) -> DataFrame:
     """Add ``zone_id``, ``city`` and ``distance_km`` of the nearest zone.
 
     Ties go to the lowest ``zone_id``. A row without a full position gets
-    nulls. Every input row gives exactly one output row.
+    nulls. Every input row gives exactly one output row. ``spread_input``
+    applies :func:`spread`; pass False for an input that is itself the result
+    of a shuffle (its partition count is only known by running it).
 
     Strategy by lookup size: up to :data:`MAX_UNROLLED_ZONES` zones are
     compiled into the plan as constants; up to :data:`MAX_LOOKUP_ZONES` the
@@ -193,14 +197,14 @@ def nearest_zone(
         return out
     tmp = "_nz_best"
     if len(head) <= min(MAX_UNROLLED_ZONES, limit):
-        out = _unrolled_nearest(spread(df), head, lat, lon, tmp)
+        out = _unrolled_nearest(spread(df) if spread_input else df, head, lat, lon, tmp)
         out = out.withColumn(tmp, F.when(_has_position(lat, lon), F.col(tmp)))
     elif zones.count() > limit:
         return _nearest_by_grid(df, zones, lat, lon, prefix, names)
     else:
         # The scalar subquery is projected first: Spark evaluates it once and
         # higher-order functions may not contain subqueries themselves.
-        out = spread(df).withColumn("_nz_zones", zone_array(zones).scalar())
+        out = (spread(df) if spread_input else df).withColumn("_nz_zones", zone_array(zones).scalar())
         best = F.array_min(_candidates(F.col("_nz_zones"), F.col(lat), F.col(lon), rank_by_term=True))
         out = out.withColumn(tmp, F.when(_has_position(lat, lon), best))
     fields = {n: F.col(tmp)[n] for n in names if n != "distance_km"}

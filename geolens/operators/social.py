@@ -101,7 +101,7 @@ def latest_position(events: DataFrame, zones: DataFrame) -> DataFrame:
     """Each user's latest located direct message: its own lat/lon, zone and ts."""
     pos = pick_latest_positions(located_direct_messages(events))
     # Geocode only the one position per user, not every message.
-    return nearest_zone(pos, zones).select("user_id", "lat", "lon", "zone_id", "ts")
+    return nearest_zone(pos, zones, spread_input=False).select("user_id", "lat", "lon", "zone_id", "ts")
 
 
 def friend_candidates(

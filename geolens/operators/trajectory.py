@@ -125,20 +125,41 @@ def travel_history(user_visits: DataFrame) -> DataFrame:
     return agg.select("user_id", "travel_count", F.transform("_v", lambda v: v["city"]).alias("travel_array"))
 
 
+def visit_summary(user_visits: DataFrame, min_dates: int = LONG_STAY_DATES) -> DataFrame:
+    """Travel history and home city per user in one aggregate over visits.
+
+    Columns: user_id, travel_count, travel_array, home_zone_id, home_city,
+    stay_dates (home columns null without a long stay).
+    """
+    long_stay = F.when(
+        F.col("active_dates") >= min_dates, F.struct("visit_no", "zone_id", "city", "active_dates")
+    )
+    agg = user_visits.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("travel_count"),
+        F.sort_array(F.collect_list(F.struct("visit_no", "city"))).alias("_v"),
+        F.max(long_stay).alias("_h"),
+    )
+    return agg.select(
+        "user_id",
+        "travel_count",
+        F.transform("_v", lambda v: v["city"]).alias("travel_array"),
+        F.col("_h.zone_id").alias("home_zone_id"),
+        F.col("_h.city").alias("home_city"),
+        F.col("_h.active_dates").alias("stay_dates"),
+    )
+
+
 def user_mart(located_msgs: DataFrame, tz: str | None = DEFAULT_TZ, min_dates: int = LONG_STAY_DATES) -> DataFrame:
     """Location profile per user with a located message.
 
     Columns: user_id, act_city, local_time, home_city, travel_count,
-    travel_array.
+    travel_array. Every user with a located message has both a current city
+    and at least one visit, so the two per-user tables join one to one.
     """
     current = with_local_time(current_city(located_msgs), tz)
-    v = visits(user_city_days(located_msgs))
-    home = home_city(v, min_dates)
-    travel = travel_history(v)
-    return (
-        current.join(home, "user_id", "left")
-        .join(travel, "user_id", "left")
-        .select("user_id", "act_city", "local_time", "home_city", "travel_count", "travel_array")
+    summary = visit_summary(visits(user_city_days(located_msgs)), min_dates)
+    return current.join(summary, "user_id", "left").select(
+        "user_id", "act_city", "local_time", "home_city", "travel_count", "travel_array"
     )
 
 
