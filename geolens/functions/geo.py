@@ -61,16 +61,12 @@ def grid_cell(lat, lon, radius_km: float) -> Column:
     )
 
 
-def neighbour_cells(cell: Column) -> Column:
-    """Array of the 27 cells around and including ``cell`` (to explode)."""
-    offsets = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-    return F.array(
-        *[
-            F.struct(
-                (cell["cx"] + dx).alias("cx"),
-                (cell["cy"] + dy).alias("cy"),
-                (cell["cz"] + dz).alias("cz"),
-            )
-            for dx, dy, dz in offsets
-        ]
-    )
+def neighbour_cells(cell: str) -> Column:
+    """Array of the 27 cells around and including the cell in column ``cell``."""
+    items = [
+        f"named_struct('cx', `{cell}`.cx + ({dx}), 'cy', `{cell}`.cy + ({dy}), 'cz', `{cell}`.cz + ({dz}))"
+        for dx in (-1, 0, 1)
+        for dy in (-1, 0, 1)
+        for dz in (-1, 0, 1)
+    ]
+    return F.expr("array(" + ", ".join(items) + ")")

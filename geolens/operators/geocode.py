@@ -129,6 +129,18 @@ def shared(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _dbl(x: float) -> str:
+    """A double literal in Spark SQL (``D`` suffix: not a decimal)."""
+    return f"{float(x)!r}D"
+
+
+def _str(x) -> str:
+    """A string literal in Spark SQL, or NULL."""
+    if x is None:
+        return "NULL"
+    return "'" + str(x).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _unrolled_nearest(df: DataFrame, rows, lat: str, lon: str, tmp: str) -> DataFrame:
     """Nearest of a small, known list of zones as generated double arithmetic.
 
@@ -136,33 +148,33 @@ def _unrolled_nearest(df: DataFrame, rows, lat: str, lon: str, tmp: str) -> Data
     constant centre (the event's radians and cosine are shared); ``least``
     gives the smallest and the first zone (in zone-id order) reaching it wins,
     so ties go to the lowest zone id. Everything is primitive arithmetic that
-    Spark compiles to Java code; no per-zone objects are built.
+    Spark compiles to Java code; no per-zone objects are built. The
+    expressions are written as SQL text so the plan is built in one step.
     """
-    lat_r, lon_r = F.radians(F.col(lat)), F.radians(F.col(lon))
-    cos_lat = F.cos(lat_r)
+    lat_r, lon_r = f"radians(`{lat}`)", f"radians(`{lon}`)"
     terms = {}
     for i, r in enumerate(rows):
         z_lat_r, z_lon_r = math.radians(r["lat"]), math.radians(r["lon"])
-        s1 = F.sin((F.lit(z_lat_r) - lat_r) / 2)
-        s2 = F.sin((F.lit(z_lon_r) - lon_r) / 2)
-        a = s1 * s1 + cos_lat * F.lit(math.cos(z_lat_r)) * s2 * s2
-        terms[f"{tmp}_a{i}"] = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+        s1 = f"sin(({_dbl(z_lat_r)} - {lat_r}) / 2.0D)"
+        s2 = f"sin(({_dbl(z_lon_r)} - {lon_r}) / 2.0D)"
+        a = f"({s1} * {s1} + cos({lat_r}) * {_dbl(math.cos(z_lat_r))} * {s2} * {s2})"
+        terms[f"{tmp}_a{i}"] = F.expr(f"CASE WHEN {a} > 1.0D THEN 1.0D ELSE {a} END")
     out = df.withColumns(terms)
     names = list(terms)
-    least = F.col(names[0]) if len(names) == 1 else F.least(*[F.col(n) for n in names])
-    out = out.withColumn(f"{tmp}_min", least)
-    hit = [F.col(n) == F.col(f"{tmp}_min") for n in names]
-
-    def pick(field: str, cast: str) -> Column:
-        return F.coalesce(*[F.when(h, F.lit(r[field]).cast(cast)) for h, r in zip(hit, rows)], F.lit(None).cast(cast))
-
-    best = F.struct(
-        F.col(f"{tmp}_min").alias("key"),
-        pick("zone_id", "int").alias("zone_id"),
-        pick("city", "string").alias("city"),
-        pick("timezone", "string").alias("timezone"),
+    least = names[0] if len(names) == 1 else "least(" + ", ".join(names) + ")"
+    out = out.withColumn(f"{tmp}_min", F.expr(least))
+
+    def pick(field: str, literal, cast: str) -> str:
+        whens = " ".join(f"WHEN {n} = {tmp}_min THEN {literal(r[field])}" for n, r in zip(names, rows))
+        return f"CAST(CASE {whens} END AS {cast})"
+
+    best = (
+        f"named_struct('key', {tmp}_min, "
+        f"'zone_id', {pick('zone_id', lambda v: str(int(v)), 'INT')}, "
+        f"'city', {pick('city', _str, 'STRING')}, "
+        f"'timezone', {pick('timezone', _str, 'STRING')})"
     )
-    return out.withColumn(tmp, best).drop(*names, f"{tmp}_min")
+    return out.withColumn(tmp, F.expr(best)).drop(*names, f"{tmp}_min")
 
 
 def nearest_zone(
@@ -280,8 +292,13 @@ def _nearest_by_grid(df, zones, lat, lon, prefix, names, ties: float | None = No
         *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
           for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
     )
+    from geolens.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
     settled_parts = []
-    pending = pos_xyz
+    # Each level's pending positions are checkpointed: the next level then
+    # starts from a stored table instead of re-deriving every earlier level.
+    pending = pos_xyz.checkpoint()
     for size in _grid_levels():
         zc = zones_xyz.select("*", F.explode(offsets).alias("o")).select(
             *ZONE_FIELDS,
@@ -306,8 +323,12 @@ def _nearest_by_grid(df, zones, lat, lon, prefix, names, ties: float | None = No
             chosen = chosen.groupBy("_p_lat", "_p_lon").agg(
                 F.min(F.struct("distance_km", "zone_id", "city", "timezone")).alias("b")
             ).select("_p_lat", "_p_lon", "b.*")
-        settled_parts.append(chosen.select("_p_lat", "_p_lon", "zone_id", "city", "distance_km", "timezone"))
-        pending = pending.join(ok.select("_p_lat", "_p_lon"), ["_p_lat", "_p_lon"], "left_anti")
+        settled_parts.append(
+            chosen.select("_p_lat", "_p_lon", "zone_id", "city", "distance_km", "timezone").checkpoint()
+        )
+        pending = pending.join(ok.select("_p_lat", "_p_lon"), ["_p_lat", "_p_lon"], "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
     settled = settled_parts[0]
     for part in settled_parts[1:]:
         settled = settled.unionByName(part)

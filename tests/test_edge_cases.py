@@ -101,6 +101,14 @@ def test_nearest_zone_ties_and_nulls(spark, monkeypatch, strategy):
     assert ties == [(1, 1), (1, 2)]
 
 
+def test_city_names_with_quotes_survive_compiled_lookup(spark):
+    # Made-up city names with a quote, a backslash and an accent.
+    z = zones_df(spark, [("1", "O'Brien\\Town", "-30", "150", "Australia/Sydney"), ("2", "Méra", "-20", "140", "UTC")])
+    pts = spark.createDataFrame([(1, -30.1, 150.1), (2, -20.0, 140.2)], "id int, lat double, lon double")
+    got = sorted((r.id, r.city, r.timezone) for r in geocode.nearest_zone(pts, z, with_timezone=True).collect())
+    assert got == [(1, "O'Brien\\Town", "Australia/Sydney"), (2, "Méra", "UTC")]
+
+
 def test_nearest_zone_strategies_agree_on_real_rows(spark, data_dir, monkeypatch):
     from geolens.sources import tables
 
