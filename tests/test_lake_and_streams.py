@@ -133,3 +133,24 @@ def test_refresh_writes_three_marts_and_reruns_identically(spark, data_dir):
     for m in marts.MARTS:
         assert_same_rows(spark_rows(spark.read.parquet(f"{out}/{m}")), snap[m])
     assert first["user"] == location.user_mart(spark, d).count()
+
+
+def test_stream_dedup_emits_each_message_id_once(spark, data_dir):
+    d = data_dir("odd")
+    out = sj.stream_dedup_messages(spark, d)
+    flat = flatten_raw(tables.raw_events(spark, d))
+    ids = flat.where((F.col("event_type") == "message") & F.col("message_id").isNotNull()).select("message_id").distinct()
+    assert out.count() == ids.count() == out.select("message_id").distinct().count()
+    assert out.exceptAll(flat).count() == 0
+
+
+def test_lake_layout_prunes_to_one_partition(spark, data_dir):
+    d = data_dir("sf0.001")
+    out = work_path(spark, "lake-prune")
+    rows = lake_jobs.lake_rows(tables.raw_events(spark, d), tables.zones(spark, d))
+    lake.write_partitions(rows, out, ["date", "event_type"])
+    day = rows.select(F.min("date")).first()[0]
+    sel = spark.read.parquet(out).where((F.col("date") == day) & (F.col("event_type") == "message"))
+    plan = sel._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_type" in plan.split("PartitionFilters")[1].split("]")[0]
+    assert sel.count() == rows.where((F.col("date") == day) & (F.col("event_type") == "message")).count()
