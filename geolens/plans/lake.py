@@ -80,11 +80,22 @@ def lake_rows(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return z.select(*CANONICAL_COLUMNS, F.when(F.col("event_type") == "message", F.col("zone_id")).alias("zone_id"))
 
 
+def write_lake(raw: DataFrame, zones: DataFrame, out: str, quarantine: str) -> str:
+    """Lay the log out at ``out`` by landing date and type; rows of unknown
+    type go to ``quarantine`` (flat raw layout with a reason), also by date.
+
+    Rewriting a landing date replaces only that date's partitions.
+    """
+    lake.write_partitions(lake_rows(raw, zones), out, ["date", "event_type"])
+    unknown = reject(raw).where(F.col("reason") == "unknown_type")
+    lake.write_partitions(unknown, quarantine, ["date"])
+    return out
+
+
 def event_lake_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical geocoded events written partitioned by landing date and type."""
     out = work_path(spark, "lake")
-    rows = lake_rows(tables.raw_events(spark, data_dir), tables.zones(spark, data_dir))
-    lake.write_partitions(rows, out, ["date", "event_type"])
+    write_lake(tables.raw_events(spark, data_dir), tables.zones(spark, data_dir), out, out + "-quarantine")
     back = spark.read.parquet(out)
     return back.select(*CANONICAL_COLUMNS, "zone_id")
 
