@@ -199,3 +199,15 @@ def channel_post_activity(events: DataFrame) -> DataFrame:
     return posts.groupBy("channel_id", week_start("ts").alias("week")).agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("posters")
     )
+
+
+def channel_local_reach(subs: DataFrame, current_zone: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per channel and city: subscribers currently in that city, and their
+    share of the channel's located subscribers."""
+    cu = subs.join(current_zone.select("user_id", "zone_id"), "user_id")
+    per_zone = cu.groupBy("channel_id", "zone_id").agg(F.count(F.lit(1)).alias("local_subscribers"))
+    total = Window.partitionBy("channel_id")
+    out = per_zone.withColumn("share", F.col("local_subscribers") / F.sum("local_subscribers").over(total))
+    return out.join(zones.select("zone_id", "city"), "zone_id", "left").select(
+        "channel_id", "zone_id", "city", "local_subscribers", "share"
+    )

@@ -167,3 +167,11 @@ def home_city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_travel_km(spark: SparkSession, data_dir: str) -> DataFrame:
     v, zones = _visits(spark, data_dir)
     return tr.user_travel_km(v, zones)
+
+
+def zone_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messaging sessions (no gap over 30 minutes) per city of their first message."""
+    from geolens.operators.sessions import sessions, zone_session_stats as stats
+
+    loc, _ = _located(spark, data_dir)
+    return stats(sessions(loc))

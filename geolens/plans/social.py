@@ -106,3 +106,10 @@ def contact_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ev, zones = _events(spark, data_dir), tables.zones(spark, data_dir)
     model = lk.train(lk.labelled_pairs(ev, zones, LIKELIHOOD_CUT))
     return lk.score(model, lk.pair_features(ev, zones))
+
+
+def channel_local_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and city, subscribers whose current city is that city."""
+    ev, zones = _events(spark, data_dir), tables.zones(spark, data_dir)
+    cur = tr.current_city(tr.located_messages(ev, zones))
+    return so.channel_local_reach(so.subscriptions(ev, require_time=False), cur, zones)
