@@ -105,14 +105,21 @@ def latest_position(events: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def friend_candidates(
-    subs: DataFrame, positions: DataFrame, contacts: DataFrame, radius_km: float = FRIEND_RADIUS_KM
+    subs: DataFrame,
+    positions: DataFrame,
+    contacts: DataFrame,
+    radius_km: float = FRIEND_RADIUS_KM,
+    left_users: DataFrame | None = None,
 ) -> DataFrame:
     """Ordered non-contact pairs sharing a channel with positions within ``radius_km``.
 
     Columns: user_left, user_right, shared_channels, distance_km, zone_id.
+    With ``left_users`` (a ``user_id`` column) only pairs whose left user is
+    among them are built.
     """
     placed = subs.join(positions.select("user_id", "lat", "lon", "zone_id"), "user_id")
-    left = placed.select(F.col("user_id").alias("user_left"), "channel_id", "lat", "lon", F.col("zone_id").alias("zone_l"))
+    left_placed = placed if left_users is None else placed.join(left_users.select("user_id").distinct(), "user_id", "left_semi")
+    left = left_placed.select(F.col("user_id").alias("user_left"), "channel_id", "lat", "lon", F.col("zone_id").alias("zone_l"))
     right = placed.select(F.col("user_id").alias("user_right"), "channel_id", "lat", "lon", F.col("zone_id").alias("zone_r"))
     near = pairs_within(
         left,
@@ -130,6 +137,24 @@ def friend_candidates(
     return without_contacts(scored, contacts)
 
 
+def refresh_pairs(previous: DataFrame, changed: DataFrame, affected: DataFrame) -> DataFrame:
+    """Replace the pairs touching ``affected`` users with ``changed``.
+
+    ``changed`` holds the recomputed pairs whose left user is affected; the
+    relation is symmetric, so their reverses are the pairs whose right user
+    is affected. Pairs between unaffected users cannot have changed.
+    """
+    a = affected.select("user_id").distinct()
+    kept = previous.join(a.withColumnRenamed("user_id", "user_left"), "user_left", "left_anti").join(
+        a.withColumnRenamed("user_id", "user_right"), "user_right", "left_anti"
+    )
+    cols = ["user_left", "user_right", "shared_channels", "distance_km", "zone_id"]
+    swapped = changed.select(
+        F.col("user_right").alias("user_left"), F.col("user_left").alias("user_right"), *cols[2:]
+    )
+    return kept.select(*cols).unionByName(changed.select(*cols)).unionByName(swapped).dropDuplicates(["user_left", "user_right"])
+
+
 def friend_mart(
     candidates: DataFrame, as_of: dt.datetime, tz: str = DEFAULT_TZ
 ) -> DataFrame:

@@ -154,3 +154,23 @@ def test_lake_layout_prunes_to_one_partition(spark, data_dir):
     plan = sel._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_type" in plan.split("PartitionFilters")[1].split("]")[0]
     assert sel.count() == rows.where((F.col("date") == day) & (F.col("event_type") == "message")).count()
+
+
+def test_friend_stream_converges_on_batch_mart(spark, data_dir):
+    """Four deliveries, one per micro-batch; the incrementally kept pairs
+    must equal the batch friend mart over everything delivered."""
+    from geolens.plans import social
+
+    d = data_dir("sf0.01")
+    raw = tables.raw_events(spark, d)
+    base = work_path(spark, "friend-stream")
+    landing = f"{base}/landing"
+    raw.withColumn("_part", F.pmod(F.dayofyear("date"), F.lit(4))).write.partitionBy("_part").parquet(landing + "-all")
+    for k in range(4):
+        spark.read.parquet(f"{landing}-all/_part={k}").write.parquet(f"{landing}/delivery={k}")
+    zones = tables.zones(spark, d)
+    q = sj.run_friend_mart(spark, landing, zones, f"{base}/friend", f"{base}/state", f"{base}/ckpt", max_files=1)
+    sj.run_to_end(q)
+    got = spark.read.parquet(f"{base}/friend").select("user_left", "user_right", "zone_id")
+    want = social.friend_mart(spark, d).select("user_left", "user_right", "zone_id")
+    assert_same_rows(spark_rows(got), spark_rows(want))
