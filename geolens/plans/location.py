@@ -55,6 +55,24 @@ def far_from_zone_events(spark: SparkSession, data_dir: str, min_km: float = 100
     )
 
 
+# Rank accuracy of the quantile sketch: ranks are within messages / ACCURACY.
+QUANTILE_ACCURACY = 10_000
+
+
+def zone_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile distance of messages from their city centre.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per zone, combined
+    map-side, so a zone with a third of all messages is summarised without
+    gathering its distances in one place; the estimates are actual distances
+    whose ranks lie within ``messages / QUANTILE_ACCURACY`` of the exact ones.
+    """
+    z = nearest_zone_job(spark, data_dir).where(F.col("zone_id").isNotNull())
+    q = F.percentile_approx("distance_km", [0.5, 0.9], QUANTILE_ACCURACY)
+    agg = z.groupBy("zone_id").agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
+    return agg.select("zone_id", "messages", F.col("q")[0].alias("median_km"), F.col("q")[1].alias("p90_km"))
+
+
 def zone_distances(spark: SparkSession, data_dir: str, radius_km: float = 30.0) -> DataFrame:
     """Ordered pairs of different valid zones whose centres are within ``radius_km``."""
     z = tables.zones(spark, data_dir)
