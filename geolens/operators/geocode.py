@@ -117,16 +117,19 @@ def shared(df: DataFrame) -> DataFrame:
 
     A job reading the same geocoded rows in several branches (per-user latest
     zone, registrations, period counts) would otherwise scan and geocode the
-    log once per branch. The rows are written once to the shared checkpoint
-    folder (``DataFrame.checkpoint``), which also cuts the lineage: a lost
-    executor re-reads that table instead of re-running the scan.
+    log once per branch. The rows are written once as a Parquet work table in
+    the shared checkpoint folder and read back: the geocoding runs once (an
+    RDD checkpoint would compute it twice), later branches read only the
+    columns they need, and the lineage is cut, so a lost executor re-reads
+    the table instead of re-running the scan.
     """
     if df.isStreaming:
         return df
-    from geolens.session import checkpoint_dir
+    from geolens.session import work_path
 
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "geocoded")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _dbl(x: float) -> str:
