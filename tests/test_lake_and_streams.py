@@ -174,3 +174,25 @@ def test_friend_stream_converges_on_batch_mart(spark, data_dir):
     got = spark.read.parquet(f"{base}/friend").select("user_left", "user_right", "zone_id")
     want = social.friend_mart(spark, d).select("user_left", "user_right", "zone_id")
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_refresh_after_update_matches_sql_over_the_merged_log(spark, data_dir):
+    """The marts rebuilt after the merge have the sizes the plain SQL gives
+    when run over the merged log that the job wrote."""
+    import duckdb
+
+    from geolens.plans.oracle import job_sql
+
+    d = data_dir("sf0.01")
+    path, _ = lake_jobs.merged_log(spark, d)
+    got = {r.mart: r.rows for r in lake_jobs.refresh_after_update(spark, d).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    local = path.replace("file:", "")
+    con.execute(
+        "CREATE VIEW geo_events AS SELECT event, event_type, lat, lon, CAST(date AS DATE) AS date "
+        f"FROM read_parquet('{local}/**/*.parquet', hive_partitioning = true)"
+    )
+    con.execute(f"CREATE VIEW geo_zones AS SELECT * FROM read_parquet('{d}/geo_zones.parquet')")
+    want = dict(con.execute(job_sql("refresh_marts")).fetchall())
+    assert got == want
