@@ -72,7 +72,13 @@ def friend_mart_from(geo: DataFrame, as_of: dt.datetime, radius_km: float = so.F
 
 
 def _acquire_lock(spark: SparkSession, out_dir: str, run_id: str) -> str:
-    """Create ``out_dir/_RUNNING`` atomically; one active run at a time."""
+    """Create ``out_dir/_RUNNING`` holding this run's id; one active run at a time.
+
+    The file is created without overwrite, which fails if another run holds
+    it (atomic on HDFS and object stores with conditional writes). A lock
+    older than :data:`STALE_LOCK_SECONDS` was left by a stopped run and is
+    taken over by rewriting it in place.
+    """
     lock = f"{out_dir.rstrip('/')}/_RUNNING"
     fs, p = lake._fs(spark, lock)
     fs.mkdirs(p.getParent())
@@ -80,7 +86,12 @@ def _acquire_lock(spark: SparkSession, out_dir: str, run_id: str) -> str:
         age = time.time() - fs.getFileStatus(p).getModificationTime() / 1000.0
         if age < STALE_LOCK_SECONDS:
             raise RuntimeError(f"another refresh is running on {out_dir}")
-    stream = fs.create(p, True)
+        stream = fs.create(p, True)
+    else:
+        try:
+            stream = fs.create(p, False)
+        except Exception as e:  # the other run won the race
+            raise RuntimeError(f"another refresh is running on {out_dir}") from e
     stream.writeUTF(run_id)
     stream.close()
     return lock

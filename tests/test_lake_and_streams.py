@@ -196,3 +196,20 @@ def test_refresh_after_update_matches_sql_over_the_merged_log(spark, data_dir):
     con.execute(f"CREATE VIEW geo_zones AS SELECT * FROM read_parquet('{d}/geo_zones.parquet')")
     want = dict(con.execute(job_sql("refresh_marts")).fetchall())
     assert got == want
+
+
+def test_refresh_refuses_a_second_active_run(spark, data_dir):
+    import datetime as dt
+
+    import pytest
+
+    from geolens.plans import marts
+
+    d = data_dir("sf0.001")
+    out = work_path(spark, "refresh-lock")
+    lock = marts._acquire_lock(spark, out, "other-run")
+    with pytest.raises(RuntimeError, match="another refresh"):
+        marts.refresh_marts(spark, tables.zones(spark, d), tables.events(spark, d), out, dt.datetime(2024, 2, 1))
+    marts._release_lock(spark, lock, "other-run")
+    done = marts.refresh_marts(spark, tables.zones(spark, d), tables.events(spark, d), out, dt.datetime(2024, 2, 1))
+    assert done.count() == 3
