@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
     # Remove checkpoint files of work tables once they are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (per user, per message id) lives in RocksDB on local
+    # disk, checkpointed to the shared folder, instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
