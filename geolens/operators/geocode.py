@@ -144,7 +144,7 @@ def _str(x) -> str:
     return "'" + str(x).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _unrolled_nearest(df: DataFrame, rows, lat: str, lon: str, tmp: str) -> DataFrame:
+def _unrolled_nearest(df: DataFrame, rows, lat: str, lon: str, tmp: str, only: Column | None = None) -> DataFrame:
     """Nearest of a small, known list of zones as generated double arithmetic.
 
     One column per zone holds the haversine term ``a`` against that zone's
@@ -161,7 +161,8 @@ def _unrolled_nearest(df: DataFrame, rows, lat: str, lon: str, tmp: str) -> Data
         s1 = f"sin(({_dbl(z_lat_r)} - {lat_r}) / 2.0D)"
         s2 = f"sin(({_dbl(z_lon_r)} - {lon_r}) / 2.0D)"
         a = f"({s1} * {s1} + cos({lat_r}) * {_dbl(math.cos(z_lat_r))} * {s2} * {s2})"
-        terms[f"{tmp}_a{i}"] = F.expr(f"CASE WHEN {a} > 1.0D THEN 1.0D ELSE {a} END")
+        term = F.expr(f"CASE WHEN {a} > 1.0D THEN 1.0D ELSE {a} END")
+        terms[f"{tmp}_a{i}"] = term if only is None else F.when(only, term)
     out = df.withColumns(terms)
     names = list(terms)
     least = names[0] if len(names) == 1 else "least(" + ", ".join(names) + ")"
@@ -189,13 +190,15 @@ def nearest_zone(
     with_timezone: bool = False,
     max_lookup_zones: int | None = None,
     spread_input: bool = True,
+    only: Column | None = None,
 ) -> DataFrame:
     """Add ``zone_id``, ``city`` and ``distance_km`` of the nearest zone.
 
     Ties go to the lowest ``zone_id``. A row without a full position gets
     nulls. Every input row gives exactly one output row. ``spread_input``
     applies :func:`spread`; pass False for an input that is itself the result
-    of a shuffle (its partition count is only known by running it).
+    of a shuffle (its partition count is only known by running it). Rows
+    failing ``only`` get nulls without any distance being computed.
 
     Strategy by lookup size: up to :data:`MAX_UNROLLED_ZONES` zones are
     compiled into the plan as constants; up to :data:`MAX_LOOKUP_ZONES` the
@@ -212,16 +215,21 @@ def nearest_zone(
         return out
     tmp = "_nz_best"
     if len(head) <= min(MAX_UNROLLED_ZONES, limit):
-        out = _unrolled_nearest(spread(df) if spread_input else df, head, lat, lon, tmp)
+        out = _unrolled_nearest(spread(df) if spread_input else df, head, lat, lon, tmp, only)
         out = out.withColumn(tmp, F.when(_has_position(lat, lon), F.col(tmp)))
     elif zones.count() > limit:
-        return _nearest_by_grid(df, zones, lat, lon, prefix, names)
+        located = _has_position(lat, lon) if only is None else _has_position(lat, lon) & only
+        geo = _nearest_by_grid(df.where(located), zones, lat, lon, prefix, names)
+        rest = df.where(~located | located.isNull())
+        return geo.unionByName(rest.withColumns({prefix + n: F.lit(None).cast(geo.schema[prefix + n].dataType) for n in names}))
     else:
         # The scalar subquery is projected first: Spark evaluates it once and
         # higher-order functions may not contain subqueries themselves.
         out = (spread(df) if spread_input else df).withColumn("_nz_zones", zone_array(zones).scalar())
         best = F.array_min(_candidates(F.col("_nz_zones"), F.col(lat), F.col(lon), rank_by_term=True))
         out = out.withColumn(tmp, F.when(_has_position(lat, lon), best))
+    if only is not None:
+        out = out.withColumn(tmp, F.when(only, F.col(tmp)))
     fields = {n: F.col(tmp)[n] for n in names if n != "distance_km"}
     fields["distance_km"] = _km(F.col(tmp)["key"])
     out = out.withColumns({prefix + n: fields[n] for n in names})

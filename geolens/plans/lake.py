@@ -75,9 +75,8 @@ def merge_event_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_rows(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Canonical rows with their nearest zone, as laid out in the lake."""
-    ev = canonical_events(raw)
-    z = nearest_zone(ev, zones)
-    return z.select(*CANONICAL_COLUMNS, F.when(F.col("event_type") == "message", F.col("zone_id")).alias("zone_id"))
+    z = nearest_zone(canonical_events(raw), zones, only=F.col("event_type") == "message")
+    return z.select(*CANONICAL_COLUMNS, "zone_id")
 
 
 def write_lake(raw: DataFrame, zones: DataFrame, out: str, quarantine: str) -> str:

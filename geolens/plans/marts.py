@@ -36,9 +36,7 @@ def geocoded_events(events: DataFrame, zones: DataFrame) -> DataFrame:
     This is the one place the marts geocode: each message row is compared to
     the zones once and the result is shared by all three marts.
     """
-    is_msg = F.col("event_type") == "message"
-    z = nearest_zone(events, zones)
-    return z.withColumns({c: F.when(is_msg, F.col(c)) for c in ("zone_id", "city", "distance_km")})
+    return nearest_zone(events, zones, only=F.col("event_type") == "message")
 
 
 def user_mart_from(geo: DataFrame) -> DataFrame:
