@@ -1,16 +1,17 @@
 """Nearest-city geocoding of positioned events.
 
 A zone is the area closest to a city centre; there is no polygon and no
-maximum distance. Two physical strategies give identical results:
+maximum distance. Three physical strategies give the same results:
 
 * **Constants** (a city lookup of up to a few hundred rows, the normal
   case): the zones, read with a bounded ``limit``, become constant
   expressions in one generated comparison per event.
 * **Lookup** (up to :data:`MAX_LOOKUP_ZONES`): the valid zones are aggregated
-  by Spark into one array that the plan embeds as a scalar subquery. Each event row then
-  takes the minimum of ``(distance, zone_id)`` over that array in place, so
-  the (huge) event table is never shuffled or joined. The array's size is
-  checked before it is used.
+  by Spark into one array that the plan embeds as a scalar subquery. Each
+  event row then takes the minimum of ``(haversine term, zone_id)`` over that
+  array in place. The array's size is checked before it is used.
+
+In both of these the (huge) event table is never shuffled or joined.
 * **Grid search** (lookups beyond :data:`MAX_LOOKUP_ZONES`): distinct event
   positions are matched to zones through equi-joins on 3-D grid cells of
   doubling size; a position is settled at the first level where its best
@@ -71,7 +72,7 @@ def _km(a: Column) -> Column:
 
 
 def _candidates(lookup: Column, lat: Column, lon: Column, rank_by_term: bool = False) -> Column:
-    """Per zone: ``(key, zone_id, city, timezone, lat, lon)``.
+    """Per zone: ``(key, zone_id, city, timezone)``.
 
     ``key`` is the distance in km, or with ``rank_by_term`` the haversine
     term ``a``: distance grows strictly with ``a``, so the nearest zone can be
