@@ -21,12 +21,13 @@ ROWS_PER_TASK = 50_000
 MAX_SALTS = 512
 
 
-def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int | None = None) -> DataFrame:
     """Keys holding more than ``rows_per_task`` rows, with their bucket count.
 
     At most ``rows / rows_per_task`` keys qualify, so the result is small and
     Spark's size-checked broadcast normally carries it to the joins below.
     """
+    rows_per_task = rows_per_task or ROWS_PER_TASK
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     salts = F.least(F.ceil(F.col("_n") / F.lit(rows_per_task)), F.lit(MAX_SALTS)).cast("int")
     return counts.where(F.col("_n") > rows_per_task).select(*keys, salts.alias("_salts"))
@@ -37,7 +38,7 @@ def salted_join(
     right: DataFrame,
     keys: list[str],
     left_salt_col: str,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``keys`` with hot keys split across tasks.
 
