@@ -40,3 +40,23 @@ def local_time(ts, tz) -> Column:
     """
     tz_col = F.lit(tz) if isinstance(tz, str) else _col(tz)
     return F.convert_timezone(F.lit("UTC"), tz_col, _col(ts))
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as ``timestamp_ntz``."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def utc_instant(ts) -> Column:
+    """UTC wall-clock ``timestamp_ntz`` as an instant (``timestamp``).
+
+    Exact whatever the session time zone (it goes through epoch
+    microseconds). Needed where Spark requires an instant, such as a
+    streaming watermark.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ts)))
+
+
+def utc_wall_clock(instant) -> Column:
+    """Inverse of :func:`utc_instant`: an instant as UTC ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), epoch_ntz())

@@ -11,17 +11,16 @@ a third of the rows into one window task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geolens.functions.calendar import epoch_ntz
+
 SESSION_GAP_MINUTES = 30
-_EPOCH = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def minute_rows(located_msgs: DataFrame) -> DataFrame:
-    minute = F.timestamp_diff("MINUTE", _EPOCH, F.col("ts"))
+    minute = F.timestamp_diff("MINUTE", epoch_ntz(), F.col("ts"))
     return located_msgs.groupBy("user_id", minute.alias("minute")).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),

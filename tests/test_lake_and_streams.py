@@ -213,3 +213,35 @@ def test_refresh_refuses_a_second_active_run(spark, data_dir):
     marts._release_lock(spark, lock, "other-run")
     done = marts.refresh_marts(spark, tables.zones(spark, d), tables.events(spark, d), out, dt.datetime(2024, 2, 1))
     assert done.count() == 3
+
+
+def test_watermarked_streams_run_and_agree_when_nothing_is_late(spark, data_dir):
+    """With a watermark wider than the history, nothing is dropped, so the
+    bounded-state variants give the exact results."""
+    d = data_dir("sf0.001")
+    path, zones = tables.table_path(d, tables.EVENTS), tables.zones(spark, d)
+    base = work_path(spark, "watermark")
+    sj.run_to_end(sj.run_zone_hourly_counts(spark, path, zones, base + "/h", base + "/hc", watermark="400 days"))
+    assert_same_rows(
+        spark_rows(sj.read_zone_hourly_counts(spark, base + "/h")),
+        spark_rows(sj.stream_zone_hourly_counts(spark, d)),
+    )
+    sj.run_to_end(sj.run_dedup_messages(spark, path, base + "/d", base + "/dc", watermark="400 days"))
+    got = spark.read.parquet(base + "/d")
+    assert got.count() == got.select("message_id").distinct().count() == sj.stream_dedup_messages(spark, d).count()
+
+
+def test_utc_instant_round_trip_in_any_session_zone(spark):
+    import datetime as dt
+
+    from geolens.functions.calendar import utc_instant, utc_wall_clock
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 4, 7, 2, 30, 0, 123456),)], "ts timestamp_ntz")
+        r = df.select(utc_wall_clock(utc_instant("ts")).alias("back"), F.unix_micros(utc_instant("ts")).alias("us")).first()
+        assert r.back == dt.datetime(2024, 4, 7, 2, 30, 0, 123456)
+        assert r.us == int((dt.datetime(2024, 4, 7, 2, 30, 0, 123456) - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
