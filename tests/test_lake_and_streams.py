@@ -245,3 +245,21 @@ def test_utc_instant_round_trip_in_any_session_zone(spark):
         assert r.us == int((dt.datetime(2024, 4, 7, 2, 30, 0, 123456) - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_current_city_table_is_kept_per_user_across_deliveries(spark, data_dir):
+    from geolens.plans import location
+
+    d = data_dir("sf0.01")
+    raw = tables.raw_events(spark, d)
+    base = work_path(spark, "city-stream")
+    landing = f"{base}/landing"
+    dates = sorted(r.date for r in raw.select("date").distinct().collect())
+    cut = dates[len(dates) // 2]
+    zones = tables.zones(spark, d)
+    raw.where(F.col("date") >= cut).write.parquet(f"{landing}/part=2")
+    sj.run_to_end(sj.run_current_city(spark, landing, zones, f"{base}/out", f"{base}/ckpt", max_files=2))
+    raw.where(F.col("date") < cut).write.parquet(f"{landing}/part=1")
+    sj.run_to_end(sj.run_current_city(spark, landing, zones, f"{base}/out", f"{base}/ckpt", max_files=2))
+    got = sj.read_current_city(spark, f"{base}/out")
+    assert_same_rows(spark_rows(got), spark_rows(location.current_city(spark, d)))
