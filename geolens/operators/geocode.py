@@ -146,40 +146,40 @@ def _str(x) -> str:
 
 
 def _unrolled_nearest(df: DataFrame, rows, lat: str, lon: str, tmp: str, only: Column | None = None) -> DataFrame:
-    """Nearest of a small, known list of zones as generated double arithmetic.
-
-    One column per zone holds the haversine term ``a`` against that zone's
-    constant centre (the event's radians and cosine are shared); ``least``
-    gives the smallest and the first zone (in zone-id order) reaching it wins,
-    so ties go to the lowest zone id. Everything is primitive arithmetic that
-    Spark compiles to Java code; no per-zone objects are built. The
-    expressions are written as SQL text so the plan is built in one step.
+    """Nearest of a small, known list of zones as one generated expression.
+
+    Each zone contributes ``(a, i)``: the haversine term against its constant
+    centre and its position in the zone-id-sorted list. ``least`` over these
+    pairs picks the smallest term, ties going to the lowest position (the
+    lowest zone id); the zone's fields are then read from constant arrays at
+    that position. Every term appears once in the plan, so the expression
+    stays linear in the number of zones however the optimizer inlines it.
+    The expression is written as SQL text so the plan is built in one step.
     """
     lat_r, lon_r = f"radians(`{lat}`)", f"radians(`{lon}`)"
-    terms = {}
+    pairs = []
     for i, r in enumerate(rows):
         z_lat_r, z_lon_r = math.radians(r["lat"]), math.radians(r["lon"])
         s1 = f"sin(({_dbl(z_lat_r)} - {lat_r}) / 2.0D)"
         s2 = f"sin(({_dbl(z_lon_r)} - {lon_r}) / 2.0D)"
         a = f"({s1} * {s1} + cos({lat_r}) * {_dbl(math.cos(z_lat_r))} * {s2} * {s2})"
-        term = F.expr(f"CASE WHEN {a} > 1.0D THEN 1.0D ELSE {a} END")
-        terms[f"{tmp}_a{i}"] = term if only is None else F.when(only, term)
-    out = df.withColumns(terms)
-    names = list(terms)
-    least = names[0] if len(names) == 1 else "least(" + ", ".join(names) + ")"
-    out = out.withColumn(f"{tmp}_min", F.expr(least))
+        pairs.append(f"named_struct('a', CASE WHEN {a} > 1.0D THEN 1.0D ELSE {a} END, 'i', {i})")
+    best = F.expr(pairs[0] if len(pairs) == 1 else "least(" + ", ".join(pairs) + ")")
+    if only is not None:
+        best = F.when(only, best)
+    out = df.withColumn(f"{tmp}_ai", best)
+    idx = f"`{tmp}_ai`.i + 1"
 
     def pick(field: str, literal, cast: str) -> str:
-        whens = " ".join(f"WHEN {n} = {tmp}_min THEN {literal(r[field])}" for n, r in zip(names, rows))
-        return f"CAST(CASE {whens} END AS {cast})"
+        return f"CAST(element_at(array({', '.join(literal(r[field]) for r in rows)}), {idx}) AS {cast})"
 
-    best = (
-        f"named_struct('key', {tmp}_min, "
+    fields = (
+        f"named_struct('key', `{tmp}_ai`.a, "
         f"'zone_id', {pick('zone_id', lambda v: str(int(v)), 'INT')}, "
         f"'city', {pick('city', _str, 'STRING')}, "
         f"'timezone', {pick('timezone', _str, 'STRING')})"
     )
-    return out.withColumn(tmp, F.expr(best)).drop(*names, f"{tmp}_min")
+    return out.withColumn(tmp, F.expr(f"CASE WHEN `{tmp}_ai` IS NOT NULL THEN {fields} END")).drop(f"{tmp}_ai")
 
 
 def nearest_zone(
