@@ -25,7 +25,7 @@ MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 SYMBOLS = r"[#*$%&|<>]"
 # Rates judged against the group, with the least slack over the group's median.
-RATES = {"symbol_rate": 0.1, "line_rate": 0.1, "repeat_rate": 0.15, "length_rate": 2.5}
+RATES = {"symbol_rate": 0.1, "line_rate": 0.4, "repeat_rate": 0.35, "length_rate": 2.5}
 SPREADS = 6.0
 # Documents a source needs for thresholds of its own.
 MIN_GROUP = 200
