@@ -28,7 +28,7 @@ CAPACITY = 4096
 SEPARATOR = 1
 # Pieces packed together, and words remembered by each Python worker.
 GROUP = 4000
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class WordTokenizer:
