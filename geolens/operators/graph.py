@@ -1,15 +1,17 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping, entirely as Spark joins and
-aggregates: every node starts labelled with the smallest id among itself and
-its neighbours; each round a node takes the smallest label among its
-neighbours, then jumps to its label's label. Labels only decrease and settle
-at the smallest id of the component; pointer jumping makes long paths
-converge in a logarithmic number of rounds instead of one hop per round.
-
-Each round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage (so a lost executor recomputes one round, not all of them)
-and keeps the plan from growing with the number of rounds.
+Edges are rewired in two alternating steps until nothing changes. In the large
+step every node links its larger neighbours to its smallest neighbour; in the
+small step it links its smaller neighbours and itself to the smallest of them.
+Both keep the components, and paths shrink by about half each time, whatever
+their order, so the number of rounds grows with the logarithm of the path
+length. In the end every node has one edge, to the smallest id it is connected
+to.
+
+A node with very many neighbours is one hot key: its smallest neighbour is
+found by an aggregate that combines map-side, and its edges then meet that one
+row in a join whose skewed partitions adaptive execution splits. Each round is
+stored in the shared checkpoint folder, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -17,39 +19,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+
+def _linked(edges: DataFrame, to: DataFrame) -> DataFrame:
+    """``edges`` (u, v) with the smallest neighbour ``m`` of ``u``, itself included."""
+    least = to.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return edges.join(least, "u")
+
+
+def _distinct(edges: DataFrame) -> DataFrame:
+    return edges.where("u <> v").distinct()
+
+
+def large_step(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("v", "u"))
+    return _distinct(_linked(both, both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+
+
+def small_step(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    linked = _linked(down, down)
+    return _distinct(linked.select(F.col("v").alias("u"), F.col("m").alias("v")).union(linked.select("u", "m")))
 
 
-def _both_directions(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+def _stamp(edges: DataFrame) -> tuple:
+    """Count and digest of an edge set, to tell whether a round changed it."""
+    row = edges.agg(
+        F.count(F.lit(1)),
+        F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
+        F.sum(F.xxhash64("v", "u").cast("decimal(38,0)")),
+    ).first()
+    return tuple(row)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", on_round=None) -> DataFrame:
     """``(node, component)``: component is the smallest node id connected to it.
 
-    Requires a checkpoint folder on the session (``spark.checkpoint.dir``).
+    Nodes that appear only in edges to themselves are their own component.
+    ``on_round`` is called with the number of each finished round.
     """
     from geolens.session import checkpoint_dir
 
     checkpoint_dir(edges.sparkSession)
-    e = _both_directions(edges, src, dst).checkpoint()
-    labels = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed("u", "node")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours.
-        hop = e.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(F.min("label").alias("nb"))
-        step = labels.join(hop.withColumnRenamed("u", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nb", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of one's label.
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        labels = jumped
-        if done:
-            return labels.select(F.col("node"), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    given = given.checkpoint()
+    current = _distinct(given).checkpoint()
+    stamp, rounds = _stamp(current), 0
+    while True:
+        current = small_step(large_step(current)).checkpoint()
+        rounds += 1
+        if on_round:
+            on_round(rounds)
+        new = _stamp(current)
+        if new == stamp:
+            break
+        stamp = new
+    nodes = given.select("u").union(given.select("v")).distinct()
+    return nodes.join(current, "u", "left").select(
+        F.col("u").alias("node"), F.coalesce("v", "u").alias("component")
+    )
