@@ -15,9 +15,9 @@ group of linked documents forms one component.
 4. A node of at most ``SMALL`` classes is compared exhaustively on short
    fingerprints of all tokens. Nodes still large after ``LEVELS`` levels are
    compared in blocks, so nothing is left out.
-5. Candidates are confirmed on the full sets. Each class first tries its most
-   similar candidates; pairs whose ends are then already connected need no
-   further look, so large groups of copies are not compared pair by pair.
+5. Candidates are confirmed on the full sets, within their node. Each node gives
+   only as many links as connect its similar members. The links of the first
+   trees are joined into components; later nodes only look between components.
 
 A pair at exactly the least similarity is missed by all trees with a
 probability of about ``(1 - SIMILARITY) ** TREES``, below 1e-8.
@@ -25,11 +25,13 @@ probability of about ``(1 - SIMILARITY) ** TREES``, below 1e-8.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geolens.llm.common import python_workers, saved, table
@@ -40,11 +42,13 @@ SIMILARITY = 0.8
 TREES = 12
 LEVELS = 10
 HASHES = 128
-SMALL = 64
+SMALL = 256
 # Fingerprint agreement below which a pair is no candidate: four standard deviations under the expected share.
 AGREEMENT = int(HASHES * (SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / HASHES) ** 0.5))
-# Candidates each class tries before connected ones are dropped.
-FIRST_TRIES = 2
+# Trees whose links are confirmed before the others are looked at.
+FIRST_TREES = 3
+# Bytes kept of each minwise token.
+TOKEN_BYTES = 4
 
 _random = np.random.default_rng(20240229)
 _BYTES = _random.integers(0, 2**64, 256, "uint64")
@@ -92,8 +96,6 @@ def _word_hashes(text: bytes) -> np.ndarray:
 
 
 def hash_long(word: bytes) -> int:
-    import hashlib
-
     return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
 
 
@@ -120,8 +122,6 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 
 def sketches(df: DataFrame, words: int) -> DataFrame:
     """``(id, n, key, tokens)``: set size, digest of the set and its packed minwise tokens."""
-    import hashlib
-
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, tokens = [], [], []
@@ -129,7 +129,7 @@ def sketches(df: DataFrame, words: int) -> DataFrame:
                 found = shingle_set(text.as_py(), words)
                 sizes.append(len(found))
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                tokens.append(_mixed(minwise_tokens(found)).astype("<u8").tobytes() if len(found) else b"")
+                tokens.append(_mixed(minwise_tokens(found)).astype("<u4").tobytes() if len(found) else b"")
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(tokens, pa.binary())],
                 names=["id", "n", "key", "tokens"],
@@ -140,14 +140,11 @@ def sketches(df: DataFrame, words: int) -> DataFrame:
 
 def _token(number: str) -> Column:
     """Minwise token ``number`` out of the packed ones."""
-    return F.expr(f"substring(tokens, 8 * ({number}) + 1, 8)")
+    return F.expr(f"substring(tokens, {TOKEN_BYTES} * ({number}) + 1, {TOKEN_BYTES})")
 
 
 def small_nodes(classes: DataFrame) -> DataFrame:
-    """``(node, id, n, mark)`` for all members of the nodes that are small enough to compare.
-
-    ``mark`` is a fingerprint with one byte of each minwise token.
-    """
+    """``(node, tree, id)`` for all members of the nodes that are small enough to compare."""
     narrow = classes.select("id", "tokens")
     nodes = narrow.select(
         "id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
@@ -157,7 +154,7 @@ def small_nodes(classes: DataFrame) -> DataFrame:
         nodes = saved(nodes, f"nodes-{level}")
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         sized = saved(nodes.join(sizes, "node"), f"sized-{level}")
-        done.append(sized.where(F.col("size") <= SMALL).select("node", "id"))
+        done.append(sized.where(F.col("size") <= SMALL).select("node", "tree", "id"))
         large = sized.where(F.col("size") > SMALL)
         if large.isEmpty():
             break
@@ -172,77 +169,94 @@ def small_nodes(classes: DataFrame) -> DataFrame:
             .join(narrow, "id")
             .select("id", "tree", F.xxhash64("node", "branch", _token(chosen)).alias("node"))
         )
-    found = done[0]
-    for more in done[1:]:
-        found = found.unionByName(more)
-    return found
+    return reduce(DataFrame.unionByName, done)
 
 
 def _blocks(large: DataFrame) -> DataFrame:
     """Large nodes cut into blocks, one small node for each two blocks."""
     blocks = F.ceil(F.col("size") * 2 / SMALL).cast("int")
     block = F.pmod(F.xxhash64("id", F.lit("block")), blocks).cast("int")
-    pair = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return large.select("node", "id", blocks.alias("blocks"), block.alias("block")).select("*", pair).select(
-        F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "id"
+    cut = large.select("node", "tree", "id", blocks.alias("blocks"), block.alias("block"))
+    return cut.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "tree", "id"
     )
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """``(a, b, alike)``: pairs whose fingerprints agree well enough, each once."""
-    members = small_nodes(classes)
-    # The same few classes often meet in many trees; each such group is compared once.
-    groups = members.groupBy("node").agg(F.array_sort(F.collect_set("id")).alias("ids")).where("size(ids) > 1")
-    groups = groups.select("ids").distinct().select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
-
-    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks = [t.as_py()[::8] for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(marks, pa.binary())],
-                                             names=["id", "n", "mark"])
-
-    marks = saved(classes.select("id", "n", "tokens").mapInArrow(fingerprint, "id bigint, n bigint, mark binary"), "marks")
-    rows = groups.join(marks, "id").groupBy("group").agg(F.collect_list(F.struct("id", "n", "mark")).alias("rows"))
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for rows in batch.column(0):
-                rows = rows.values
-                ids, n = (np.asarray(rows.field(k)) for k in (0, 1))
-                marks = np.frombuffer(b"".join(rows.field(2).to_pylist()), "uint8").reshape(len(ids), HASHES)
-                for k in range(len(ids) - 1):
-                    alike = (marks[k + 1 :] == marks[k]).sum(axis=1)
-                    sizes = np.minimum(n[k + 1 :], n[k]) >= SIMILARITY * np.maximum(n[k + 1 :], n[k]) - 1e-9
-                    other = np.flatnonzero((alike >= AGREEMENT) & sizes)
-                    if len(other):
-                        a, b = np.full(len(other), ids[k]), ids[k + 1 :][other]
-                        found.append((np.minimum(a, b), np.maximum(a, b), alike[other]))
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, "int64")] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype("int64")) for c in columns], names=["a", "b", "alike"])
-
-    pairs = rows.select("rows").mapInArrow(compare, "a bigint, b bigint, alike bigint")
-    return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough; ``sets`` has ``id`` and ``shingles``."""
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_py(), "<u8") for x in (a, b))
-                both = np.concatenate([a, b])
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each group, from batches sorted by their first column."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(0).to_numpy()
+        if not len(keys):
+            continue
+        if held and held[-1].column(0)[0].as_py() != keys[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            if start:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _alike(group: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each member, the later members of other components that may be similar, and how much they agree."""
+    n, component = (group.column(c).to_numpy() for c in ("n", "component"))
+    marks = np.frombuffer(b"".join(group.column("mark").to_pylist()), "uint8").reshape(len(n), HASHES)
+    for k in range(len(n) - 1):
+        later = slice(k + 1, None)
+        sizes = np.minimum(n[later], n[k]) >= SIMILARITY * np.maximum(n[later], n[k]) - 1e-9
+        other = np.flatnonzero(sizes & (component[later] != component[k])) + k + 1
+        agree = (marks[other] == marks[k]).sum(axis=1)
+        near = agree >= AGREEMENT
+        if near.any():
+            yield k, other[near], agree[near]
+
+
+def promising(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each group that have a candidate in it."""
+    for group in _groups(batches):
+        found = set()
+        for k, others, _ in _alike(group):
+            found.add(k)
+            found.update(others.tolist())
+        if found:
+            yield from group.take(pa.array(sorted(found))).combine_chunks().to_batches()
+
+
+def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect all similar members of each group, confirmed on their full sets.
+
+    The most similar candidates are tried first; members that are connected by
+    then are skipped, so a group gives fewer links than it has members.
+    """
+    for group in _groups(batches):
+        ids = group.column("id").to_pylist()
+        sets = group.column("shingles")
+        parent = {c: c for c in group.column("component").to_pylist()}
+        root = group.column("component").to_pylist()
+
+        def top(x: int) -> int:
+            while parent[x] != x:
+                parent[x] = x = parent[parent[x]]
+            return x
+
+        pairs = [(-int(n), k, int(o)) for k, others, agree in _alike(group) for o, n in zip(others, agree)]
+        found = []
+        for _, a, b in sorted(pairs):
+            x, y = top(root[a]), top(root[b])
+            if x != y:
+                both = np.concatenate([np.frombuffer(sets[k].as_py(), "<u8") for k in (a, b)])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
-                keep.append(shared * 100 >= round(SIMILARITY * 100) * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    joined = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "x", "y")
-    return joined.mapInArrow(compare, "a bigint, b bigint")
+                if shared * 100 >= round(SIMILARITY * 100) * (len(both) - shared):
+                    parent[max(x, y)] = min(x, y)
+                    found.append((ids[a], ids[b]))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
 
 def near_duplicates(df: DataFrame, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -256,39 +270,62 @@ def near_duplicates(df: DataFrame, words: int = WORDS, id_col: str = "doc_id", t
     texts = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     found = saved(sketches(texts, words), "sketches")
     by_set = found.where("n > 0").groupBy("key")
-    classes = saved(by_set.agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("tokens").alias("tokens")), "classes")
-    pairs = saved(candidates(classes), "candidates")
+    classes = saved(
+        by_set.agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("tokens").alias("tokens")), "classes"
+    )
 
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    # The same few classes often meet in many trees; each such group is compared once.
+    groups = small_nodes(classes).groupBy("node").agg(F.min("tree").alias("tree"), F.array_sort(F.collect_set("id")).alias("ids"))
+    groups = groups.where("size(ids) > 1").groupBy("ids").agg(F.min("tree").alias("tree"))
+    members = saved(groups.select(F.xxhash64("ids").alias("group"), "tree", F.explode("ids").alias("id")), "members")
+
+    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = pa.array([t.as_py()[::TOKEN_BYTES] for t in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], marks], names=["id", "n", "mark"])
+
+    met = classes.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", "tokens")
+    marks = saved(met.mapInArrow(fingerprint, "id bigint, n bigint, mark binary"), "marks")
+    row = "group bigint, id bigint, n bigint, mark binary, component bigint"
+
+    def candidates(some: DataFrame, components: DataFrame | None) -> DataFrame:
+        rows = some.join(marks, "id")
+        if components is None:
+            rows = rows.withColumn("component", F.col("id"))
+        else:
+            rows = rows.join(components.withColumnRenamed("node", "id"), "id", "left")
+            rows = rows.withColumn("component", F.coalesce("component", "id"))
+        rows = rows.select("group", "id", "n", "mark", "component").repartition("group").sortWithinPartitions("group", "id")
+        return saved(rows.mapInArrow(promising, row), "candidates")
+
+    def confirmed(rows: DataFrame, sets: DataFrame) -> DataFrame:
+        ordered = rows.join(sets, "id").select("group", "id", "n", "mark", "component", "shingles")
+        ordered = ordered.repartition("group").sortWithinPartitions("group", "id")
+        return saved(ordered.mapInArrow(links, "a bigint, b bigint"), "links")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [shingle_set(t.as_py(), words).astype("<u8").tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "shingles"])
 
-    sets = saved(texts.join(needed, "id", "left_semi").mapInArrow(read, "id bigint, shingles binary"), "sets")
-
-    ends = pairs.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("end"))
-    order = Window.partitionBy("end").orderBy(F.desc("alike"), "a", "b")
-    first = ends.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= FIRST_TRIES)
-    links = saved(confirmed(first.select("a", "b").distinct(), sets), "links")
-    groups = saved(connected_components(links, "a", "b"), "groups")
-    near = pairs.select("a", "b")
-    for end in ("a", "b"):
-        of = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-        near = near.join(of, end, "left")
-    apart = near.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
-    links = links.union(saved(confirmed(apart, sets), "links"))
-    groups = saved(connected_components(links, "a", "b"), "groups")
-
-    component = classes.select("key", F.col("id").alias("_class")).join(
-        groups.select(F.col("node").alias("_class"), "component"), "_class", "left"
+    # A few trees connect most components; the others then only look between components.
+    near = candidates(members, None)
+    sets = saved(
+        texts.join(near.select("id").distinct(), "id", "left_semi").mapInArrow(read, "id bigint, shingles binary"), "sets"
     )
+    early = members.where(F.col("tree") < FIRST_TREES).select("group").distinct()
+    first = confirmed(near.join(early, "group", "left_semi"), sets)
+    components = saved(connected_components(first, "a", "b"), "components")
+    late = members.join(early, "group", "left_anti").join(near.select("group", "id"), ["group", "id"], "left_semi")
+    second = confirmed(candidates(late, components), sets)
+    components = saved(connected_components(first.union(second), "a", "b"), "components")
+
+    of_set = classes.select(F.col("key").alias("_key"), F.col("id").alias("node")).join(components, "node", "left")
     return (
-        found.select("id", "n", "key").join(component.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key"), "left")
+        found.select("id", "n", "key").join(of_set, F.col("key") == F.col("_key"), "left")
         .select(
             F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-            F.coalesce("component", "_class", "id").alias("component_id"),
+            F.coalesce("component", "node", "id").alias("component_id"),
         )
         .withColumn("kept", F.col(id_col) == F.col("component_id"))
     )
