@@ -47,6 +47,8 @@ SMALL = 256
 AGREEMENT = int(HASHES * (SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / HASHES) ** 0.5))
 # Trees whose links are confirmed before the others are looked at.
 FIRST_TREES = 3
+# Size of the bitmap that names the documents whose full sets are needed (2 MB).
+FILTER_BITS = 1 << 24
 # Bytes kept of each minwise token.
 TOKEN_BYTES = 4
 
@@ -231,10 +233,10 @@ def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect all similar members of each group, confirmed on their full sets.
 
     The most similar candidates are tried first; members that are connected by
-    then are skipped, so a group gives fewer links than it has members.
+    then are skipped. Each component formed in the group is returned as links
+    from its smallest id to the others, so fewer than the group has members.
     """
     for group in _groups(batches):
-        ids = group.column("id").to_pylist()
         sets = group.column("shingles")
         parent = {c: c for c in group.column("component").to_pylist()}
         root = group.column("component").to_pylist()
@@ -245,7 +247,6 @@ def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return x
 
         pairs = [(-int(n), k, int(o)) for k, others, agree in _alike(group) for o, n in zip(others, agree)]
-        found = []
         for _, a, b in sorted(pairs):
             x, y = top(root[a]), top(root[b])
             if x != y:
@@ -254,11 +255,36 @@ def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shared = int((both[1:] == both[:-1]).sum())
                 if shared * 100 >= round(SIMILARITY * 100) * (len(both) - shared):
                     parent[max(x, y)] = min(x, y)
-                    found.append((ids[a], ids[b]))
+        found = [(top(c), c) for c in list(parent) if top(c) != c]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
 
+def _sets_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``(id, shingles)`` for the rows in ``ids``, without shuffling any text.
+
+    A bitmap of fixed size tells the tasks which ids may be wanted. Where it
+    says yes by chance, the later join by id drops the row.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    filled = ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 3).alias("place")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.pmod("bit", F.lit(8)).cast("int"))).alias("bits")
+    )
+    bitmap = np.zeros(FILTER_BITS // 8, "uint8")
+    found = filled.toArrow()
+    bitmap[found.column("place").to_numpy()] = found.column("bits").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((shared.value[bits >> 3] >> (bits & 7).astype("uint8") & 1).astype(bool)))
+            packed = [shingle_set(t.as_py(), words).astype("<u8").tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "shingles"])
+
+    return texts.select("id", "text", bit.alias("bit")).mapInArrow(read, "id bigint, shingles binary")
+
+
 def near_duplicates(df: DataFrame, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every row of ``df``.
 
@@ -286,16 +312,11 @@ def near_duplicates(df: DataFrame, words: int = WORDS, id_col: str = "doc_id", t
 
     met = classes.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", "tokens")
     marks = saved(met.mapInArrow(fingerprint, "id bigint, n bigint, mark binary"), "marks")
-    row = "group bigint, id bigint, n bigint, mark binary, component bigint"
-
-    def candidates(some: DataFrame, components: DataFrame | None) -> DataFrame:
-        rows = some.join(marks, "id")
-        if components is None:
-            rows = rows.withColumn("component", F.col("id"))
-        else:
-            rows = rows.join(components.withColumnRenamed("node", "id"), "id", "left")
-            rows = rows.withColumn("component", F.coalesce("component", "id"))
-        rows = rows.select("group", "id", "n", "mark", "component").repartition("group").sortWithinPartitions("group", "id")
+    row = "group bigint, tree int, id bigint, n bigint, mark binary, component bigint"
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        rows = rows.select("group", "tree", "id", "n", "mark", "component")
+        rows = rows.repartition("group").sortWithinPartitions("group", "id")
         return saved(rows.mapInArrow(promising, row), "candidates")
 
     def confirmed(rows: DataFrame, sets: DataFrame) -> DataFrame:
@@ -303,21 +324,14 @@ def near_duplicates(df: DataFrame, words: int = WORDS, id_col: str = "doc_id", t
         ordered = ordered.repartition("group").sortWithinPartitions("group", "id")
         return saved(ordered.mapInArrow(links, "a bigint, b bigint"), "links")
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [shingle_set(t.as_py(), words).astype("<u8").tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "shingles"])
-
     # A few trees connect most components; the others then only look between components.
-    near = candidates(members, None)
-    sets = saved(
-        texts.join(near.select("id").distinct(), "id", "left_semi").mapInArrow(read, "id bigint, shingles binary"), "sets"
-    )
-    early = members.where(F.col("tree") < FIRST_TREES).select("group").distinct()
-    first = confirmed(near.join(early, "group", "left_semi"), sets)
+    near = candidates(members.join(marks, "id").withColumn("component", F.col("id")))
+    sets = saved(_sets_of(texts, near.select("id"), words), "sets")
+    first = confirmed(near.where(F.col("tree") < FIRST_TREES), sets)
     components = saved(connected_components(first, "a", "b"), "components")
-    late = members.join(early, "group", "left_anti").join(near.select("group", "id"), ["group", "id"], "left_semi")
-    second = confirmed(candidates(late, components), sets)
+    late = near.where(F.col("tree") >= FIRST_TREES).drop("component")
+    late = late.join(components.withColumnRenamed("node", "id"), "id", "left")
+    second = confirmed(candidates(late.withColumn("component", F.coalesce("component", "id"))), sets)
     components = saved(connected_components(first.union(second), "a", "b"), "components")
 
     of_set = classes.select(F.col("key").alias("_key"), F.col("id").alias("node")).join(components, "node", "left")
