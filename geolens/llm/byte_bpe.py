@@ -36,7 +36,7 @@ from geolens.llm.common import python_workers, table
 # Cuts text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words and steps remembered per Python worker; beyond that they are worked out again.
-REMEMBERED = 400_000
+REMEMBERED = 120_000
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -84,7 +84,7 @@ class Transducer:
             b = self.bytes_of[token]
             a = self.bytes_of[before] if before >= 0 else b""
             known = self.merged(a + b) == ([a, b] if a else [b])
-            if len(self.stable) > 4 * REMEMBERED:
+            if len(self.stable) > 2 * REMEMBERED:
                 self.stable.clear()
             self.stable[before, token] = known
         return known
