@@ -21,6 +21,7 @@ from geolens.session import work_path
 from geolens.sources import lake, tables
 from geolens.sources.events import canonical_events, flatten_raw, rejected_events as reject
 from geolens.sources.events import read_raw_events
+from geolens.sources.zones import quarantined_zones
 
 REFRESH_AS_OF = dt.datetime(2024, 2, 1)
 UPDATE_AS_OF = dt.datetime(2024, 2, 3)
@@ -33,6 +34,11 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.zones(spark, data_dir)
 
 
+def rejected_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup rows that ``read_zones`` sets aside, as stored, with the reason."""
+    return quarantined_zones(tables.raw_zones(spark, data_dir))
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.events(spark, data_dir)
 

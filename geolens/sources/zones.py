@@ -18,10 +18,6 @@ from geolens.schemas import RAW_ZONES, ZONE_COLUMNS
 _DECIMAL = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
 _TRIM_WS = r"^\s+|\s+$"
 
-# The lookup is a fixed list of cities; anything this large is not a city
-# lookup, and the nearest-city search would have to stop broadcasting it.
-MAX_ZONES = 100_000
-
 
 def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw lookup from ``;``-separated text with a header, every column text."""
