@@ -1,52 +1,54 @@
-"""Skew-safe equi-joins: hot keys are split by a salt.
+"""Skew-safe equi-joins: the pairs of a hot key are dealt over many tasks.
 
 A single key (one channel, one broadcast account) may hold a large share of
-all rows. In a plain shuffle join every row of that key lands in one task.
-Here the left side's row count per key is measured first (an aggregate that
-combines map-side); keys above ``rows_per_task`` get ``ceil(n / rows_per_task)``
-salt buckets. Left rows of a hot key go to one bucket chosen by hashing their
-salt column; right rows of a hot key are copied into every bucket. Each pair
-of matching rows still meets exactly once, but a hot key's work is spread
-over many tasks. Cold keys keep a single bucket and are not copied.
+all rows. In a plain shuffle join every row of that key lands in one task, and
+its work is the number of left rows times the number of right rows. Here both
+sides are counted per key first (aggregates that combine map-side). A side with
+``n`` rows of a key is cut into ``ceil(n / BLOCK_ROWS)`` parts by a hash of a
+column, and each left part meets each right part as a join key of its own. So
+every pair still meets exactly once, and no join key holds much more than
+``BLOCK_ROWS`` squared pairs, however large the channel. A row is copied once
+for each part of the other side, at most once per ``BLOCK_ROWS`` pairs built.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key that a single task should handle before the key is split.
-ROWS_PER_TASK = 50_000
-# Upper bound on the buckets of one key (copies of its right-side rows).
-MAX_SALTS = 512
+# Rows of one key and side that meet those of the other side in one task.
+BLOCK_ROWS = 4_000
 
 
-def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int | None = None) -> DataFrame:
-    """Keys holding more than ``rows_per_task`` rows, with their bucket count.
+def parts_per_key(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Keys with more than ``BLOCK_ROWS`` rows and the number of parts to cut them into.
 
-    At most ``rows / rows_per_task`` keys qualify, so the result is small and
+    At most ``rows / BLOCK_ROWS`` keys qualify, so the result is small and
     Spark's size-checked broadcast normally carries it to the joins below.
     """
-    rows_per_task = rows_per_task or ROWS_PER_TASK
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    salts = F.least(F.ceil(F.col("_n") / F.lit(rows_per_task)), F.lit(MAX_SALTS)).cast("int")
-    return counts.where(F.col("_n") > rows_per_task).select(*keys, salts.alias("_salts"))
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    left_salt_col: str,
-    rows_per_task: int | None = None,
-) -> DataFrame:
-    """Inner equi-join on ``keys`` with hot keys split across tasks.
-
-    ``left_salt_col`` is a left column spreading a key's rows evenly (a user
-    id, say). Result columns are those of a plain ``left.join(right, keys)``.
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).cast("int").alias(name)
+    return df.groupBy(*keys).agg(parts).where(F.col(name) > 1)
+
+
+def _dealt(df: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str, spread_by: str) -> DataFrame:
+    """Rows with the part of their own side and a copy for every part of the other."""
+
+    def parts(name: str) -> Column:
+        return F.coalesce(F.col(name + "_parts"), F.lit(1))
+
+    rows = df.join(hot, keys, "left")
+    rows = rows.withColumn(own, F.pmod(F.xxhash64(spread_by), parts(own)).cast("int"))
+    rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), parts(other) - 1)))
+    return rows.drop(own + "_parts", other + "_parts")
+
+
+def block_join(left: DataFrame, right: DataFrame, keys: list[str], left_col: str, right_col: str) -> DataFrame:
+    """Inner equi-join on ``keys`` with the pairs of hot keys split across tasks.
+
+    ``left_col`` and ``right_col`` are columns that spread a key's rows evenly
+    (a user id, say). Result columns are those of a plain ``left.join(right, keys)``.
     """
-    hot = hot_keys(left, keys, rows_per_task)
-    one = F.coalesce(F.col("_salts"), F.lit(1))
-    l = left.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(F.col(left_salt_col)), one).cast("int"))
-    r = right.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), one - 1)))
-    return l.drop("_salts").join(r.drop("_salts"), keys + ["_salt"]).drop("_salt")
+    hot = parts_per_key(left, keys, "_left_parts").join(parts_per_key(right, keys, "_right_parts"), keys, "full")
+    dealt_left = _dealt(left, hot, keys, "_left", "_right", left_col)
+    dealt_right = _dealt(right, hot, keys, "_right", "_left", right_col)
+    return dealt_left.join(dealt_right, [*keys, "_left", "_right"]).drop("_left", "_right")

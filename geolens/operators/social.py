@@ -23,7 +23,7 @@ from geolens.functions.calendar import DEFAULT_TZ, local_time, week_start
 from geolens.functions.ordering import latest_by, latest_key
 from geolens.operators.geocode import nearest_zone
 from geolens.operators.proximity import pairs_within
-from geolens.operators.skew import salted_join
+from geolens.operators.skew import block_join
 
 FRIEND_RADIUS_KM = 30.0
 
@@ -53,17 +53,33 @@ def contact_edges(events: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def co_subscriber_channels(subs: DataFrame) -> DataFrame:
-    """(user_left, user_right, channel_id) for every channel two users share."""
+def mirrored(pairs: DataFrame) -> DataFrame:
+    """Both orders of pairs that are held once; the other columns are copied."""
+    orders = F.array(
+        F.struct(F.col("user_left").alias("l"), F.col("user_right").alias("r")),
+        F.struct(F.col("user_right").alias("l"), F.col("user_left").alias("r")),
+    )
+    rest = [c for c in pairs.columns if c not in ("user_left", "user_right")]
+    both = pairs.select(F.explode(orders).alias("_pair"), *rest)
+    return both.select(F.col("_pair.l").alias("user_left"), F.col("_pair.r").alias("user_right"), *rest)
+
+
+def co_subscriber_pairs(subs: DataFrame) -> DataFrame:
+    """Pairs of users sharing at least one channel, each once, lower id left."""
     left = subs.select(F.col("user_id").alias("user_left"), "channel_id")
     right = subs.select(F.col("user_id").alias("user_right"), "channel_id")
-    pairs = salted_join(left, right, ["channel_id"], "user_left")
-    return pairs.where(F.col("user_left") != F.col("user_right"))
+    pairs = block_join(left, right, ["channel_id"], "user_left", "user_right")
+    return pairs.where(F.col("user_left") < F.col("user_right")).select("user_left", "user_right").distinct()
 
 
 def co_subscribers(subs: DataFrame) -> DataFrame:
     """Ordered pairs of different users sharing at least one channel."""
-    return co_subscriber_channels(subs).select("user_left", "user_right").distinct()
+    return mirrored(co_subscriber_pairs(subs))
+
+
+def never_messaged(subs: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Ordered pairs of co-subscribers without a direct message either way."""
+    return mirrored(without_contacts(co_subscriber_pairs(subs), contacts))
 
 
 def without_contacts(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -115,7 +131,7 @@ def friend_candidates(
 
     Columns: user_left, user_right, shared_channels, distance_km, zone_id.
     With ``left_users`` (a ``user_id`` column) only pairs whose left user is
-    among them are built.
+    among them are built. Otherwise each pair is built once and mirrored.
     """
     placed = subs.join(positions.select("user_id", "lat", "lon", "zone_id"), "user_id")
     left_placed = placed if left_users is None else placed.join(left_users.select("user_id").distinct(), "user_id", "left_semi")
@@ -126,15 +142,16 @@ def friend_candidates(
         right,
         radius_km,
         keys=["channel_id"],
-        extra=F.col("user_left") != F.col("user_right"),
-        salt_col="user_left",
+        extra=F.col("user_left") < F.col("user_right") if left_users is None else F.col("user_left") != F.col("user_right"),
+        spread_by=("user_left", "user_right"),
     )
     scored = near.groupBy("user_left", "user_right").agg(
         F.count(F.lit(1)).alias("shared_channels"),
         F.min("distance_km").alias("distance_km"),
         F.min(F.when(F.col("zone_l") == F.col("zone_r"), F.col("zone_l"))).alias("zone_id"),
     )
-    return without_contacts(scored, contacts)
+    strangers = without_contacts(scored, contacts)
+    return mirrored(strangers) if left_users is None else strangers
 
 
 def refresh_pairs(previous: DataFrame, changed: DataFrame, affected: DataFrame) -> DataFrame:
@@ -155,17 +172,25 @@ def refresh_pairs(previous: DataFrame, changed: DataFrame, affected: DataFrame)
     return kept.select(*cols).unionByName(changed.select(*cols)).unionByName(swapped).dropDuplicates(["user_left", "user_right"])
 
 
-def friend_mart(
-    candidates: DataFrame, as_of: dt.datetime, tz: str = DEFAULT_TZ
-) -> DataFrame:
-    """Friend suggestions stamped with the run time ``as_of`` (UTC)."""
+def with_left_timezone(candidates: DataFrame, positions: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add ``timezone``: that of the city of the left user's latest position."""
+    own = positions.select(F.col("user_id").alias("user_left"), F.col("zone_id").alias("_zone"))
+    cities = zones.select(F.col("zone_id").alias("_zone"), "timezone")
+    return candidates.join(own.join(cities, "_zone").drop("_zone"), "user_left", "left")
+
+
+def friend_mart(candidates: DataFrame, as_of: dt.datetime, tz: str | None = DEFAULT_TZ) -> DataFrame:
+    """Friend suggestions stamped with the run time ``as_of`` (UTC).
+
+    ``tz=None`` uses each row's own ``timezone`` column for ``local_time``.
+    """
     stamp = F.lit(as_of).cast("timestamp_ntz")
     return candidates.select(
         "user_left",
         "user_right",
         stamp.alias("processed_dttm"),
         "zone_id",
-        local_time(stamp, tz).alias("local_time"),
+        local_time(stamp, F.col("timezone") if tz is None else tz).alias("local_time"),
     )
 
 

@@ -30,7 +30,7 @@ def contact_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def never_messaged(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
-    return so.without_contacts(so.co_subscribers(so.subscriptions(ev)), so.contact_edges(ev))
+    return so.never_messaged(so.subscriptions(ev), so.contact_edges(ev))
 
 
 def latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,14 @@ def friend_mart_1km(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEF
     return friend_mart_from(_events(spark, data_dir), tables.zones(spark, data_dir), as_of, radius_km=1.0)
 
 
+def friend_mart_own_time(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The friend mart with ``local_time`` in the time zone of the left user's city."""
+    ev, zones = _events(spark, data_dir), tables.zones(spark, data_dir)
+    positions = so.latest_position(ev, zones)
+    found = so.friend_candidates(so.subscriptions(ev), positions, so.contact_edges(ev))
+    return so.friend_mart(so.with_left_timezone(found, positions, zones), as_of, None)
+
+
 def friend_candidates_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     c = friend_candidates_from(_events(spark, data_dir), tables.zones(spark, data_dir))
     return c.select("user_left", "user_right", "shared_channels", "distance_km", "zone_id")

@@ -1,4 +1,4 @@
-"""Salted joins give the same pairs as plain joins when hot keys are split."""
+"""Joins that split hot keys give the pairs of plain joins, in bounded parts."""
 
 from __future__ import annotations
 
@@ -10,24 +10,36 @@ from geolens.operators import social as so
 from geolens.sources import tables
 
 
-def test_hot_keys_are_found_and_sized(spark):
+def test_hot_keys_are_found_and_sized(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BLOCK_ROWS", 10)
     df = spark.createDataFrame([(1, i) for i in range(25)] + [(2, 0)], "k int, v int")
-    hot = {r.k: r._salts for r in skew.hot_keys(df, ["k"], rows_per_task=10).collect()}
-    assert hot == {1: 3}
+    assert [tuple(r) for r in skew.parts_per_key(df, ["k"], "parts").collect()] == [(1, 3)]
 
 
-def test_salted_pairs_equal_plain_pairs(spark, data_dir, monkeypatch):
+def test_no_join_key_holds_more_than_its_share_of_pairs(spark, monkeypatch):
+    """A key with 2,000 rows on each side is cut into blocks of about 100 x 100."""
+    monkeypatch.setattr(skew, "BLOCK_ROWS", 100)
+    left = spark.range(2000).select(F.lit(1).alias("k"), F.col("id").alias("a"))
+    right = spark.range(2000).select(F.lit(1).alias("k"), F.col("id").alias("b"))
+    hot = skew.parts_per_key(left, ["k"], "_left_parts").join(skew.parts_per_key(right, ["k"], "_right_parts"), ["k"], "full")
+    for side, own, other, by in ((left, "_left", "_right", "a"), (right, "_right", "_left", "b")):
+        blocks = skew._dealt(side, hot, ["k"], own, other, by).groupBy("_left", "_right").count().collect()
+        assert len(blocks) == 400 and max(r["count"] for r in blocks) < 150
+    pairs = skew.block_join(left, right, ["k"], "a", "b")
+    assert pairs.columns == ["k", "a", "b"]
+    assert pairs.count() == pairs.distinct().count() == 4_000_000
+
+
+def test_split_pairs_equal_plain_pairs(spark, data_dir, monkeypatch):
     d = data_dir("sf0.01")
     ev = tables.events(spark, d)
-    zones = tables.zones(spark, d)
-    subs = so.subscriptions(ev)
-    plain_cosub = spark_rows(so.co_subscribers(subs))
-    plain_friends = spark_rows(so.friend_candidates(subs, so.latest_position(ev, zones), so.contact_edges(ev)))
+    subs, contacts = so.subscriptions(ev), so.contact_edges(ev)
+    positions = so.latest_position(ev, tables.zones(spark, d))
+    plain = [spark_rows(so.co_subscribers(subs)), spark_rows(so.never_messaged(subs, contacts)),
+             spark_rows(so.friend_candidates(subs, positions, contacts))]
     # Split every key with more than 5 rows across tasks.
-    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
-    hot = skew.hot_keys(subs, ["channel_id"])
-    assert hot.where(F.col("_salts") > 1).count() > 0
-    salted_cosub = so.co_subscribers(subs)
-    salted_friends = so.friend_candidates(subs, so.latest_position(ev, zones), so.contact_edges(ev))
-    assert_same_rows(spark_rows(salted_cosub), plain_cosub)
-    assert_same_rows(spark_rows(salted_friends), plain_friends)
+    monkeypatch.setattr(skew, "BLOCK_ROWS", 5)
+    assert skew.parts_per_key(subs, ["channel_id"], "parts").count() > 0
+    split = [so.co_subscribers(subs), so.never_messaged(subs, contacts), so.friend_candidates(subs, positions, contacts)]
+    for got, want in zip(split, plain):
+        assert_same_rows(spark_rows(got), want)
