@@ -85,15 +85,18 @@ def lake_rows(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return z.select(*CANONICAL_COLUMNS, "zone_id")
 
 
-def write_lake(raw: DataFrame, zones: DataFrame, out: str, quarantine: str) -> str:
+def write_lake(raw: DataFrame, zones: DataFrame, out: str, quarantine: str, dates: list[dt.date] | None = None) -> str:
     """Lay the log out at ``out`` by landing date and type; rows of unknown
     type go to ``quarantine`` (flat raw layout with a reason), also by date.
 
-    Rewriting a landing date replaces only that date's partitions.
+    The landing dates in ``dates`` (by default those that ``raw`` has rows
+    for) are replaced whole in both places; all other dates stay as they are.
     """
-    lake.write_partitions(lake_rows(raw, zones), out, ["date", "event_type"])
+    if dates is None:
+        dates = [r.date for r in raw.where(F.col("date").isNotNull()).select("date").distinct().collect()]
+    lake.write_dates(lake_rows(raw, zones), out, dates, ["date", "event_type"])
     unknown = reject(raw).where(F.col("reason") == "unknown_type")
-    lake.write_partitions(unknown, quarantine, ["date"])
+    lake.write_dates(unknown, quarantine, dates, ["date"])
     return out
 
 

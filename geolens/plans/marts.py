@@ -10,24 +10,37 @@ point taking a zones path, an events path and an output path.
 from __future__ import annotations
 
 import datetime as dt
-import time
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geolens.functions.calendar import DEFAULT_TZ
 from geolens.operators import activity as act
 from geolens.operators import social as so
 from geolens.operators import trajectory as tr
 from geolens.operators.geocode import nearest_zone
-from geolens.session import checkpoint_dir
+from geolens.session import work_path
 from geolens.sources import lake
 from geolens.sources.events import canonical_events, read_raw_events
-from geolens.sources.zones import parse_zones, read_zones_csv, read_zones_table
+from geolens.sources.lock import active_run
+from geolens.sources.zones import parse_zones, quarantined_zones, read_zones_csv, read_zones_table
 
 MARTS = ("user", "zone", "friend")
-# A lock older than this is taken to be left over from a stopped run.
-STALE_LOCK_SECONDS = 6 * 3600
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What a user of the marts may choose."""
+
+    #: Greatest distance of suggested friends.
+    radius_km: float = so.FRIEND_RADIUS_KM
+    #: Time zone of local times; ``None`` takes that of each user's own city.
+    tz: str | None = DEFAULT_TZ
+    #: Active dates that make a visit a long stay, and its city a home.
+    long_stay_dates: int = tr.LONG_STAY_DATES
 
 
 def geocoded_events(events: DataFrame, zones: DataFrame) -> DataFrame:
@@ -39,7 +52,7 @@ def geocoded_events(events: DataFrame, zones: DataFrame) -> DataFrame:
     return nearest_zone(events, zones, only=F.col("event_type") == "message")
 
 
-def user_mart_from(geo: DataFrame) -> DataFrame:
+def user_mart_from(geo: DataFrame, zones: DataFrame, settings: Settings = Settings()) -> DataFrame:
     located = geo.where(
         (F.col("event_type") == "message")
         & F.col("user_id").isNotNull()
@@ -47,7 +60,9 @@ def user_mart_from(geo: DataFrame) -> DataFrame:
         & F.col("lat").isNotNull()
         & F.col("lon").isNotNull()
     )
-    return tr.user_mart(located)
+    if settings.tz is None:
+        located = located.join(zones.select("zone_id", "timezone"), "zone_id", "left")
+    return tr.user_mart(located, settings.tz, settings.long_stay_dates)
 
 
 def zone_mart_from(geo: DataFrame) -> DataFrame:
@@ -63,46 +78,40 @@ def zone_mart_from(geo: DataFrame) -> DataFrame:
     return act.zone_mart(zoned, act.registrations(zoned))
 
 
-def friend_mart_from(geo: DataFrame, as_of: dt.datetime, radius_km: float = so.FRIEND_RADIUS_KM) -> DataFrame:
+def friend_mart_from(
+    geo: DataFrame, zones: DataFrame, as_of: dt.datetime, settings: Settings = Settings()
+) -> DataFrame:
     pos = so.pick_latest_positions(so.located_direct_messages(geo), extra=("zone_id",))
-    cands = so.friend_candidates(so.subscriptions(geo), pos, so.contact_edges(geo), radius_km)
-    return so.friend_mart(cands, as_of)
+    cands = so.friend_candidates(so.subscriptions(geo), pos, so.contact_edges(geo), settings.radius_km)
+    if settings.tz is None:
+        return so.friend_mart(so.with_left_timezone(cands, pos, zones), as_of, None)
+    return so.friend_mart(cands, as_of, settings.tz)
 
 
-def _acquire_lock(spark: SparkSession, out_dir: str, run_id: str) -> str:
-    """Create ``out_dir/_RUNNING`` holding this run's id; one active run at a time.
+def build_mart(name: str, geo: DataFrame, zones: DataFrame, as_of: dt.datetime, settings: Settings) -> DataFrame:
+    """The ``user``, ``zone`` or ``friend`` mart from geocoded events."""
+    if name == "user":
+        return user_mart_from(geo, zones, settings)
+    if name == "zone":
+        return zone_mart_from(geo)
+    if name == "friend":
+        return friend_mart_from(geo, zones, as_of, settings)
+    raise ValueError(f"unknown mart {name!r}")
 
-    The file is created without overwrite, which fails if another run holds
-    it (atomic on HDFS and object stores with conditional writes). A lock
-    older than :data:`STALE_LOCK_SECONDS` was left by a stopped run and is
-    taken over by rewriting it in place.
+
+@contextmanager
+def _snapshot(spark: SparkSession, events: DataFrame, zones: DataFrame) -> Iterator[DataFrame]:
+    """The geocoded log as a work table, removed at the end.
+
+    It is written once to the shared checkpoint folder, which cuts the
+    lineage: a lost executor re-reads it instead of geocoding the log again.
     """
-    lock = f"{out_dir.rstrip('/')}/_RUNNING"
-    fs, p = lake._fs(spark, lock)
-    fs.mkdirs(p.getParent())
-    if fs.exists(p):
-        age = time.time() - fs.getFileStatus(p).getModificationTime() / 1000.0
-        if age < STALE_LOCK_SECONDS:
-            raise RuntimeError(f"another refresh is running on {out_dir}")
-        stream = fs.create(p, True)
-    else:
-        try:
-            stream = fs.create(p, False)
-        except Exception as e:  # the other run won the race
-            raise RuntimeError(f"another refresh is running on {out_dir}") from e
-    stream.writeUTF(run_id)
-    stream.close()
-    return lock
-
-
-def _release_lock(spark: SparkSession, lock: str, run_id: str) -> None:
-    fs, p = lake._fs(spark, lock)
-    if fs.exists(p):
-        s = fs.open(p)
-        owner = s.readUTF()
-        s.close()
-        if owner == run_id:
-            fs.delete(p, False)
+    path = work_path(spark, "snapshot")
+    try:
+        geocoded_events(events, zones).write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        lake.remove(spark, path)
 
 
 def refresh_marts(
@@ -111,58 +120,54 @@ def refresh_marts(
     events: DataFrame,
     out_dir: str,
     as_of: dt.datetime,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Rebuild the user, zone and friend marts from one snapshot of the log.
 
     Writes ``out_dir/user``, ``out_dir/zone`` and ``out_dir/friend``, each
-    replaced whole, and returns ``(mart, rows)``. The geocoded snapshot is
-    written once to the shared checkpoint folder, which cuts the lineage: a
-    lost executor re-reads that table instead of re-geocoding the log.
+    replaced whole, and returns ``(mart, rows)``. A run that was stopped can be
+    started again at once: it waits until the old run's claim on the folder
+    has lapsed (see ``sources.lock``) and rebuilds all three.
     """
     out_dir = out_dir.rstrip("/")
-    run_id = uuid.uuid4().hex[:12]
-    lock = _acquire_lock(spark, out_dir, run_id)
-    try:
-        snapshot_path = f"{checkpoint_dir(spark)}/geolens-snapshot-{run_id}"
-        geocoded_events(events, zones).write.parquet(snapshot_path)
-        geo = spark.read.parquet(snapshot_path)
-        builders = {
-            "user": lambda: user_mart_from(geo),
-            "zone": lambda: zone_mart_from(geo),
-            "friend": lambda: friend_mart_from(geo, as_of),
-        }
-        counts = []
+    counts = []
+    with active_run(spark, out_dir) as check:
         for name in MARTS:
-            path = lake.write_replacing(builders[name](), f"{out_dir}/{name}", run_id)
-            counts.append((name, spark.read.parquet(path).count()))
-    finally:
-        _release_lock(spark, lock, run_id)
+            lake.restore(spark, f"{out_dir}/{name}")
+        with _snapshot(spark, events, zones) as geo:
+            for name in MARTS:
+                mart = build_mart(name, geo, zones, as_of, settings or Settings())
+                path = lake.write_replacing(mart, f"{out_dir}/{name}", before_publish=check)
+                counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 
-def _read_zones(spark: SparkSession, zones_path: str) -> DataFrame:
-    if zones_path.endswith(".parquet"):
-        return parse_zones(read_zones_table(spark, zones_path))
-    return parse_zones(read_zones_csv(spark, zones_path))
+def read_lookup(spark: SparkSession, zones_path: str, rejected_path: str | None = None) -> DataFrame:
+    """Valid zones of a text or Parquet lookup.
+
+    With ``rejected_path`` the other rows are written there, as stored, with
+    the reason, replacing those of the last run.
+    """
+    read = read_zones_table if zones_path.endswith(".parquet") else read_zones_csv
+    raw = read(spark, zones_path)
+    if rejected_path:
+        lake.write_replacing(quarantined_zones(raw), rejected_path)
+    return parse_zones(raw)
 
 
 def run_mart(spark: SparkSession, mart: str, zones_path: str, events_path: str, output_path: str,
-             as_of: dt.datetime | None = None) -> int:
+             as_of: dt.datetime | None = None, settings: Settings | None = None,
+             rejected_zones_path: str | None = None) -> int:
     """Entry point for one mart: read zones and events, write the mart.
 
     The zones may be the ``;``-separated text file or a Parquet table. The
     output directory is replaced whole. Returns the rows written.
     """
-    zones = _read_zones(spark, zones_path)
-    events = canonical_events(read_raw_events(spark, events_path))
-    geo = geocoded_events(events, zones)
-    if mart == "user":
-        df = user_mart_from(geo)
-    elif mart == "zone":
-        df = zone_mart_from(geo)
-    elif mart == "friend":
-        df = friend_mart_from(geo, as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    else:
+    if mart not in MARTS:
         raise ValueError(f"unknown mart {mart!r}")
-    lake.write_replacing(df, output_path)
+    zones = read_lookup(spark, zones_path, rejected_zones_path)
+    events = canonical_events(read_raw_events(spark, events_path))
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    with _snapshot(spark, events, zones) as geo:
+        lake.write_replacing(build_mart(mart, geo, zones, as_of, settings or Settings()), output_path)
     return spark.read.parquet(output_path).count()

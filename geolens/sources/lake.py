@@ -8,7 +8,10 @@ are written to a staging folder first and then moved into place
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,42 +34,115 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish(spark: SparkSession, staged: str, final: str, retired: str) -> None:
-    """Move a fully written table from ``staged`` to ``final``.
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a work table. Callers pass only tables that they wrote themselves in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def _attempt() -> str:
+    """Name of one write attempt; names of later attempts sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _side_folder(path: str, kind: str) -> str:
+    """Where staged or replaced copies of ``path`` lie: beside it, hidden from Spark's readers."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/{kind}/{name}"
 
-    A previous table at ``final`` is first moved to ``retired`` (kept, not
-    deleted: retention of old snapshots is the operator's choice). Each step
-    is a single rename of a directory.
+
+def restore(spark: SparkSession, path: str) -> None:
+    """Put the newest replaced copy back if a stopped run left nothing at ``path``."""
+    if path_exists(spark, path):
+        return
+    fs, replaced = _fs(spark, _side_folder(path, "_replaced"))
+    if fs.exists(replaced):
+        copies = sorted(s.getPath().toString() for s in fs.listStatus(replaced))
+        if copies:
+            fs.rename(_fs(spark, copies[-1])[1], _fs(spark, path)[1])
+
+
+def publish(spark: SparkSession, staged: str | None, final: str) -> str | None:
+    """Move a fully written table from ``staged`` to ``final``; return where the old one went.
+
+    The old table is moved aside, not deleted: how long to keep old copies is
+    the operator's choice. Between the two renames there is no table at
+    ``final``. If the second one fails, the old table is put back; if the run
+    is stopped there, :func:`restore` does so at the next start. With nothing
+    staged, the old table is only moved aside.
     """
     fs, final_p = _fs(spark, final)
-    jvm = spark.sparkContext._jvm
+    retired = None
     if fs.exists(final_p):
-        retired_p = jvm.org.apache.hadoop.fs.Path(retired)
+        retired = f"{_side_folder(final, '_replaced')}/{_attempt()}"
+        retired_p = _fs(spark, retired)[1]
         fs.mkdirs(retired_p.getParent())
         if not fs.rename(final_p, retired_p):
             raise RuntimeError(f"could not move {final} aside")
+    if staged is None:
+        return retired
     fs.mkdirs(final_p.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), final_p):
+    try:
+        moved = fs.rename(_fs(spark, staged)[1], final_p)
+    except Exception:
+        restore(spark, final)
+        raise
+    if not moved:
+        restore(spark, final)
         raise RuntimeError(f"could not publish {staged} to {final}")
+    return retired
+
 
+def _write_staged(df: DataFrame, path: str, partition_by: list[str] | None) -> str:
+    """Write ``df`` to a folder of this attempt alone, so a stopped attempt never blocks the next."""
+    staged = f"{_side_folder(path, '_staging')}/{_attempt()}"
+    if partition_by:
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(staged)
+    else:
+        df.write.parquet(staged)
+    return staged
+
+
+def replace_table(df: DataFrame, path: str) -> str | None:
+    """As :func:`write_replacing`, but returns where the replaced table went, if there was one."""
+    restore(df.sparkSession, path)
+    return publish(df.sparkSession, _write_staged(df, path, None), path)
 
-def write_replacing(df: DataFrame, path: str, run_id: str | None = None, partition_by: list[str] | None = None) -> str:
+
+def write_replacing(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    before_publish: Callable[[], None] | None = None,
+) -> str:
     """Write ``df`` as Parquet replacing ``path`` whole, never partly.
 
     The table is written under ``<parent>/_staging/`` and moved into place
     only once complete; a run stopped part way leaves ``path`` untouched.
+    ``before_publish`` is called in between and may raise to keep the old table.
+    """
+    restore(df.sparkSession, path)
+    staged = _write_staged(df, path, partition_by)
+    if before_publish:
+        before_publish()
+    publish(df.sparkSession, staged, path)
+    return path
+
+
+def write_dates(df: DataFrame, path: str, dates: Iterable[dt.date], partition_by: list[str]) -> str:
+    """Replace the given landing dates of a table partitioned by ``date`` first.
+
+    Each date's folder is exchanged whole, so partitions below it that receive
+    no rows this time, and dates left without any row, do not keep old ones.
+    Dates in ``df`` that are not listed are replaced too; all others stay.
     """
     spark = df.sparkSession
-    run_id = run_id or uuid.uuid4().hex[:12]
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    staged = f"{parent}/_staging/{name}-{run_id}"
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(staged)
-    publish(spark, staged, path, f"{parent}/_replaced/{name}-{run_id}")
+    staged = _write_staged(df, path, partition_by)
+    fs, p = _fs(spark, staged)
+    written = {s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()}
+    for day in sorted(written | {f"date={d.isoformat()}" for d in dates}):
+        restore(spark, f"{path}/{day}")
+        publish(spark, f"{staged}/{day}" if day in written else None, f"{path}/{day}")
     return path
 
 

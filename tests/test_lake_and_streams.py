@@ -198,19 +198,20 @@ def test_refresh_after_update_matches_sql_over_the_merged_log(spark, data_dir):
     assert got == want
 
 
-def test_refresh_refuses_a_second_active_run(spark, data_dir):
+def test_refresh_refuses_a_second_active_run(spark, data_dir, monkeypatch):
     import datetime as dt
 
     import pytest
 
     from geolens.plans import marts
+    from geolens.sources import lock
+
+    monkeypatch.setattr(lock, "RENEW_SECONDS", 0.3)
 
     d = data_dir("sf0.001")
     out = work_path(spark, "refresh-lock")
-    lock = marts._acquire_lock(spark, out, "other-run")
-    with pytest.raises(RuntimeError, match="another refresh"):
+    with lock.active_run(spark, out), pytest.raises(RuntimeError, match="another refresh"):
         marts.refresh_marts(spark, tables.zones(spark, d), tables.events(spark, d), out, dt.datetime(2024, 2, 1))
-    marts._release_lock(spark, lock, "other-run")
     done = marts.refresh_marts(spark, tables.zones(spark, d), tables.events(spark, d), out, dt.datetime(2024, 2, 1))
     assert done.count() == 3
 
