@@ -174,3 +174,18 @@ def timezone_weekly_rollup(zoned: DataFrame, zones: DataFrame) -> DataFrame:
         "reactions",
         "subscriptions",
     )
+
+
+def registration_retention(zoned: DataFrame, regs: DataFrame) -> DataFrame:
+    """Members of each (week, zone) cohort of new users active in later weeks.
+
+    Every member is active in the week they registered in, so the count of
+    that week is the cohort's size.
+    """
+    active = zoned.where(F.col("user_id").isNotNull()).select("user_id", week_start("ts").alias("_week")).distinct()
+    later = (F.date_diff("_week", "week") / 7).cast("int").alias("weeks_later")
+    counts = regs.select("user_id", "week", "zone_id").join(active, "user_id").groupBy("week", "zone_id", later).agg(
+        F.count(F.lit(1)).alias("active")
+    )
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active"))).over(Window.partitionBy("week", "zone_id"))
+    return counts.select("week", "zone_id", "weeks_later", size.alias("registered"), "active")

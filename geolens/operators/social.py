@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geolens.functions.calendar import DEFAULT_TZ, local_time, week_start
+from geolens.functions.geo import haversine_km
 from geolens.functions.ordering import latest_by, latest_key
 from geolens.operators.geocode import nearest_zone
 from geolens.operators.proximity import pairs_within
@@ -261,3 +262,54 @@ def channel_local_reach(subs: DataFrame, current_zone: DataFrame, zones: DataFra
     return out.join(zones.select("zone_id", "city"), "zone_id", "left").select(
         "channel_id", "zone_id", "city", "local_subscribers", "share"
     )
+
+
+def channel_suggestions(subs: DataFrame, current_zone: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` channels with most subscribers in a user's city that they lack.
+
+    Channels are ranked once per city. If the i-th of a user's own channels
+    there has rank ``r``, then ``r - i`` channels before it are new to them. So
+    the place of their n-th new channel is ``n`` plus the number of own
+    channels with ``r - i < n``, found without listing any other channel.
+    """
+    users = current_zone.select("user_id", "zone_id").where(F.col("zone_id").isNotNull())
+    local = subs.join(users, "user_id")
+    order = Window.partitionBy("zone_id").orderBy(F.col("local_subscribers").desc(), "channel_id")
+    ranked = local.groupBy("zone_id", "channel_id").agg(F.count(F.lit(1)).alias("local_subscribers")).select(
+        "*", F.row_number().over(order).alias("_place")
+    )
+    own = local.join(ranked, ["zone_id", "channel_id"])
+    new_before = F.col("_place") - F.row_number().over(Window.partitionBy("user_id").orderBy("_place"))
+    skipped = own.select("user_id", new_before.alias("_new")).groupBy("user_id").agg(
+        F.array(*[F.count_if(F.col("_new") < n) for n in range(1, k + 1)]).alias("_skipped")
+    )
+    wanted = users.join(skipped, "user_id", "left").select(
+        "user_id", "zone_id", F.posexplode(F.coalesce("_skipped", F.array_repeat(F.lit(0).cast("bigint"), k)))
+    )
+    wanted = wanted.select("user_id", "zone_id", (F.col("pos") + 1).alias("rank"), (F.col("pos") + 1 + F.col("col")).alias("_place"))
+    return wanted.join(ranked, ["zone_id", "_place"]).select("user_id", "rank", "channel_id", "local_subscribers")
+
+
+def suggestion_backtest(events: DataFrame, zones: DataFrame, cut: dt.datetime) -> DataFrame:
+    """How many co-subscribers of the time before ``cut`` messaged each other after it.
+
+    Counted per distance band and number of shared channels, over pairs that
+    had not messaged each other before and both have a position.
+    """
+    at = F.lit(cut).cast("timestamp_ntz")
+    past, future = events.where(F.col("ts") < at), events.where(F.col("ts") >= at)
+    placed = subscriptions(past).join(latest_position(past, zones).select("user_id", "lat", "lon"), "user_id")
+    left = placed.select(F.col("user_id").alias("user_left"), "channel_id", F.col("lat").alias("_la"), F.col("lon").alias("_lo"))
+    right = placed.select(F.col("user_id").alias("user_right"), "channel_id", F.col("lat").alias("_ra"), F.col("lon").alias("_ro"))
+    pairs = block_join(left, right, ["channel_id"], "user_left", "user_right").where(F.col("user_left") < F.col("user_right"))
+    pairs = pairs.groupBy("user_left", "user_right").agg(
+        F.count(F.lit(1)).alias("shared_channels"), F.min(haversine_km("_la", "_lo", "_ra", "_ro")).alias("_km")
+    )
+    later = contact_edges(future).select(
+        F.col("user_lo").alias("user_left"), F.col("user_hi").alias("user_right"), F.lit(True).alias("_met")
+    )
+    band = F.when(F.col("_km") <= 1, "0-1 km").when(F.col("_km") <= 30, "1-30 km").otherwise("over 30 km")
+    found = without_contacts(pairs, contact_edges(past)).join(later, ["user_left", "user_right"], "left")
+    return found.groupBy(band.alias("band"), "shared_channels").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count("_met").alias("contacted")
+    )

@@ -236,3 +236,11 @@ def user_travel_km(user_visits: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("is_leg").cast("bigint").alias("legs"),
         F.coalesce(F.sum("leg_km"), F.lit(0.0)).alias("travel_km"),
     )
+
+
+def home_timeline(user_visits: DataFrame, min_dates: int = LONG_STAY_DATES) -> DataFrame:
+    """Every long stay of a user, numbered in order, with its first and last date."""
+    order = Window.partitionBy("user_id").orderBy("visit_no")
+    return user_visits.where(F.col("active_dates") >= min_dates).select(
+        "user_id", F.row_number().over(order).alias("home_no"), "zone_id", "city", "first_date", "last_date", "active_dates"
+    )

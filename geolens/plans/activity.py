@@ -73,3 +73,9 @@ def zone_local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def timezone_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     z, zones = _zoned(spark, data_dir)
     return act.timezone_weekly_rollup(z, zones)
+
+
+def registration_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users of each week and city still active in the weeks after."""
+    z, _ = _zoned(spark, data_dir)
+    return act.registration_retention(z, act.registrations(z))

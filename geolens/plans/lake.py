@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geolens.operators import quality as q
+from geolens.operators.changes import table_changes
 from geolens.operators.geocode import nearest_zone
 from geolens.plans import marts
 from geolens.schemas import CANONICAL_COLUMNS, FLAT_EVENT_COLUMNS
@@ -133,3 +134,30 @@ def refresh_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.refresh_marts(
         spark, tables.zones(spark, data_dir), canonical_events(merged), work_path(spark, "marts"), UPDATE_AS_OF
     )
+
+
+def write_mart_changes(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write what the late deliveries change in each mart to ``out/<mart>``.
+
+    The marts before and after the deliveries are kept in ``out/old`` and
+    ``out/new``. Returns the number of keys per mart and kind of change.
+    """
+    zones, history = tables.zones(spark, data_dir), tables.raw_events(spark, data_dir)
+    update = tables.raw_events(spark, data_dir, tables.UPDATE)
+    for state, delivery in (("old", update.limit(0)), ("new", update)):
+        events = canonical_events(lake.merge_update(history, delivery))
+        rows = {r.mart: r.rows for r in marts.refresh_marts(spark, zones, events, f"{out}/{state}", UPDATE_AS_OF).collect()}
+    counts = []
+    for mart, keys in marts.KEYS.items():
+        old, new = (spark.read.parquet(f"{out}/{state}/{mart}") for state in ("old", "new"))
+        table_changes(old, new, keys, marts.RUN_STAMPS.get(mart, ())).write.parquet(f"{out}/{mart}")
+        kinds = [F.count_if(F.col("kind") == k).alias(k) for k in ("added", "removed", "changed")]
+        found = spark.read.parquet(f"{out}/{mart}").agg(*kinds)
+        unchanged = F.lit(rows[mart]) - F.col("added") - F.col("changed")
+        counts.append(found.select(F.lit(mart).alias("mart"), "added", "removed", "changed", unchanged.cast("bigint").alias("unchanged")))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that the late deliveries add, remove and change in the three marts."""
+    return write_mart_changes(spark, data_dir, work_path(spark, "mart-changes"))

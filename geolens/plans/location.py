@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from geolens.functions.calendar import DEFAULT_TZ
 from geolens.functions.geo import haversine_km
+from geolens.operators import encounters as enc
 from geolens.operators import trajectory as tr
 from geolens.operators.geocode import nearest_zone, nearest_zone_ties
 from geolens.operators.proximity import pairs_within
 from geolens.sources import tables
-from geolens.sources.events import messages
+from geolens.sources.events import located, messages
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -193,3 +194,24 @@ def zone_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     loc, _ = _located(spark, data_dir)
     return stats(sessions(loc))
+
+
+def user_home_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's home city over time: one row per long stay."""
+    v, _ = _visits(spark, data_dir)
+    return tr.home_timeline(v)
+
+
+def position_glitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False positions, told from real travel by the speed they would need."""
+    return enc.position_glitches(located(messages(tables.events(spark, data_dir))))
+
+
+def crossed_paths(spark: SparkSession, data_dir: str, max_km: float = 100.0) -> DataFrame:
+    """Pairs of users near each other at the same time, and on how many dates.
+
+    Positions more than ``max_km`` from every city are not trusted.
+    """
+    events, zones = _inputs(spark, data_dir)
+    seen = nearest_zone(located(messages(events)).select("user_id", "ts", "lat", "lon"), zones)
+    return enc.crossed_paths(seen.where(F.col("distance_km") <= max_km))

@@ -28,7 +28,10 @@ from geolens.sources.events import canonical_events, read_raw_events
 from geolens.sources.lock import active_run
 from geolens.sources.zones import parse_zones, quarantined_zones, read_zones_csv, read_zones_table
 
-MARTS = ("user", "zone", "friend")
+KEYS = {"user": ["user_id"], "zone": ["month", "week", "zone_id"], "friend": ["user_left", "user_right"]}
+MARTS = tuple(KEYS)
+# Columns of a mart that tell when it was built, not what it holds.
+RUN_STAMPS = {"friend": ("processed_dttm", "local_time")}
 
 
 @dataclass(frozen=True)

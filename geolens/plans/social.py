@@ -121,3 +121,19 @@ def channel_local_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     ev, zones = _events(spark, data_dir), tables.zones(spark, data_dir)
     cur = tr.current_city(tr.located_messages(ev, zones))
     return so.channel_local_reach(so.subscriptions(ev, require_time=False), cur, zones)
+
+
+def channel_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five channels per user: those most subscribed to by people now in the same city."""
+    ev = _events(spark, data_dir)
+    cur = tr.current_city(tr.located_messages(ev, tables.zones(spark, data_dir)))
+    return so.channel_suggestions(so.subscriptions(ev, require_time=False), cur)
+
+
+# Suggestions are tested on contacts made from this time on.
+BACKTEST_CUT = dt.datetime(2023, 12, 1)
+
+
+def friend_suggestion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past suggestions that later messaged each other, by distance and shared channels."""
+    return so.suggestion_backtest(_events(spark, data_dir), tables.zones(spark, data_dir), BACKTEST_CUT)

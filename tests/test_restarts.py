@@ -100,3 +100,19 @@ def test_replayed_batches_give_the_same_table_and_old_versions_go(spark, monkeyp
     again(batches[5], 5)
     want = [(1, 5)] + [(n + 2, n) for n in range(6)]
     assert_same_rows(spark_rows(spark.read.parquet(base + "/out")), want)
+
+
+def test_change_tables_turn_the_old_marts_into_the_new(spark, data_dir):
+    from geolens.operators.changes import apply_changes
+
+    out = work_path(spark, "changes")
+    counts = {r.mart: r for r in lake_jobs.write_mart_changes(spark, data_dir("sf0.001"), out).collect()}
+    assert set(counts) == set(marts.MARTS)
+    for mart, keys in marts.KEYS.items():
+        stamps = marts.RUN_STAMPS.get(mart, ())
+        old, new = (spark.read.parquet(f"{out}/{state}/{mart}").drop(*stamps) for state in ("old", "new"))
+        n = counts[mart]
+        assert n.added + n.changed + n.unchanged == new.count()
+        assert n.removed + n.changed + n.unchanged == old.count()
+        got = apply_changes(old, spark.read.parquet(f"{out}/{mart}"), keys)
+        assert_same_rows(spark_rows(got.select(*new.columns)), spark_rows(new))
