@@ -6,6 +6,10 @@ within the radius) get features from that history; the label says whether
 the pair exchanged a first direct message after the cut. A logistic
 regression (Spark ML, trained where the data lies) learns the score, and the
 same features computed over the whole history score today's suggestions.
+
+A pair is one row while learning, lower id left, and its features do not
+depend on the order of its users. So the two orders of a pair never fall on
+both sides of a split, and both get the same score.
 """
 
 from __future__ import annotations
@@ -25,15 +29,18 @@ FEATURES = [
     "shared_channels",
     "distance_km",
     "same_zone",
-    "contacts_left",
-    "contacts_right",
-    "events_left",
-    "events_right",
-    "channels_left",
-    "channels_right",
+    "fewer_contacts",
+    "more_contacts",
+    "fewer_events",
+    "more_events",
+    "fewer_channels",
+    "more_channels",
 ]
 
 
+PER_USER = [f"{what}_{side}" for what in ("contacts", "events", "channels") for side in ("left", "right")]
+
+
 def _before(events: DataFrame, cut: dt.datetime) -> DataFrame:
     return events.where(F.col("ts") < F.lit(cut).cast("timestamp_ntz"))
 
@@ -50,21 +57,22 @@ def pair_features(events: DataFrame, zones: DataFrame, radius_km: float = so.FRI
                            F.col("e").alias("events_left"), F.col("k").alias("channels_left"))
     right = per_user.select(F.col("user_id").alias("user_right"), F.col("c").alias("contacts_right"),
                             F.col("e").alias("events_right"), F.col("k").alias("channels_right"))
-    out = cands.join(left, "user_left", "left").join(right, "user_right", "left").fillna(0)
+    out = cands.join(left, "user_left", "left").join(right, "user_right", "left").fillna(0, PER_USER)
+    for what in ("contacts", "events", "channels"):
+        out = out.withColumn("fewer_" + what, F.least(what + "_left", what + "_right"))
+        out = out.withColumn("more_" + what, F.greatest(what + "_left", what + "_right"))
     return out.withColumn("same_zone", F.col("zone_id").isNotNull().cast("double")).select(
         "user_left", "user_right", *[F.col(c).cast("double").alias(c) for c in FEATURES]
     )
 
 
 def labelled_pairs(events: DataFrame, zones: DataFrame, cut: dt.datetime) -> DataFrame:
-    """Candidates as of ``cut`` with ``label`` 1 if they made contact afterwards."""
-    feats = pair_features(_before(events, cut), zones)
-    later = so.contact_edges(events.where(F.col("ts") >= F.lit(cut).cast("timestamp_ntz")))
-    keyed = feats.withColumn("user_lo", F.least("user_left", "user_right")).withColumn(
-        "user_hi", F.greatest("user_left", "user_right")
+    """Candidates as of ``cut``, each pair once, with ``label`` 1 if they made contact afterwards."""
+    pairs = pair_features(_before(events, cut), zones).where(F.col("user_left") < F.col("user_right"))
+    later = so.contact_edges(events.where(F.col("ts") >= F.lit(cut).cast("timestamp_ntz"))).select(
+        F.col("user_lo").alias("user_left"), F.col("user_hi").alias("user_right"), F.lit(1.0).alias("label")
     )
-    hit = later.withColumn("label", F.lit(1.0))
-    return keyed.join(hit, ["user_lo", "user_hi"], "left").fillna(0.0, ["label"]).drop("user_lo", "user_hi")
+    return pairs.join(later, ["user_left", "user_right"], "left").fillna(0.0, ["label"])
 
 
 def pipeline() -> Pipeline:
@@ -78,11 +86,18 @@ def train(labelled: DataFrame) -> PipelineModel:
     return pipeline().fit(labelled)
 
 
-def held_out_auc(labelled: DataFrame, seed: int = 7, test_fraction: float = 0.3) -> float:
-    """Area under the ROC curve on pairs held out from training."""
-    train_part, test_part = labelled.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-    model = train(train_part)
-    return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test_part))
+def held_out_auc(labelled: DataFrame, seed: int = 7, test_fraction: float = 0.3, by: str | None = None) -> float:
+    """Area under the ROC curve on pairs held out from training.
+
+    With ``by`` nothing is trained and that feature alone ranks the pairs: a
+    baseline for the model to beat. Which pairs are held out depends on their
+    users only.
+    """
+    u = F.pmod(F.xxhash64(F.lit(seed), "user_left", "user_right"), F.lit(1_000_000)) / 1_000_000
+    train_part, test_part = labelled.where(u >= test_fraction), labelled.where(u < test_fraction)
+    if by:
+        return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=by).evaluate(test_part)
+    return BinaryClassificationEvaluator(labelCol="label").evaluate(train(train_part).transform(test_part))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
