@@ -14,11 +14,14 @@ one sequence that is not nearly full.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +34,36 @@ GROUP = 4000
 REMEMBERED = 1_000_000
 
 
+# Characters that byte-level vocabularies write for the bytes 0 to 255: printable
+# ones stand for themselves, the others follow from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {
+    byte: 0x100 + place for place, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)
+}
+
+
+def lowercase_split_pattern(definition: str) -> str | None:
+    """The split pattern of a tokenizer that lower-cases text, cuts it by one
+    pattern and encodes the pieces byte-level; ``None`` for all others."""
+    spec = json.loads(definition)
+    normalizers = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+    steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if normalizers != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
+        return None
+    split, byte_level = steps
+    keeps_matches = split["behavior"] == "Removed" and split["invert"]
+    plain = not byte_level["use_regex"] and not byte_level["add_prefix_space"]
+    return split["pattern"].get("Regex") if keeps_matches and plain else None
+
+
 class WordTokenizer:
     """Ids of texts under a tokenizer that never joins across white space.
 
-    Each new word goes through the tokenizer once; known words are looked up.
+    Each new word is encoded once; known words are looked up. Words of
+    printable Latin characters are in normal form already, so if the tokenizer
+    only lower-cases and cuts text, its merges are applied to their pieces
+    directly. That takes about two thirds of the time of the full way, which all
+    other words go.
     """
 
     def __init__(self, definition: str):
@@ -43,10 +72,32 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        pattern = lowercase_split_pattern(definition)
+        self.cut = regex.compile(pattern).findall if pattern else None
+        self.merge = self.tokenizer.model.tokenize
+
+    def latin(self, text: str) -> bytes:
+        """Ids of a word of printable characters below U+0250."""
+        pieces = self.cut(text.lower())
+        if not text.isascii():
+            pieces = [p.encode().decode("latin-1").translate(BYTE_CHARACTERS) for p in pieces]
+        ids = [token.id for piece in pieces for token in self.merge(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def learn(self, words: list[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        others = []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            if self.cut and text.isprintable() and (text.isascii() or max(text) < "\u0250"):
+                self.known[word] = self.latin(text)
+            else:
+                others.append(word)
+        if others:
+            self.learn_others(others)
+
+    def learn_others(self, words: list[bytes]) -> None:
         found = self.tokenizer.encode(
             [w.decode("utf-8", "replace") for w in words], is_pretokenized=True, add_special_tokens=False
         )

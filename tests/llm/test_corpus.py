@@ -191,3 +191,17 @@ def test_quality_network_on_held_out_documents(spark, data_dir):
     good = [r.score for r in scored if r.quality == 1]
     bad = [r.score for r in scored if r.quality == 0]
     assert sum(g > b for g in good for b in bad) > 0.95 * len(good) * len(bad)
+
+
+@needs_tokenizers
+def test_words_encoded_directly_match_the_tokenizer():
+    """Made-up words of every kind: contractions, capitals, accents, digits, odd blanks and special names."""
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    direct, full = packing.WordTokenizer(definition), packing.WordTokenizer(definition)
+    assert direct.cut
+    full.cut = None
+    odd = ["don't", "DON'T", "x'", "<|endoftext|>", "a1b22", "\u0130stanbul", "\u0391\u03a3", "a\u00adb", "a\u00a0b", "e\u0301", "\x1cx"]
+    words = odd + [a + chr(c) + b for c in range(0x21, 0x260) for a, b in (("", ""), ("Ab", "cd"), ("9", ",."))]
+    for word in words:
+        assert direct.encode(word.encode()) == full.encode(word.encode()), word
