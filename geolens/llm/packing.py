@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import json
 import os
-import struct
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +57,37 @@ def lowercase_split_pattern(definition: str) -> str | None:
     return split["pattern"].get("Regex") if keeps_matches and plain else None
 
 
+def rank_encoding(definition: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """A tokenizer's merges as a rank table, and the id of each rank.
+
+    The vocabulary ends words with a mark of its own; here a blank, which never
+    occurs inside a piece, takes its place as the last byte. All merges have
+    distinct results, so a joined string has one rank. Line feeds stay alone.
+    """
+    model = json.loads(definition)["model"]
+    vocabulary, mark = model["vocab"], model["end_of_word_suffix"]
+    byte_of = {chr(BYTE_CHARACTERS.get(byte, byte)): byte for byte in range(256)}
+
+    def spelled(token: str) -> bytes:
+        body = token.removesuffix(mark)
+        return bytes(map(byte_of.__getitem__, body)) + (b" " if body != token else b"")
+
+    letters = list(byte_of)
+    tokens = letters + [c + mark for c in letters] + [a + b for a, b in model["merges"]]
+    ranks: dict[bytes, int] = {}
+    for rank, token in enumerate(tokens):
+        ranks.setdefault(spelled(token), rank)
+    encoding = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+    return encoding, np.array([vocabulary[t] for t in tokens], "<u4")
+
+
 class WordTokenizer:
     """Ids of texts under a tokenizer that never joins across white space.
 
     Each new word is encoded once; known words are looked up. Words of
     printable Latin characters are in normal form already, so if the tokenizer
-    only lower-cases and cuts text, its merges are applied to their pieces
-    directly. That takes about two thirds of the time of the full way, which all
-    other words go.
+    only lower-cases and cuts text, the pieces of all new ones are merged in one
+    call by rank, which is several times faster. Other words go the full way.
     """
 
     def __init__(self, definition: str):
@@ -73,30 +97,36 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
         pattern = lowercase_split_pattern(definition)
-        self.cut = regex.compile(pattern).findall if pattern else None
-        self.merge = self.tokenizer.model.tokenize
-
-    def latin(self, text: str) -> bytes:
-        """Ids of a word of printable characters below U+0250."""
-        pieces = self.cut(text.lower())
-        if not text.isascii():
-            pieces = [p.encode().decode("latin-1").translate(BYTE_CHARACTERS) for p in pieces]
-        ids = [token.id for piece in pieces for token in self.merge(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        self.mark_pieces = None
+        if pattern:
+            self.mark_pieces = partial(regex.compile(pattern).sub, r"\g<0> ")
+            self.by_rank, self.id_of = rank_encoding(definition)
 
     def learn(self, words: list[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        others = []
+        latin, texts, others = [], [], []
         for word in words:
             text = word.decode("utf-8", "replace")
-            if self.cut and text.isprintable() and (text.isascii() or max(text) < "\u0250"):
-                self.known[word] = self.latin(text)
+            if self.mark_pieces and text.isprintable() and (text.isascii() or max(text) < "\u0250"):
+                latin.append(word)
+                texts.append(text)
             else:
                 others.append(word)
+        if latin:
+            self.learn_latin(latin, texts)
         if others:
             self.learn_others(others)
 
+    def learn_latin(self, words: list[bytes], texts: list[str]) -> None:
+        """Words of printable characters below U+0250."""
+        ranks = self.by_rank.encode_to_numpy(self.mark_pieces("\n".join([*texts, ""]).lower()))
+        ids = self.id_of[ranks].tobytes()
+        start = 0
+        for word, end in zip(words, (np.flatnonzero(ranks == ord("\n")) * 4).tolist()):
+            self.known[word] = ids[start:end]
+            start = end + 4
+
     def learn_others(self, words: list[bytes]) -> None:
         found = self.tokenizer.encode(
             [w.decode("utf-8", "replace") for w in words], is_pretokenized=True, add_special_tokens=False
