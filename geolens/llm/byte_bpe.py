@@ -35,8 +35,10 @@ from geolens.llm.common import python_workers, table
 
 # Cuts text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words and steps remembered per Python worker; beyond that they are worked out again.
-REMEMBERED = 120_000
+# Words, and steps and token pairs, remembered per Python worker; beyond that they
+# are worked out again. Most texts repeat words far more often than steps.
+REMEMBERED_WORDS = 300_000
+REMEMBERED_STEPS = 50_000
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -57,6 +59,7 @@ class Transducer:
         self.bytes_of = {i: t for t, i in ranks.items()}
         self.prefixes = {t[:n] for t in ranks for n in range(1, len(t) + 1)}
         self.stable: dict[tuple[int, int], bool] = {}
+        self.halves: dict[bytes, tuple[bytes, ...]] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -65,26 +68,56 @@ class Transducer:
         self.rest: list[bytes] = [b""]
         self.steps: dict[int, tuple[int, bytes]] = {}
 
-    def merged(self, text: bytes) -> list[bytes]:
-        """Encoding by the definition: join the pair of lowest rank, leftmost first."""
+    def merged(self, text: bytes, below: int | None = None) -> list[bytes]:
+        """Encoding by the definition: join the pair of lowest rank, leftmost
+        first, as long as there is one of a rank under ``below``."""
         parts = [text[i : i + 1] for i in range(len(text))]
-        none = len(self.ranks)
+        none = len(self.ranks) if below is None else below
         while len(parts) > 1:
             found = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
             least = min(found)
-            if least == none:
+            if least >= none:
                 break
             k = found.index(least)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
+    def split(self, token: bytes) -> tuple[bytes, ...]:
+        """The two parts that a token is joined from last; one for a single
+        byte, none for a token that merging never reaches."""
+        parts = self.halves.get(token)
+        if parts is None:
+            parts = tuple(self.merged(token, self.ranks[token]))
+            self.halves[token] = parts = parts if len(parts) <= 2 else ()
+        return parts
+
+    def apart(self, a: bytes, b: bytes) -> bool:
+        """Whether merging ``a + b`` ends with these two tokens.
+
+        The merges of both are undone from the last to the first. If the parts
+        at the border could have been joined before the merge just undone, that
+        merge never took place. Of equal ranks, the left pair is joined first.
+        """
+        ranks, before = self.ranks, len(self.ranks)
+        rank_a, rank_b = ranks[a], ranks[b]
+        while True:
+            if ranks.get(a + b, before) < before:
+                return False
+            if len(a) > 1 and (len(b) == 1 or rank_a > rank_b):
+                before, a = rank_a, self.split(a)[1]
+                rank_a = ranks[a]
+            elif len(b) > 1:
+                before, b = rank_b + 1, self.split(b)[0]
+                rank_b = ranks[b]
+            else:
+                return True
+
     def follows(self, before: int, token: int) -> bool:
         known = self.stable.get((before, token))
         if known is None:
             b = self.bytes_of[token]
-            a = self.bytes_of[before] if before >= 0 else b""
-            known = self.merged(a + b) == ([a, b] if a else [b])
-            if len(self.stable) > 2 * REMEMBERED:
+            known = bool(self.split(b)) and (before < 0 or self.apart(self.bytes_of[before], b))
+            if len(self.stable) > REMEMBERED_STEPS:
                 self.stable.clear()
             self.stable[before, token] = known
         return known
@@ -147,7 +180,7 @@ class Transducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return whole.to_bytes(4, "little")
-        if len(self.steps) > 2 * REMEMBERED:
+        if len(self.steps) > REMEMBERED_STEPS:
             self.forget()
         state, out, steps = 0, b"", self.steps
         if len(piece) > 1000:
@@ -172,7 +205,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes | None:
         if not word or word[0].isspace():
             return None
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
         ids = self[word] = self.codec.cut_and_encode(" " + word)
         return ids

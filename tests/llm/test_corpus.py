@@ -199,8 +199,8 @@ def test_words_encoded_directly_match_the_tokenizer():
     with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
     direct, full = packing.WordTokenizer(definition), packing.WordTokenizer(definition)
-    assert direct.cut
-    full.cut = None
+    assert direct.mark_pieces
+    full.mark_pieces = None
     odd = ["don't", "DON'T", "x'", "<|endoftext|>", "a1b22", "\u0130stanbul", "\u0391\u03a3", "a\u00adb", "a\u00a0b", "e\u0301", "\x1cx"]
     words = odd + [a + chr(c) + b for c in range(0x21, 0x260) for a, b in (("", ""), ("Ab", "cd"), ("9", ",."))]
     for word in words:
