@@ -4,25 +4,32 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geolens.functions.ordering import earliest_by, latest_by, nulls_last_asc
 from geolens.sources.events import actor, event_time, known_type
 
-_ROW_FIELDS = ["event", "event_type", "lat", "lon"]
+
+def row_digest(raw: DataFrame) -> Column:
+    """MD5 of a logged row without its landing date; equal rows have equal digests.
+
+    Fields are written as JSON text, so nulls and delimiters cannot be confused.
+    Adding zero turns -0.0 into 0.0, which counts as the same position.
+    """
+    payload = [F.col(f"event.{name}").cast("string").alias(name) for name in raw.schema["event"].dataType.names]
+    place = [(F.col(c) + F.lit(0.0)).cast("string").alias(c) for c in ("lat", "lon")]
+    return F.unhex(F.md5(F.to_json(F.struct(F.struct(*payload).alias("event"), "event_type", *place)).cast("binary")))
 
 
 def event_quality_report(raw: DataFrame) -> DataFrame:
     """Per landing date: rows, repeats, late, untyped, unlocated, userless, timeless.
 
-    Rows are first grouped into distinct rows per date (map-side combined);
-    every count is then a sum over those groups weighted by their copies, so
-    the whole report is one shuffle of distinct rows plus a tiny one.
+    Repeats are counted by a 128-bit digest of each row. Only digests and flags
+    are grouped and shuffled, never message texts; every count is then a sum
+    over distinct rows weighted by their copies.
     """
-    known = known_type()
-    g = raw.groupBy("date", *_ROW_FIELDS).agg(F.count(F.lit(1)).alias("n"))
-    user, ts = actor(), event_time()
+    known, user, ts = known_type(), actor(), event_time()
     flags = {
         "late_rows": known & ts.isNotNull() & (F.to_date(ts) < F.col("date")),
         "untyped_rows": ~known,
@@ -30,7 +37,9 @@ def event_quality_report(raw: DataFrame) -> DataFrame:
         "no_user_rows": known & user.isNull(),
         "no_time_rows": known & ts.isNull(),
     }
-    weighted = [F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()]
+    rows = raw.select("date", row_digest(raw).alias("digest"), *[c.alias(name) for name, c in flags.items()])
+    g = rows.groupBy("date", "digest", *flags).agg(F.count(F.lit(1)).alias("n"))
+    weighted = [F.sum(F.when(F.col(name), F.col("n")).otherwise(0)).cast("bigint").alias(name) for name in flags]
     out = g.groupBy("date").agg(
         F.sum("n").cast("bigint").alias("rows"),
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
