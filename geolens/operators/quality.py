@@ -11,15 +11,16 @@ from geolens.functions.ordering import earliest_by, latest_by, nulls_last_asc
 from geolens.sources.events import actor, event_time, known_type
 
 
-def row_digest(raw: DataFrame) -> Column:
-    """MD5 of a logged row without its landing date; equal rows have equal digests.
+def row_digest(raw: DataFrame) -> list[Column]:
+    """Two independent 64-bit hashes of a logged row without its landing date.
 
-    Fields are written as JSON text, so nulls and delimiters cannot be confused.
-    Adding zero turns -0.0 into 0.0, which counts as the same position.
+    Hashing skips nulls, so which fields are null is hashed too. Adding zero
+    turns -0.0 into 0.0, which counts as the same position.
     """
-    payload = [F.col(f"event.{name}").cast("string").alias(name) for name in raw.schema["event"].dataType.names]
-    place = [(F.col(c) + F.lit(0.0)).cast("string").alias(c) for c in ("lat", "lon")]
-    return F.unhex(F.md5(F.to_json(F.struct(F.struct(*payload).alias("event"), "event_type", *place)).cast("binary")))
+    payload = [F.col(f"event.{name}") for name in raw.schema["event"].dataType.names]
+    fields = [*payload, F.col("event_type"), F.col("lat") + F.lit(0.0), F.col("lon") + F.lit(0.0)]
+    nulls = [f.isNull() for f in fields]
+    return [F.xxhash64(*nulls, *fields).alias("hash_1"), F.xxhash64(*fields[::-1], *nulls).alias("hash_2")]
 
 
 def event_quality_report(raw: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ def event_quality_report(raw: DataFrame) -> DataFrame:
         "no_user_rows": known & user.isNull(),
         "no_time_rows": known & ts.isNull(),
     }
-    rows = raw.select("date", row_digest(raw).alias("digest"), *[c.alias(name) for name, c in flags.items()])
-    g = rows.groupBy("date", "digest", *flags).agg(F.count(F.lit(1)).alias("n"))
+    rows = raw.select("date", *row_digest(raw), *[c.alias(name) for name, c in flags.items()])
+    g = rows.groupBy("date", "hash_1", "hash_2", *flags).agg(F.count(F.lit(1)).alias("n"))
     weighted = [F.sum(F.when(F.col(name), F.col("n")).otherwise(0)).cast("bigint").alias(name) for name in flags]
     out = g.groupBy("date").agg(
         F.sum("n").cast("bigint").alias("rows"),
