@@ -32,12 +32,6 @@ def flatten_raw(raw: DataFrame) -> DataFrame:
     return raw.select("event.*", "event_type", "lat", "lon", "date").select(*FLAT_EVENT_COLUMNS)
 
 
-def nest_flat(flat: DataFrame) -> DataFrame:
-    """Inverse of :func:`flatten_raw`: rebuild the nested log layout."""
-    payload = [c for c in FLAT_EVENT_COLUMNS if c not in ("event_type", "lat", "lon", "date")]
-    return flat.select(F.struct(*payload).alias("event"), "event_type", "lat", "lon", "date")
-
-
 def known_type() -> Column:
     return F.col("event_type").isin(*EVENT_TYPES) & F.col("event_type").isNotNull()
 
