@@ -5,11 +5,14 @@ triples are taken from the whole text with built-in functions. Two base rules
 are fixed. The others compare a document's rates with its peers: mergeable KLL
 quantile sketches hold the distribution of each rate per language and source,
 and a rate is an outlier beyond its group's upper quartile plus
-``SPREADS`` times the distance from the median to that quartile, never less
-than a small slack. Unlike a fixed cutoff this follows languages and sources
-that differ, and unlike "drop the worst 5 %" it drops nothing from a clean
-group. Sources with few documents use their language's sketch, merged from
-those of its sources.
+``SPREADS`` times the distance from the median to that quartile. Where much of
+a source is junk, the junk sets these quantiles, so the limit is also bounded by
+``LOW_SPREADS`` times the distance between two low quantiles, which junk of up to
+half the source does not reach. It is never less than a small slack above the
+higher of the two. Unlike a fixed cutoff this follows languages and sources that
+differ, and unlike "drop the worst 5 %" it drops nothing from a clean group.
+Sources with few documents use their language's sketch, merged from those of its
+sources.
 
 Null texts have no words. Null languages and sources form a group of their own.
 """
@@ -24,9 +27,11 @@ from geolens.llm.common import SPACES, keep_rows, let, row_key, saved, table
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 SYMBOLS = r"[#*$%&|<>]"
-# Rates judged against the group, with the least slack over the group's median.
+# Rates judged against the group, with the least slack over the group's usual rate.
 RATES = {"symbol_rate": 0.1, "line_rate": 0.4, "repeat_rate": 0.35, "length_rate": 2.5}
 SPREADS = 6.0
+# For a normal or an exponential distribution this bound lies near the other or above it.
+LOW_SPREADS = 12.0
 # Documents a source needs for thresholds of its own.
 MIN_GROUP = 200
 
@@ -127,8 +132,11 @@ def thresholds(measures: DataFrame) -> DataFrame:
 
     def limit(rate: str, slack: float) -> Column:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(rate)).otherwise(F.col(f"lang_{rate}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return F.greatest(middle + slack, upper + SPREADS * (upper - middle)).alias(f"max_{rate}")
+        low, usual, middle, upper = (
+            F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.4, 0.5, 0.75)
+        )
+        outlier = F.least(upper + SPREADS * (upper - middle), usual + LOW_SPREADS * (usual - low))
+        return F.greatest(usual + slack, outlier).alias(f"max_{rate}")
 
     return sketched.join(by_lang, "lang").select("lang", "source", *(limit(r, s) for r, s in RATES.items()))
 

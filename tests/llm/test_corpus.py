@@ -81,6 +81,16 @@ def test_quality_counts(docs, empty):
     assert quality_rules.drop_low_quality(empty).count() == 0
 
 
+@pytest.mark.parametrize("junk", [0, 90, 120, 150])
+def test_junk_does_not_set_its_own_limit(spark, junk):
+    # Made-up source of 300 texts; the last ones are full of symbols.
+    texts = [" ".join(f"w{k}x{j}" for j in range(60)) + " #" * (k % 4) for k in range(300 - junk)]
+    texts += [" ".join(f"w{k}x{j} #$" for j in range(60)) for k in range(junk)]
+    df = spark.createDataFrame([(k, t, "en", "s") for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.judge(df).where("kept").collect()}
+    assert kept == set(range(300 - junk))
+
+
 def test_near_duplicates_match_brute_force(docs):
     def shingles(text):
         words = (text or "").encode().lower().split()
