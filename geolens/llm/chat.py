@@ -10,9 +10,9 @@ always the output before it, cut at ``start``, followed by ``piece``.
 Where the turn's own text lies in its span is found by rendering the turn once
 more with a single marker character as its text. That gives the loss mask.
 
-Turns stream through the task in order. At most ``CONTEXT`` turns are kept and
-rendered, so long conversations need no more memory than short ones; a
-template may look back that far.
+Turns stream through the task in order, one conversation in memory at a time. A
+template may depend on any earlier turn, so each turn renders the conversation
+from its start; the work grows with the square of a conversation's length.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from geolens.llm.common import python_workers
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-CONTEXT = 32
 # A private-use character that stands for a turn's text.
 MARKER = "\ue000"
 
@@ -69,23 +68,19 @@ class Formatter:
     """Renders one conversation turn by turn."""
 
     def __init__(self, template: Template):
-        self.template, self.turns, self.shown, self.before, self.position = template, [], "", 0, 0
+        self.template, self.turns, self.shown = template, [], ""
 
     def add(self, role: str, text: str) -> tuple[int, int, str, bool, int, int]:
         """Position, start, piece, whether history changed, and where the text lies in the piece."""
-        if len(self.turns) == CONTEXT:
-            self.turns = self.turns[CONTEXT // 2 :]
-            shown = self.template(self.turns)
-            self.before, self.shown = self.before + len(self.shown) - len(shown), shown
         now = self.template([*self.turns, (role, text)])
         rewrites = not now.startswith(self.shown)
         start = len(commonprefix([now, self.shown])) if rewrites else len(self.shown)
         probe = self.template([*self.turns, (role, MARKER)])
         at = probe.rfind(MARKER)
         inside = (at - start, len(now) - (len(probe) - at - 1) - start) if at >= start else (0, 0)
-        found = (self.position, self.before + start, now[start:], rewrites, *inside)
+        found = (len(self.turns), start, now[start:], rewrites, *inside)
         self.turns.append((role, text))
-        self.shown, self.position = now, self.position + 1
+        self.shown = now
         return found
 
 

@@ -170,6 +170,16 @@ def test_chat_round_trip_and_rewriting_templates(spark):
     assert not formatter.add("user", "a")[3]
     assert formatter.add("user", "b")[3]
 
+    def latest_first(turns):
+        return f"{len(turns)} turns: " + "|".join(t for _, t in reversed(turns))
+
+    formatter, shown = chat.Formatter(latest_first), ""
+    for k in range(70):
+        position, start, piece, rewrites, *_ = formatter.add("user", f"t{k}")
+        shown = shown[:start] + piece
+        assert (position, rewrites) == (k, k > 0)
+        assert shown == latest_first([("user", f"t{j}") for j in range(k + 1)])
+
 
 def test_url_rules_and_model(spark):
     urls = [None, "no scheme", "http://A.com/x", "http://example.com/en/1", "http://www.example.com/en/1?q",
