@@ -1,23 +1,33 @@
 """License of every file in a tree, from its own notice or the nearest directory above.
 
-Lines that mention licensing are compared with short license templates by the
-cosine of their TF-IDF vectors; words outside the templates count as the rarest.
-Vectors stay sparse: lines are joined with the few template words they contain.
-A file's own notice decides. Otherwise the file takes the license of the
-nearest directory, going up, that has a licence file (``LICENSE``, ``COPYING``,
-``NOTICE``, with any extension).
+A file's own notice decides. The best of these counts:
+
+* an SPDX tag, whose expression is taken as written;
+* licence files as a whole, compared with full licence texts;
+* lines that mention licensing, compared with short notices;
+* the first licence named anywhere in the text, also across line ends.
+
+Texts are compared by the cosine of their TF-IDF vectors; words outside the
+templates count as the rarest. Vectors stay sparse: texts are joined with the
+template words they contain.
+
+A file without a notice takes the license of the nearest directory, going up,
+that has a licence file (``LICENSE``, ``COPYING``, ``NOTICE``, with any
+extension). A licence file that is not recognised is ``unknown``, and so is what
+lies below it. A ``NOTICE`` that does not speak of licensing only gives credits
+and decides nothing.
 
 Paths use ``/``. Rows with the same path count as one file. Null texts have no
-notice; files without a path have no directory. A licence file whose text
-matches no template passes nothing on.
+notice; files without a path have no directory.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from importlib.resources import files as package_files
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geolens.llm.common import saved
@@ -34,10 +44,34 @@ TEMPLATES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 ]
-LEAST_COSINE = 0.7
 # A line without any of these stems is no notice.
 STEMS = r"(?i)licen[cs]|permi(t|ssion)|redistribut|copying"
+# Names of licenses with their versions; any signs and line ends may stand between the words.
+_VERSION = r"\W+(?:as\W+published\W+by\W+the\W+free\W+software\W+foundation\W+)?(?:either\W+)?(?:version\W+|v\W*)?"
+NAMES = [
+    ("Apache-2.0", rf"\bapache\W+(?:software\W+)?licen[cs]e{_VERSION}2(?:\.0)?\b|\bapache-2\.0\b"),
+    ("MIT", r"\bmit\W+licen[cs]e\b"),
+    ("GPL-3.0", rf"\bgnu\W+general\W+public\W+licen[cs]e{_VERSION}3\b|\bgpl[- ]?v?3\b"),
+    ("GPL-2.0", rf"\bgnu\W+general\W+public\W+licen[cs]e{_VERSION}2\b|\bgpl[- ]?v?2\b"),
+    ("LGPL-3.0", rf"\bgnu\W+lesser\W+general\W+public\W+licen[cs]e{_VERSION}3\b|\blgpl[- ]?v?3\b"),
+    ("LGPL-2.1", rf"\bgnu\W+lesser\W+general\W+public\W+licen[cs]e{_VERSION}2\.1\b|\blgpl[- ]?v?2\.1\b"),
+    ("AGPL-3.0", rf"\bgnu\W+affero\W+general\W+public\W+licen[cs]e{_VERSION}3\b|\bagpl[- ]?v?3\b"),
+    ("MPL-2.0", rf"\bmozilla\W+public\W+licen[cs]e{_VERSION}2\.0\b|\bmpl[- ]?v?2\.0\b"),
+    ("BSD-3-Clause", r"\bbsd\W+3\W+clause\b|\b3\W+clause\W+bsd\b"),
+    ("BSD-2-Clause", r"\bbsd\W+2\W+clause\b|\b2\W+clause\W+bsd\b"),
+    ("CC-BY-4.0", r"\bcc\W+by\W+4\.0\b|\bcreative\W+commons\W+attribution\W+4\.0\b"),
+    ("CC-BY-NC-4.0", r"\bcc\W+by\W+nc\W+4\.0\b|\bcreative\W+commons\W+attribution\W+noncommercial\W+4\.0\b"),
+]
+_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
+# Every text that one of the names fits has one of these, which are quicker to look for.
+NAME_STEMS = STEMS + r"|gpl|\bmpl[- ]?v?2|apache-2|clause|creative\W+commons|\bcc\W+by"
+UNKNOWN = "unknown"
+# A license named within so many characters of the start is the text's title and decides.
+TITLE = 80
+LEAST_COSINE = 0.7
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[^/]*)?$"
+NOTICE_FILE = r"(?i)(^|/)notice(\.[^/]*)?$"
 WORD = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 
 
@@ -52,32 +86,63 @@ def _template_words(templates: list[tuple[str, str]]) -> tuple[list[tuple], floa
     return rows, 1 + math.log(1 + len(texts))
 
 
-def notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """``(path, license, similarity)``: the best matching notice of each file that has one."""
+def full_texts() -> list[tuple[str, str]]:
+    """Identifier and full text of the licenses that come with this package."""
+    folder = package_files("geolens.llm") / "license_texts"
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
+
+
+def _most_similar(lines: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
+    """``(key, best)`` for each distinct ``line`` that is similar to a template; ``key`` is its hash."""
     rows, unknown = _template_words(templates)
-    weights = files.sparkSession.createDataFrame(
+    weights = lines.sparkSession.createDataFrame(
         rows, "template int, license string, word string, rarity double, weight double"
     )
-    lines = files.where(F.col("text").rlike(STEMS)).select("path", F.explode(F.split("text", "\n")).alias("line"))
-    # A notice that many files share is compared once.
-    lines = saved(lines.where(F.col("line").rlike(STEMS)).distinct(), "license-lines")
-    words = lines.select("line").distinct().select(
-        "line", F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(f"({WORD})"), F.lit(1))).alias("words")
+    words = lines.dropDuplicates(["key"]).select(
+        "key", F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(f"({WORD})"), F.lit(1))).alias("words")
     )
     known = F.broadcast(weights.select("word", "rarity").distinct())
-    norm = words.select("line", F.explode("words").alias("word")).join(known, "word", "left").groupBy("line").agg(
+    norm = words.select("key", F.explode("words").alias("word")).join(known, "word", "left").groupBy("key").agg(
         F.sqrt(F.sum(F.pow(F.coalesce("rarity", F.lit(unknown)), F.lit(2)))).alias("norm")
     )
-    shared = words.select("line", F.explode("words").alias("word")).join(F.broadcast(weights), "word")
-    cosine = shared.groupBy("line", "template", "license").agg(F.sum(F.col("rarity") * F.col("weight")).alias("dot"))
-    best = (
-        cosine.join(norm, "line")
+    shared = words.select("key", F.explode("words").alias("word")).join(F.broadcast(weights), "word")
+    cosine = shared.groupBy("key", "template", "license").agg(F.sum(F.col("rarity") * F.col("weight")).alias("dot"))
+    return (
+        cosine.join(norm, "key")
         .withColumn("similarity", F.col("dot") / F.col("norm"))
         .where(F.col("similarity") >= LEAST_COSINE)
-        .groupBy("line")
+        .groupBy("key")
         .agg(F.max(F.struct("similarity", "license")).alias("best"))
     )
-    return lines.join(best, "line").groupBy("path").agg(F.max("best").alias("best")).select(
+
+
+def _named(text: Column) -> Column:
+    """The license of the SPDX tag, or else the one named first, as ``(similarity, license)``."""
+    tag = F.regexp_extract(text, SPDX_TAG, 1)
+    places = F.array(*(
+        F.struct(F.regexp_instr(text, F.lit(f"(?i){name}")).alias("place"), F.lit(license).alias("license"))
+        for license, name in NAMES
+    ))
+    first = F.array_min(F.filter(places, lambda p: p["place"] > 0))
+    sure = (tag != "") | (first["place"] <= TITLE)
+    license = F.when(tag != "", tag).otherwise(first["license"])
+    similarity = F.when(sure, F.lit(1.0)).otherwise(F.lit(LEAST_COSINE))
+    return F.when(license.isNotNull(), F.struct(similarity.alias("similarity"), license.alias("license")))
+
+
+def notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+    """``(path, license, similarity)``: the best matching notice of each file that has one."""
+    speaking = files.where(F.col("text").rlike(NAME_STEMS))
+    lines = speaking.select("path", F.explode(F.split("text", "\n")).alias("line"))
+    # A notice that many files share is compared once.
+    key = F.xxhash64("line").alias("key")
+    lines = saved(lines.where(F.col("line").rlike(STEMS)).distinct().select("*", key), "license-lines")
+    whole = files.where(F.col("path").rlike(LICENSE_FILE) & F.col("text").isNotNull())
+    whole = saved(whole.select("path", F.col("text").alias("line")).select("*", key), "license-files")
+    found = [units.join(_most_similar(units, known), "key").select("path", "best")
+             for units, known in ((lines, templates), (whole, full_texts()))]
+    named = speaking.select("path", _named(F.col("text")).alias("best")).where("best IS NOT NULL")
+    return found[0].unionByName(found[1]).unionByName(named).groupBy("path").agg(F.max("best").alias("best")).select(
         "path", "best.license", "best.similarity"
     )
 
@@ -86,10 +151,14 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     """``(path, license, similarity, inherited_from)`` for every path in ``files`` (``path``, ``text``)."""
     own = saved(notices(files, templates), "notices")
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    granted = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("folder")).agg(
+    paths = files.groupBy("path").agg(F.max(F.coalesce(F.col("text").rlike(STEMS), F.lit(False))).alias("speaks"))
+    decides = F.col("path").rlike(LICENSE_FILE) & (~F.col("path").rlike(NOTICE_FILE) | F.col("speaks"))
+    paths = paths.join(own, "path", "left").select(
+        "path", F.coalesce("license", F.when(decides, F.lit(UNKNOWN))).alias("license"), "similarity"
+    )
+    granted = paths.where("license IS NOT NULL").where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("folder")).agg(
         F.max(F.struct("similarity", "license")).alias("grant")
     )
-    paths = files.select("path").distinct().join(own, "path", "left")
     # Every directory above the file; the longest that grants a license is the nearest.
     above = paths.where("license IS NULL").select("path", F.split(folder, "/").alias("parts")).select(
         "path",

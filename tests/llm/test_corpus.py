@@ -204,6 +204,29 @@ def test_licenses_come_from_the_nearest_directory(spark):
         "z.txt": "CC-BY-NC-4.0", "q/w.txt": None}
 
 
+def test_whole_licence_files_headers_and_names(spark):
+    # Made-up files around real licence texts.
+    full = dict(licenses.full_texts())
+    files = {
+        "LICENSE": ("Copyright (c) 2020 A. Body\n\n" + full["MIT"], "MIT"),
+        "gpl/COPYING": (full["GPL-3.0"], "GPL-3.0"), "gpl/src/a.c": ("int a;", "GPL-3.0"),
+        "affero/COPYING": (full["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL"), "AGPL-3.0"),
+        "two/LICENSE": ("Copyright (c) 2020 A. Body\n\n" + full["BSD-2-Clause"], "BSD-2-Clause"),
+        "lesser/COPYING": (full["LGPL-2.1"], "LGPL-2.1"),
+        "own/LICENSE.txt": ("You may look at this but not use it.", "unknown"), "own/b.c": ("int b;", "unknown"),
+        "credits/NOTICE": ("Thanks to all.", "MIT"), "credits/c.c": (None, "MIT"),
+        "own/tag.c": ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0"),
+        "own/apache.c": ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+                         "except in compliance with the License.", "Apache-2.0"),
+        "own/mit.c": ("This small tool and all of its many parts were released under the MIT\n * License last year.", "MIT"),
+        "own/gpl.c": ("it under the terms of the GNU General Public License as published by\n# the Free Software "
+                      "Foundation, either version 3 of the License, or later", "GPL-3.0"),
+    }
+    df = spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")
+    found = {r.path: r.license for r in licenses.scan_licenses(df).collect()}
+    assert found == {p: license for p, (_, license) in files.items()}
+
+
 def test_quality_network_on_held_out_documents(spark, data_dir):
     folder = data_dir("sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
