@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolens.llm.common import python_workers, saved, table
+from geolens.llm.common import keep_rows, python_workers, row_key, saved, table
 from geolens.operators.graph import connected_components
 
 WORDS = 5
@@ -123,7 +123,7 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketches(df: DataFrame, words: int) -> DataFrame:
-    """``(id, n, key, tokens)``: set size, digest of the set and its packed minwise tokens."""
+    """``(id, n, key, tokens, row_key)``: set size, digest of the set and its packed minwise tokens."""
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, tokens = [], [], []
@@ -133,11 +133,19 @@ def sketches(df: DataFrame, words: int) -> DataFrame:
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 tokens.append(_mixed(minwise_tokens(found)).astype("<u4").tobytes() if len(found) else b"")
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(tokens, pa.binary())],
-                names=["id", "n", "key", "tokens"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                 pa.array(tokens, pa.binary()), batch.column(2)],
+                names=["id", "n", "key", "tokens", "row_key"],
             )
 
-    return df.mapInArrow(read, "id bigint, n bigint, key binary, tokens binary")
+    return df.select("id", "text", "row_key").mapInArrow(
+        read, "id bigint, n bigint, key binary, tokens binary, row_key bigint"
+    )
+
+
+def _stand_in(key: Column) -> Column:
+    """A number for a row without an id, made of its ``row_key`` and above all usual ids."""
+    return key.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
 
 
 def _token(number: str) -> Column:
@@ -286,14 +294,19 @@ def _sets_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 
 def near_duplicates(df: DataFrame, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, n_shingles, component_id, kept)`` for every row of ``df``.
+    """``(id, n_shingles, component_id, kept, row_key)`` for every row of ``df``.
 
     ``component_id`` is the smallest id reachable by links, so one row of each
     component stays. Texts without words (null, empty, blank) are linked with
     nothing. Ids are whole numbers; rows that repeat an id and text share its fate.
+    Rows without an id come last; a component of only such rows has a number of its own.
     """
     python_workers(df.sparkSession)
-    texts = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    key = row_key(id_col, text_col)
+    texts = df.select(
+        F.coalesce(F.col(id_col).cast("bigint"), _stand_in(key)).alias("id"),
+        F.col(text_col).cast("binary").alias("text"), key.alias("row_key"),
+    )
     found = saved(sketches(texts, words), "sketches")
     by_set = found.where("n > 0").groupBy("key")
     classes = saved(
@@ -336,21 +349,22 @@ def near_duplicates(df: DataFrame, words: int = WORDS, id_col: str = "doc_id", t
 
     of_set = classes.select(F.col("key").alias("_key"), F.col("id").alias("node")).join(components, "node", "left")
     return (
-        found.select("id", "n", "key").join(of_set, F.col("key") == F.col("_key"), "left")
+        found.select("id", "n", "key", "row_key").join(of_set, F.col("key") == F.col("_key"), "left")
         .select(
-            F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+            F.when(F.col("id") != _stand_in(F.col("row_key")), F.col("id")).alias(id_col),
+            F.col("n").alias("n_shingles"),
             F.coalesce("component", "node", "id").alias("component_id"),
+            (F.col("id") == F.coalesce("component", "node", "id")).alias("kept"),
+            "row_key",
         )
-        .withColumn("kept", F.col(id_col) == F.col("component_id"))
     )
 
 
 def drop_near_duplicates(df: DataFrame, words: int = WORDS) -> DataFrame:
     """``df`` with one document of each component; columns unchanged."""
-    kept = near_duplicates(df, words).where("kept").select(F.col("doc_id").alias("_kept"))
-    return df.join(kept.distinct(), F.col("doc_id") == F.col("_kept"), "left_semi")
+    return keep_rows(df, near_duplicates(df, words).where("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents, by runs of four words."""
-    return near_duplicates(table(spark, data_dir, "documents"), words=4)
+    return near_duplicates(table(spark, data_dir, "documents"), words=4).drop("row_key")

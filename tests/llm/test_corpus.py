@@ -109,6 +109,14 @@ def test_near_duplicates_match_brute_force(docs):
     }
 
 
+def test_near_dedup_keeps_documents_without_an_id(spark):
+    other, third = BASE.replace("word", "other"), BASE.replace("word", "third")
+    rows = [(1, BASE), (None, BASE + " end"), (None, other), (None, third), (None, third + " end"), (None, None), (2, "a b")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in near_dedup.drop_near_duplicates(df, words=4).collect()]
+    assert len(kept) == 5 and {(1, BASE), (None, other), (None, None), (2, "a b")} < set(kept)
+
+
 def test_long_words_and_texts_hash_alike_in_stretches(monkeypatch):
     text = (BASE + " " + "y" * 300 + " ") * 3
     whole = near_dedup.shingle_set(text)
