@@ -9,9 +9,10 @@ group of linked documents forms one component.
    under as many hash functions. Two classes agree on one with the probability
    of their similarity.
 3. Independent trees branch the classes by chosen minwise tokens: a node's
-   children are the classes with the same next token. On average a class
-   follows ``1 / SIMILARITY`` tokens from a large node, which keeps the expected
-   number of nodes shared by a linked pair from falling with depth.
+   children are the classes with the same next token. From a tree's first nodes,
+   where large, a class follows ``FIRST_BRANCHES`` tokens. Below, it follows
+   ``1 / SIMILARITY`` on average, which keeps the expected number of nodes shared
+   by a linked pair from falling with depth.
 4. A node of at most ``SMALL`` classes is compared exhaustively on short
    fingerprints of all tokens. Nodes still large after ``LEVELS`` levels are
    compared in blocks, so nothing is left out.
@@ -19,8 +20,10 @@ group of linked documents forms one component.
    only as many links as connect its similar members. The links of the first
    trees are joined into components; later nodes only look between components.
 
-A pair at exactly the least similarity is missed by all trees with a
-probability of about ``(1 - SIMILARITY) ** TREES``, below 1e-8.
+The aim is to meet at least 99.9 % of the pairs at exactly the least similarity.
+In nodes that stay large through all levels, the calculated share missed is
+0.03 %, with the chance differences between a pair's tokens and its similarity
+counted in. In small nodes only the fingerprints matter, which miss 0.004 %.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ WORDS = 5
 SIMILARITY = 0.8
 TREES = 12
 LEVELS = 10
+# Tokens followed from a large first node. One or two would lose too many pairs further down.
+FIRST_BRANCHES = 4
 HASHES = 128
 SMALL = 256
 # Fingerprint agreement below which a pair is no candidate: four standard deviations under the expected share.
@@ -171,11 +176,15 @@ def small_nodes(classes: DataFrame) -> DataFrame:
         if level == LEVELS:
             done.append(_blocks(large))
             break
-        # One further token for all, and for a quarter of the nodes a second one.
-        branches = F.when(F.pmod(F.xxhash64("node", F.lit(level)), F.lit(4)) == 0, F.array(F.lit(0), F.lit(1)))
-        chosen = f"pmod(xxhash64(tree, {level}, branch), {HASHES})"
+        if level == 1:
+            branches = F.array(*map(F.lit, range(FIRST_BRANCHES)))
+        else:  # one further token for all, and for a quarter of the nodes a second one
+            second = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(4)) == 0
+            branches = F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+        # Each node chooses its own tokens, so that a pair's nodes in a tree do not all part at once.
+        chosen = f"pmod(xxhash64(node, {level}, branch), {HASHES})"
         nodes = (
-            large.select("id", "tree", "node", F.explode(branches.otherwise(F.array(F.lit(0)))).alias("branch"))
+            large.select("id", "tree", "node", F.explode(branches).alias("branch"))
             .join(narrow, "id")
             .select("id", "tree", F.xxhash64("node", "branch", _token(chosen)).alias("node"))
         )

@@ -8,6 +8,7 @@ import hashlib
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +118,17 @@ def test_near_dedup_keeps_documents_without_an_id(spark):
     assert len(kept) == 5 and {(1, BASE), (None, other), (None, None), (2, "a b")} < set(kept)
 
 
+def test_similar_pairs_meet_below_nodes_that_stay_large(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SMALL", 1)  # so every shared node counts as large
+    random, pairs = np.random.default_rng(1), 3000
+    one, other = random.integers(0, 2**32, (2, pairs, near_dedup.HASHES), "uint32")
+    other = np.where(random.random(one.shape) < near_dedup.SIMILARITY, one, other)
+    rows = [(2 * k + j, bytearray(t[k].tobytes())) for k in range(pairs) for j, t in enumerate((one, other))]
+    nodes = near_dedup.small_nodes(spark.createDataFrame(rows, "id long, tokens binary"))
+    met = nodes.groupBy("node", F.floor(F.col("id") / 2).alias("pair")).agg(F.count_distinct("id").alias("n"))
+    assert met.where("n = 2").select("pair").distinct().count() >= 0.999 * pairs
+
+
 def test_long_words_and_texts_hash_alike_in_stretches(monkeypatch):
     text = (BASE + " " + "y" * 300 + " ") * 3
     whole = near_dedup.shingle_set(text)
