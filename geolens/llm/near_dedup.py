@@ -9,16 +9,16 @@ group of linked documents forms one component.
    under as many hash functions. Two classes agree on one with the probability
    of their similarity.
 3. Independent trees branch the classes by chosen minwise tokens: a node's
-   children are the classes with the same next token. From a tree's first nodes,
-   where large, a class follows ``FIRST_BRANCHES`` tokens. Below, it follows
-   ``1 / SIMILARITY`` on average, which keeps the expected number of nodes shared
-   by a linked pair from falling with depth.
-4. A node of at most ``SMALL`` classes is compared exhaustively on short
-   fingerprints of all tokens. Nodes still large after ``LEVELS`` levels are
-   compared in blocks, so nothing is left out.
-5. Candidates are confirmed on the full sets, within their node. Each node gives
-   only as many links as connect its similar members. The links of the first
-   trees are joined into components; later nodes only look between components.
+   children are the classes with the same next token.
+4. The first nodes of a few trees are compared and joined into components, large
+   ones in random pieces. A node whose classes all belong to one component then
+   needs no further look, nor do its branches. This settles families of near copies,
+   however large, at a cost that grows with their size.
+5. Other nodes of at most ``linking.SMALL`` classes are compared exhaustively. Larger
+   ones branch: a class follows ``FIRST_BRANCHES`` tokens from a first node and
+   ``1 / SIMILARITY`` on average further down, which keeps the expected number of
+   nodes shared by a linked pair from falling with depth. Nodes still large after
+   ``LEVELS`` levels are compared in blocks, so nothing is left out.
 
 The aim is to meet at least 99.9 % of the pairs at exactly the least similarity.
 In nodes that stay large through all levels, the calculated share missed is
@@ -30,15 +30,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geolens.llm import linking
 from geolens.llm.common import keep_rows, python_workers, row_key, saved, table
-from geolens.operators.graph import connected_components
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -47,13 +47,10 @@ LEVELS = 10
 # Tokens followed from a large first node. One or two would lose too many pairs further down.
 FIRST_BRANCHES = 4
 HASHES = 128
-SMALL = 256
 # Fingerprint agreement below which a pair is no candidate: four standard deviations under the expected share.
 AGREEMENT = int(HASHES * (SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / HASHES) ** 0.5))
-# Trees whose links are confirmed before the others are looked at.
+# Trees whose first nodes are compared before the others are looked at.
 FIRST_TREES = 3
-# Size of the bitmap that names the documents whose full sets are needed (2 MB).
-FILTER_BITS = 1 << 24
 # Bytes kept of each minwise token.
 TOKEN_BYTES = 4
 
@@ -119,6 +116,10 @@ def shingle_set(text: str | bytes | None, words: int = WORDS) -> np.ndarray:
     return np.unique(_mixed(runs))
 
 
+def set_digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     """The smallest hash of a set under each hash function."""
     least = np.full(HASHES, 2**64 - 1, "uint64")
@@ -128,23 +129,27 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketches(df: DataFrame, words: int) -> DataFrame:
-    """``(id, n, key, tokens, row_key)``: set size, digest of the set and its packed minwise tokens."""
+    """``(id, doc, row_key, n, key, tokens, mark)`` of the texts.
+
+    These are the set's size, its digest, its packed minwise tokens, and one byte
+    of each token for quick comparisons.
+    """
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, tokens = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(3):
                 found = shingle_set(text.as_py(), words)
                 sizes.append(len(found))
-                keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
+                keys.append(set_digest(found))
                 tokens.append(_mixed(minwise_tokens(found)).astype("<u4").tobytes() if len(found) else b"")
+            made = [pa.array(column, pa.binary()) for column in (keys, tokens, [t[::TOKEN_BYTES] for t in tokens])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(tokens, pa.binary()), batch.column(2)],
-                names=["id", "n", "key", "tokens", "row_key"],
+                [*batch.columns[:3], pa.array(sizes, pa.int64()), *made],
+                names=["id", "doc", "row_key", "n", "key", "tokens", "mark"],
             )
 
-    return df.select("id", "text", "row_key").mapInArrow(
-        read, "id bigint, n bigint, key binary, tokens binary, row_key bigint"
+    return df.select("id", "doc", "row_key", "text").mapInArrow(
+        read, "id bigint, doc bigint, row_key bigint, n bigint, key binary, tokens binary, mark binary"
     )
 
 
@@ -158,148 +163,81 @@ def _token(number: str) -> Column:
     return F.expr(f"substring(tokens, {TOKEN_BYTES} * ({number}) + 1, {TOKEN_BYTES})")
 
 
-def small_nodes(classes: DataFrame) -> DataFrame:
-    """``(node, tree, id)`` for all members of the nodes that are small enough to compare."""
-    narrow = classes.select("id", "tokens")
-    nodes = narrow.select(
-        "id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    ).select("id", "tree", F.xxhash64("tree", _token("tree")).alias("node"))
-    done = []
+def first_nodes(classes: DataFrame) -> DataFrame:
+    """``(group, id, tree)``: the first node of each class in every tree."""
+    rows = classes.select("id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    return rows.select(F.xxhash64("tree", _token("tree")).alias("group"), "id", "tree")
+
+
+def _branches(large: DataFrame, classes: DataFrame, level: int) -> DataFrame:
+    """The nodes ``(group, id)`` one level below the large ones."""
+    if level == 1:
+        branches = F.array(*map(F.lit, range(FIRST_BRANCHES)))
+    else:  # one further token for all, and for a quarter of the nodes a second one
+        second = F.pmod(F.xxhash64("group", F.lit(level)), F.lit(4)) == 0
+        branches = F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    # Each node chooses its own tokens, so that a pair's nodes in a tree do not all part at once.
+    chosen = f"pmod(xxhash64(group, {level}, branch), {HASHES})"
+    followed = large.select("id", "group", F.explode(branches).alias("branch")).join(classes.select("id", "tokens"), "id")
+    return followed.select(F.xxhash64("group", "branch", _token(chosen)).alias("group"), "id")
+
+
+def small_nodes(apart: DataFrame, classes: DataFrame, linker: linking.Linker) -> DataFrame:
+    """Small groups ``(group, id)`` in which all unsettled classes of the nodes ``apart`` meet."""
+    found = []
     for level in range(1, LEVELS + 1):
-        nodes = saved(nodes, f"nodes-{level}")
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        sized = saved(nodes.join(sizes, "node"), f"sized-{level}")
-        done.append(sized.where(F.col("size") <= SMALL).select("node", "tree", "id"))
-        large = sized.where(F.col("size") > SMALL)
-        if large.isEmpty():
+        large, few = F.col("size") > linking.SMALL, F.col("size") - F.col("most") <= linking.SMALL // 2
+        found += [apart.where(~large).select("group", "id"), linking.few_against_main(apart.where(large & few))]
+        mixed = apart.where(large & ~few)
+        if mixed.isEmpty():
             break
         if level == LEVELS:
-            done.append(_blocks(large))
+            found.append(linking.blocks_against_blocks(mixed))
             break
-        if level == 1:
-            branches = F.array(*map(F.lit, range(FIRST_BRANCHES)))
-        else:  # one further token for all, and for a quarter of the nodes a second one
-            second = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(4)) == 0
-            branches = F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-        # Each node chooses its own tokens, so that a pair's nodes in a tree do not all part at once.
-        chosen = f"pmod(xxhash64(node, {level}, branch), {HASHES})"
-        nodes = (
-            large.select("id", "tree", "node", F.explode(branches).alias("branch"))
-            .join(narrow, "id")
-            .select("id", "tree", F.xxhash64("node", "branch", _token(chosen)).alias("node"))
-        )
-    return reduce(DataFrame.unionByName, done)
-
-
-def _blocks(large: DataFrame) -> DataFrame:
-    """Large nodes cut into blocks, one small node for each two blocks."""
-    blocks = F.ceil(F.col("size") * 2 / SMALL).cast("int")
-    block = F.pmod(F.xxhash64("id", F.lit("block")), blocks).cast("int")
-    cut = large.select("node", "tree", "id", blocks.alias("blocks"), block.alias("block"))
-    return cut.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "tree", "id"
-    )
+        apart = saved(linker.unsettled(_branches(mixed, classes, level)), f"nodes-{level + 1}")
+    return reduce(DataFrame.union, found)
 
 
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each group, from batches sorted by their first column."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(0).to_numpy()
-        if not len(keys):
-            continue
-        if held and held[-1].column(0)[0].as_py() != keys[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
-        for start, end in zip(starts, [*starts[1:], len(keys)]):
-            if start:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _alike(group: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each member, the later members of other components that may be similar, and how much they agree."""
-    n, component = (group.column(c).to_numpy() for c in ("n", "component"))
-    marks = np.frombuffer(b"".join(group.column("mark").to_pylist()), "uint8").reshape(len(n), HASHES)
-    for k in range(len(n) - 1):
-        later = slice(k + 1, None)
-        sizes = np.minimum(n[later], n[k]) >= SIMILARITY * np.maximum(n[later], n[k]) - 1e-9
-        other = np.flatnonzero(sizes & (component[later] != component[k])) + k + 1
-        agree = (marks[other] == marks[k]).sum(axis=1)
-        near = agree >= AGREEMENT
-        if near.any():
-            yield k, other[near], agree[near]
-
-
-def promising(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members of each group that have a candidate in it."""
-    for group in _groups(batches):
-        found = set()
-        for k, others, _ in _alike(group):
-            found.add(k)
-            found.update(others.tolist())
-        if found:
-            yield from group.take(pa.array(sorted(found))).combine_chunks().to_batches()
-
-
-def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that connect all similar members of each group, confirmed on their full sets.
-
-    The most similar candidates are tried first; members that are connected by
-    then are skipped. Each component formed in the group is returned as links
-    from its smallest id to the others, so fewer than the group has members.
-    """
-    for group in _groups(batches):
-        sets = group.column("shingles")
-        parent = {c: c for c in group.column("component").to_pylist()}
-        root = group.column("component").to_pylist()
-
-        def top(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = x = parent[parent[x]]
-            return x
-
-        pairs = [(-int(n), k, int(o)) for k, others, agree in _alike(group) for o, n in zip(others, agree)]
-        for _, a, b in sorted(pairs):
-            x, y = top(root[a]), top(root[b])
-            if x != y:
-                both = np.concatenate([np.frombuffer(sets[k].as_py(), "<u8") for k in (a, b)])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                if shared * 100 >= round(SIMILARITY * 100) * (len(both) - shared):
-                    parent[max(x, y)] = min(x, y)
-        found = [(top(c), c) for c in list(parent) if top(c) != c]
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
-
-
-def _sets_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``(id, shingles)`` for the rows in ``ids``, without shuffling any text.
-
-    A bitmap of fixed size tells the tasks which ids may be wanted. Where it
-    says yes by chance, the later join by id drops the row.
+def _closeness(n: np.ndarray, marks: np.ndarray, k: int, others: np.ndarray) -> np.ndarray:
+    """How many bytes of the fingerprints agree; -1 where too few."""
+    agree = (marks[others] == marks[k]).sum(axis=1)
+    return np.where(agree >= AGREEMENT, agree, -1)
+
+
+def numbered(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, doc, text, row_key)``: each row's own id in ``doc`` and a number that tells different texts apart.
+
+    The number is the row's id, or made of its ``row_key`` where there is no id
+    or different texts share it.
     """
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    filled = ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 3).alias("place")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), F.pmod("bit", F.lit(8)).cast("int"))).alias("bits")
+    key = row_key(id_col, text_col)
+    rows = df.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).cast("binary").alias("text"), key.alias("row_key"))
+    shared = rows.groupBy("doc").agg(F.min("row_key").alias("low"), F.max("row_key").alias("high")).where("low < high")
+    # Stored first: Spark then knows how few there are, and does not shuffle the texts.
+    shared = saved(shared.select("doc", F.lit(True).alias("shared")), "shared-ids")
+    own = F.when(F.col("shared").isNull(), F.col("doc"))
+    return rows.join(shared, "doc", "left").select(
+        F.coalesce(own, _stand_in(F.col("row_key"))).alias("id"), "doc", "text", "row_key"
     )
-    bitmap = np.zeros(FILTER_BITS // 8, "uint8")
-    found = filled.toArrow()
-    bitmap[found.column("place").to_numpy()] = found.column("bits").to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((shared.value[bits >> 3] >> (bits & 7).astype("uint8") & 1).astype(bool)))
-            packed = [shingle_set(t.as_py(), words).astype("<u8").tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "shingles"])
 
-    return texts.select("id", "text", bit.alias("bit")).mapInArrow(read, "id bigint, shingles binary")
+def named(found: DataFrame, classes: DataFrame, components: DataFrame | None, id_col: str) -> DataFrame:
+    """``(id_col, n_shingles, component_id, kept, row_key)`` for the rows ``(id, doc, n, key, row_key)``.
+
+    ``classes`` gives the number of each set's ``key``.
+    """
+    node = classes.select(F.col("key").alias("_key"), F.col("id").alias("node"))
+    if components is not None:
+        node = node.join(components, "node", "left")
+    else:
+        node = node.withColumn("component", F.col("node"))
+    rows = found.select("id", "doc", "n", "key", "row_key").join(node, F.col("key") == F.col("_key"), "left")
+    rows = rows.withColumn("component", F.coalesce("component", "node", "id"))
+    least = rows.groupBy("component").agg(F.min(F.struct(F.col("doc").isNull(), F.col("doc"), F.col("id"))).alias("least"))
+    return rows.join(least, "component").select(
+        F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
+        F.coalesce("least.doc", "least.id").alias("component_id"), (F.col("id") == F.col("least.id")).alias("kept"), "row_key",
+    )
 
 
 def near_duplicates(df: DataFrame, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -307,66 +245,24 @@ def near_duplicates(df: DataFrame, words: int = WORDS, id_col: str = "doc_id", t
 
     ``component_id`` is the smallest id reachable by links, so one row of each
     component stays. Texts without words (null, empty, blank) are linked with
-    nothing. Ids are whole numbers; rows that repeat an id and text share its fate.
-    Rows without an id come last; a component of only such rows has a number of its own.
+    nothing. Ids are whole numbers; different texts may share one, and rows that
+    repeat both id and text share their fate. Rows without an id come last; a
+    component of only such rows has a number of its own. An empty table gives no rows.
     """
     python_workers(df.sparkSession)
-    key = row_key(id_col, text_col)
-    texts = df.select(
-        F.coalesce(F.col(id_col).cast("bigint"), _stand_in(key)).alias("id"),
-        F.col(text_col).cast("binary").alias("text"), key.alias("row_key"),
-    )
+    texts = numbered(df, id_col, text_col)
     found = saved(sketches(texts, words), "sketches")
     by_set = found.where("n > 0").groupBy("key")
-    classes = saved(
-        by_set.agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("tokens").alias("tokens")), "classes"
-    )
-
-    # The same few classes often meet in many trees; each such group is compared once.
-    groups = small_nodes(classes).groupBy("node").agg(F.min("tree").alias("tree"), F.array_sort(F.collect_set("id")).alias("ids"))
-    groups = groups.where("size(ids) > 1").groupBy("ids").agg(F.min("tree").alias("tree"))
-    members = saved(groups.select(F.xxhash64("ids").alias("group"), "tree", F.explode("ids").alias("id")), "members")
-
-    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks = pa.array([t.as_py()[::TOKEN_BYTES] for t in batch.column(2)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], marks], names=["id", "n", "mark"])
-
-    met = classes.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", "tokens")
-    marks = saved(met.mapInArrow(fingerprint, "id bigint, n bigint, mark binary"), "marks")
-    row = "group bigint, tree int, id bigint, n bigint, mark binary, component bigint"
-
-    def candidates(rows: DataFrame) -> DataFrame:
-        rows = rows.select("group", "tree", "id", "n", "mark", "component")
-        rows = rows.repartition("group").sortWithinPartitions("group", "id")
-        return saved(rows.mapInArrow(promising, row), "candidates")
-
-    def confirmed(rows: DataFrame, sets: DataFrame) -> DataFrame:
-        ordered = rows.join(sets, "id").select("group", "id", "n", "mark", "component", "shingles")
-        ordered = ordered.repartition("group").sortWithinPartitions("group", "id")
-        return saved(ordered.mapInArrow(links, "a bigint, b bigint"), "links")
-
-    # A few trees connect most components; the others then only look between components.
-    near = candidates(members.join(marks, "id").withColumn("component", F.col("id")))
-    sets = saved(_sets_of(texts, near.select("id"), words), "sets")
-    first = confirmed(near.where(F.col("tree") < FIRST_TREES), sets)
-    components = saved(connected_components(first, "a", "b"), "components")
-    late = near.where(F.col("tree") >= FIRST_TREES).drop("component")
-    late = late.join(components.withColumnRenamed("node", "id"), "id", "left")
-    second = confirmed(candidates(late.withColumn("component", F.coalesce("component", "id"))), sets)
-    components = saved(connected_components(first.union(second), "a", "b"), "components")
-
-    of_set = classes.select(F.col("key").alias("_key"), F.col("id").alias("node")).join(components, "node", "left")
-    return (
-        found.select("id", "n", "key", "row_key").join(of_set, F.col("key") == F.col("_key"), "left")
-        .select(
-            F.when(F.col("id") != _stand_in(F.col("row_key")), F.col("id")).alias(id_col),
-            F.col("n").alias("n_shingles"),
-            F.coalesce("component", "node", "id").alias("component_id"),
-            (F.col("id") == F.coalesce("component", "node", "id")).alias("kept"),
-            "row_key",
-        )
-    )
+    classes = saved(by_set.agg(F.min(F.struct("id", "n", "tokens", "mark")).alias("c")).select("key", "c.*"), "classes")
+
+    rule = linking.Rule(round(SIMILARITY * 100), partial(shingle_set, words=words), _closeness)
+    linker = linking.Linker(texts, classes.select("id", "n", "mark"), rule)
+    nodes = saved(linker.unsettled(first_nodes(classes)), "nodes").select("group", "id", "tree", "size")
+    first, large = F.col("tree") < FIRST_TREES, F.col("size") > linking.SMALL
+    linker.compare(nodes.where(first & ~large).select("group", "id").union(linking.pieces(nodes.where(first & large))))
+    apart = saved(linker.unsettled(nodes.where(~first | large).drop("size")), "nodes-1")
+    linker.compare(linking.each_once(small_nodes(apart, classes, linker)))
+    return named(found, classes, linker.components, id_col)
 
 
 def drop_near_duplicates(df: DataFrame, words: int = WORDS) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geolens.llm import (
-    byte_bpe, chat, exact_dedup, licenses, near_dedup, packing, quality_model, quality_rules, sharding, url_filter,
+    byte_bpe, chat, exact_dedup, licenses, linking, near_dedup, packing, quality_model, quality_rules, sharding, url_filter,
 )
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -118,14 +118,26 @@ def test_near_dedup_keeps_documents_without_an_id(spark):
     assert len(kept) == 5 and {(1, BASE), (None, other), (None, None), (2, "a b")} < set(kept)
 
 
+def test_near_dedup_tells_texts_with_one_id_apart(spark):
+    other = BASE.replace("word", "other")
+    df = spark.createDataFrame([(3, BASE), (5, BASE + " end"), (5, other), (5, other), (7, other + " end")], "doc_id long, text string")
+    found = near_dedup.near_duplicates(df).join(df.select("text", near_dedup.row_key().alias("row_key")).distinct(), "row_key")
+    assert {(r.doc_id, r.text, r.component_id, r.kept) for r in found.collect()} == {
+        (3, BASE, 3, True), (5, BASE + " end", 3, False), (5, other, 5, True), (7, other + " end", 5, False)
+    }
+    assert near_dedup.drop_near_duplicates(df.limit(0)).count() == 0
+
+
 def test_similar_pairs_meet_below_nodes_that_stay_large(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "SMALL", 1)  # so every shared node counts as large
+    monkeypatch.setattr(linking, "SMALL", 1)  # so every shared node counts as large
     random, pairs = np.random.default_rng(1), 3000
     one, other = random.integers(0, 2**32, (2, pairs, near_dedup.HASHES), "uint32")
     other = np.where(random.random(one.shape) < near_dedup.SIMILARITY, one, other)
     rows = [(2 * k + j, bytearray(t[k].tobytes())) for k in range(pairs) for j, t in enumerate((one, other))]
-    nodes = near_dedup.small_nodes(spark.createDataFrame(rows, "id long, tokens binary"))
-    met = nodes.groupBy("node", F.floor(F.col("id") / 2).alias("pair")).agg(F.count_distinct("id").alias("n"))
+    classes = spark.createDataFrame(rows, "id long, tokens binary")
+    linker = linking.Linker(None, None, None)
+    nodes = near_dedup.small_nodes(linker.unsettled(near_dedup.first_nodes(classes)), classes, linker)
+    met = nodes.groupBy("group", F.floor(F.col("id") / 2).alias("pair")).agg(F.count_distinct("id").alias("n"))
     assert met.where("n = 2").select("pair").distinct().count() >= 0.999 * pairs
 
 
