@@ -11,7 +11,8 @@ to.
 A node with very many neighbours is one hot key: its smallest neighbour is
 found by an aggregate that combines map-side, and its edges then meet that one
 row in a join whose skewed partitions adaptive execution splits. Each round is
-stored in the shared checkpoint folder, which also cuts the lineage.
+stored as a work table in the shared checkpoint folder, which also cuts the
+lineage; the table of the round before is then removed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geolens.session import work_path
+from geolens.sources.lake import remove
+
+
+def _stored(edges: DataFrame, old: str | None = None) -> tuple[DataFrame, str]:
+    """``edges`` as a work table, and its path. ``old`` is the table it replaces."""
+    spark, path = edges.sparkSession, work_path(edges.sparkSession, "edges")
+    edges.write.parquet(path)
+    if old:
+        remove(spark, old)
+    return spark.read.schema(edges.schema).parquet(path), path
+
 
 def _linked(edges: DataFrame, to: DataFrame) -> DataFrame:
     """``edges`` (u, v) with the smallest neighbour ``m`` of ``u``, itself included."""
@@ -57,15 +70,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", o
     Nodes that appear only in edges to themselves are their own component.
     ``on_round`` is called with the number of each finished round.
     """
-    from geolens.session import checkpoint_dir
-
-    checkpoint_dir(edges.sparkSession)
     given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
-    given = given.checkpoint()
-    current = _distinct(given).checkpoint()
+    given, _ = _stored(given)
+    current, path = _stored(_distinct(given))
     stamp, rounds = _stamp(current), 0
     while True:
-        current = small_step(large_step(current)).checkpoint()
+        current, path = _stored(small_step(large_step(current)), path)
         rounds += 1
         if on_round:
             on_round(rounds)
