@@ -29,7 +29,7 @@ from geolens.llm.common import saved
 from geolens.operators.graph import connected_components
 
 # Most members of a group that is compared within one task.
-SMALL = 256
+SMALL = 4096
 # Size of the bitmap that names the documents whose full sets are needed (2 MB).
 FILTER_BITS = 1 << 24
 
@@ -93,12 +93,12 @@ def promising(rule: Rule) -> Callable:
     """Keeps the members of each group that have a candidate in it."""
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
-            found = set()
+            found = np.zeros(len(group), bool)
             for k, others, _ in _alike(group, rule):
-                found.add(k)
-                found.update(others.tolist())
-            if found:
-                yield from group.take(pa.array(sorted(found))).combine_chunks().to_batches()
+                found[k] = True
+                found[others] = True
+            if found.any():
+                yield from group.select(["group", "id"]).filter(pa.array(found)).combine_chunks().to_batches()
 
     return pick
 
@@ -106,27 +106,23 @@ def promising(rule: Rule) -> Callable:
 def links(rule: Rule) -> Callable:
     """Gives links that connect all similar members of each group, confirmed on their full sets.
 
-    The closest candidates are tried first; members that are connected by then
-    are skipped. Each component formed in the group is returned as links from
-    its smallest id to the others, so fewer than the group has members.
+    Each member tries its closest candidates first and skips those it is connected
+    with by then, so there are fewer links than members. They join components.
     """
     def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             sets = group.column("shingles")
-            root = group.column("component").to_pylist()
-            parent = {c: c for c in root}
-
-            def top(x: int) -> int:
-                while parent[x] != x:
-                    parent[x] = x = parent[parent[x]]
-                return x
-
-            pairs = [(-int(n), k, int(o)) for k, others, close in _alike(group, rule) for o, n in zip(others, close)]
-            for _, a, b in sorted(pairs):
-                x, y = top(root[a]), top(root[b])
-                if x != y and rule.linked(*(np.frombuffer(sets[k].as_py(), "<u8") for k in (a, b))):
-                    parent[max(x, y)] = min(x, y)
-            found = [(top(c), c) for c in list(parent) if top(c) != c]
+            component = group.column("component").to_numpy().copy()
+            found = []
+            for k, others, close in _alike(group, rule):
+                own = np.frombuffer(sets[k].as_py(), "<u8")
+                others = others[np.argsort(-close, kind="stable")]
+                while len(others := others[component[others] != component[k]]):
+                    if rule.linked(own, np.frombuffer(sets[int(others[0])].as_py(), "<u8")):
+                        low, high = sorted((component[k], component[others[0]]))
+                        component[component == high] = low
+                        found.append((low, high))
+                    others = others[1:]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
@@ -158,6 +154,30 @@ def sets_of(texts: DataFrame, ids: DataFrame, set_of: Callable[[bytes | None], n
     return texts.select("id", "text", bit.alias("bit")).mapInArrow(read, "id bigint, shingles binary")
 
 
+def repeated(rows: DataFrame) -> DataFrame:
+    """The rows ``(group, id)`` whose group has other members, after a single exchange.
+
+    Rows are dealt by ranges of (group, id), so a group with very many members is
+    split. Rows at the edges of a range are kept in any case.
+    """
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, kept = np.empty(0, "int64"), np.empty(0, "int64"), True
+        for batch in batches:
+            if not len(batch):
+                continue
+            # The last row waits for the one after it.
+            group, ids = np.r_[group, batch.column(0).to_numpy()], np.r_[ids, batch.column(1).to_numpy()]
+            same = group[1:] == group[:-1]
+            found = np.r_[kept, same[:-1]][: len(same)] | same
+            kept = bool(same[-1]) if len(same) else True
+            yield pa.RecordBatch.from_arrays([pa.array(c[:-1][found]) for c in (group, ids)], names=["group", "id"])
+            group, ids = group[-1:], ids[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(ids)], names=["group", "id"])
+
+    ordered = rows.select("group", "id").repartitionByRange("group", "id").sortWithinPartitions("group", "id")
+    return ordered.mapInArrow(pick, "group bigint, id bigint")
+
+
 class Linker:
     """Collects links between texts, group by group, and joins them into components.
 
@@ -178,11 +198,17 @@ class Linker:
         known = self.components.select(F.col("node").alias("id"), "component")
         return rows.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
+    def _marked(self, rows: DataFrame, sets: DataFrame | None = None) -> DataFrame:
+        """``rows`` (group, id) with their marks and sets, each group together and in order."""
+        marked = self.placed(rows).join(self.marks, "id")
+        marked = marked if sets is None else marked.join(sets, "id")  # the sets last, as they are large
+        marked = marked.select("group", *[c for c in marked.columns if c != "group"])
+        return marked.repartition("group").sortWithinPartitions("group", "id")
+
     def compare(self, groups: DataFrame) -> None:
         """Links the similar members of small groups ``(group, id)``."""
-        row = "group bigint, id bigint, n bigint, mark binary, component bigint"
-        rows = self.placed(groups.select("group", "id")).join(self.marks, "id").select("group", "id", "n", "mark", "component")
-        near = saved(_together(rows).mapInArrow(promising(self.rule), row), "candidates")
+        near = self._marked(groups.select("group", "id")).mapInArrow(promising(self.rule), "group bigint, id bigint")
+        near = saved(each_once(near), "candidates")
         if near.isEmpty():
             return
         wanted = near.select("id").distinct()
@@ -190,7 +216,7 @@ class Linker:
             wanted = wanted.join(sets.select("id"), "id", "left_anti")
         self._sets.append(saved(sets_of(self.texts, wanted, self.rule.set_of), "sets"))
         sets = reduce(DataFrame.union, self._sets)
-        ordered = _together(near.join(sets, "id").select("group", "id", "n", "mark", "component", "shingles"))
+        ordered = self._marked(near, sets)
         self._links.append(saved(ordered.mapInArrow(links(self.rule), "a bigint, b bigint"), "links"))
         self.components = saved(connected_components(reduce(DataFrame.union, self._links), "a", "b"), "components")
 
@@ -212,10 +238,6 @@ class Linker:
         return rows.join(sizes.where("most < size"), "group")
 
 
-def _together(rows: DataFrame) -> DataFrame:
-    return rows.repartition("group").sortWithinPartitions("group", "id")
-
-
 def each_once(groups: DataFrame) -> DataFrame:
     """Small groups ``(group, id)`` without those that repeat the members of another."""
     members = groups.groupBy("group").agg(F.array_sort(F.collect_set("id")).alias("ids")).where("size(ids) > 1")

@@ -15,8 +15,7 @@ and ``b`` being their sizes and ``p`` the least similarity in percent.
    that merely share a common phrase. ``SPARE`` further blocks make them dispensable;
    only a class with more such blocks than that uses them.
 4. Candidates are compared on a second sketch of ``MARK_BITS`` bits and confirmed on
-   their full sets, only as far as needed to connect them. Many unlike classes that
-   agree on a block are parted by a second block they must also share.
+   their full sets, only as far as needed to connect them.
 """
 
 from __future__ import annotations
@@ -66,7 +65,7 @@ def most_apart(sizes: int, percent: int) -> int:
 def block_values(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Hashes of (band, block, value) for the blocks by which a set looks for partners.
 
-    Linked sets that are not equal have at least two of them in common. Hashes
+    Linked sets that are not equal have at least one of them in common. Hashes
     of the first blocks are odd, all others even.
     """
     found = []
@@ -82,7 +81,7 @@ def block_values(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         value, number = np.bitwise_xor.reduceat(shingles, starts), block[starts]
         thin = np.diff(np.r_[starts, len(shingles)]) < 2
         empty = int(blocks) - len(starts)
-        if thin.sum() + empty < spare:
+        if thin.sum() + empty <= spare:
             value, number = value[~thin], number[~thin]
         elif empty:
             missing = np.setdiff1d(np.arange(blocks, dtype="uint64"), number)
@@ -154,23 +153,15 @@ def jaccard_components(
     linker = linking.Linker(texts, classes.select("id", "n", "mark"), rule)
     size, few = F.col("size"), F.col("size") - F.col("most") <= linking.SMALL // 2
     large = size > linking.SMALL
-    groups = saved(linker.unsettled(_unpacked(classes)), "groups").select("group", "id", "size")
+    groups = saved(linking.repeated(_unpacked(classes)), "groups")
+    groups = saved(linker.unsettled(groups), "sized-groups").select("group", "id", "size")
     first = F.col("group").bitwiseAND(1) == 1
     early = groups.where(first & ~large).select("group", "id").union(linking.pieces(groups.where(first & large)))
     linker.compare(linking.each_once(early))
 
     apart = saved(linker.unsettled(groups.where(~first | large).select("group", "id")), "groups-apart")
-    small = apart.where(~large).select("group", "id").union(linking.few_against_main(apart.where(large & few)))
-    mixed = apart.where(large & ~few)
-    if not mixed.isEmpty():
-        # Linked classes share a second block as well, as there is more than one to spare.
-        second = mixed.select("group", "id").join(_unpacked(classes).withColumnRenamed("group", "other"), "id")
-        second = second.where("group <> other").select(F.xxhash64("group", "other").alias("group"), "id")
-        second = saved(linker.unsettled(second), "groups-second")
-        small = small.union(second.where(~large).select("group", "id"))
-        small = small.union(linking.few_against_main(second.where(large & few)))
-        small = small.union(linking.blocks_against_blocks(second.where(large & ~few)))
-    linker.compare(linking.each_once(small))
+    late = apart.where(~large).select("group", "id").union(linking.few_against_main(apart.where(large & few)))
+    linker.compare(linking.each_once(late.union(linking.blocks_against_blocks(apart.where(large & ~few)))))
     return named(found, classes, linker.components, id_col)
 
 

@@ -53,7 +53,7 @@ def rows():
     return [(int(k), texts[i]) for k, i in enumerate(order)]
 
 
-@pytest.mark.parametrize("small", [256, 2])
+@pytest.mark.parametrize("small", [4096, 2])
 def test_components_match_all_pairs(spark, rows, monkeypatch, small):
     monkeypatch.setattr(linking, "SMALL", small)  # with 2, nearly all groups count as large
     df = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, component long").repartition(6)
@@ -61,7 +61,7 @@ def test_components_match_all_pairs(spark, rows, monkeypatch, small):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_components(rows, 3, 90)
 
 
-def test_linked_sets_share_two_blocks():
+def test_linked_sets_share_a_block():
     random = np.random.default_rng(8)
     for size in [*range(10, 60), 100, 500, 3000]:
         for percent in (90, 80):
@@ -70,7 +70,18 @@ def test_linked_sets_share_two_blocks():
             apart = ngram_join.most_apart(2 * len(one), percent) // 2
             other = np.unique(np.r_[one[apart:], random.integers(0, 2**63, apart, "uint64") * np.uint64(2)])
             shared = np.intersect1d(*[ngram_join.block_values(s, percent) for s in (one, other)])
-            assert apart == 0 or len(shared) >= 2
+            assert apart == 0 or len(shared)
+
+
+def test_repeated_keeps_groups_across_tasks(spark):
+    random = np.random.default_rng(6)
+    groups = np.r_[random.integers(0, 3000, 4000), np.full(2000, 77)]  # one group holds a third of the rows
+    rows = spark.createDataFrame([(int(g), k) for k, g in enumerate(groups)], "group long, id long").repartition(7)
+    found = {(r.group, r.id) for r in linking.repeated(rows).collect()}
+    sizes = np.bincount(groups)
+    assert {(int(g), k) for k, g in enumerate(groups) if sizes[g] > 1} <= found
+    assert len(found) <= (sizes[groups] > 1).sum() + 2 * 8
+    assert linking.repeated(rows.limit(0)).count() == 0
 
 
 def test_odd_tables(spark):
