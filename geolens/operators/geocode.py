@@ -1,94 +1,82 @@
 """Nearest-city geocoding of positioned events.
 
 A zone is the area closest to a city centre; there is no polygon and no
-maximum distance. Three physical strategies give the same results:
-
-* **Constants** (a city lookup of up to a few hundred rows, the normal
-  case): the zones, read with a bounded ``limit``, become constant
-  expressions in one generated comparison per event.
-* **Lookup** (up to :data:`MAX_LOOKUP_ZONES`): the valid zones are aggregated
-  by Spark into one array that the plan embeds as a scalar subquery. Each
-  event row then takes the minimum of ``(haversine term, zone_id)`` over that
-  array in place. The array's size is checked before it is used.
-
-In both of these the (huge) event table is never shuffled or joined.
-* **Grid search** (lookups beyond :data:`MAX_LOOKUP_ZONES`): distinct event
-  positions are matched to zones through equi-joins on 3-D grid cells of
-  doubling size; a position is settled at the first level where its best
-  candidate is provably the nearest. Only positions, not events, take part,
-  and the result is joined back on ``(lat, lon)``.
+maximum distance. Events are neither shuffled nor sorted to find theirs:
+
+* A lookup of up to :data:`MAX_UNROLLED_ZONES` zones, the normal case, is compiled
+  into the plan as constant expressions, one comparison for each zone.
+* A larger one is compared by cells. The globe is cut into cells and an index lists
+  for each the zones that can be the nearest to some point in it: those that are at
+  most twice the cell's reach farther from its middle than the nearest one. It starts
+  with a few wide cells and cuts them further, each time with the zones that are
+  left, until there are more cells than zones. An event looks up its cell and is
+  compared with those few zones only.
+
+The index is an ordinary DataFrame over the lookup and part of the query, also of a
+streaming one. Up to :data:`MAX_BROADCAST_ZONES` zones it is broadcast; a larger one
+is joined like any other table.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geolens.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz_km
+from geolens.functions.geo import EARTH_RADIUS_KM, haversine_km
 
-# Largest lookup embedded in the plan as an array (about 64 bytes per zone).
-MAX_LOOKUP_ZONES = 50_000
+# Greatest edge of the cells that events look up, in degrees, and least number of cells for each zone.
+LARGEST_CELL, CELLS_PER_ZONE = 5.0, 2
 # Largest lookup compiled into the plan as constant expressions.
 MAX_UNROLLED_ZONES = 256
+# Zones of a cell compared in generated code; further ones are looped over.
+UNROLLED = 8
+# Largest lookup whose index is broadcast: about ten entries of 100 bytes for each zone.
+MAX_BROADCAST_ZONES = 10_000
 # Distances this close to the least one count as a tie.
 TIE_TOLERANCE_KM = 1e-9
-# Smallest grid cell of the grid search, in km.
-GRID_BASE_KM = 64.0
+# Room for rounding in the distances that the index rests on.
+_MARGIN_KM = 1e-3
 
-ZONE_FIELDS = ["zone_id", "city", "lat", "lon", "timezone"]
 _OUT = ["zone_id", "city", "distance_km"]
 
 
-def zone_array(zones: DataFrame) -> DataFrame:
-    """One-row DataFrame holding all zones as a sorted array of structs.
+def _zone() -> Column:
+    """A zone with its centre in radians and the cosine of its latitude, computed once for all events."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return F.struct("zone_id", "city", "timezone", "lat", "lon", lat.alias("lat_r"), lon.alias("lon_r"), F.cos(lat).alias("cos_lat"))
 
-    Each zone carries its centre in radians and the cosine of its latitude,
-    computed once here instead of once per event. The aggregate raises if the
-    lookup holds more than :data:`MAX_LOOKUP_ZONES` zones, so the embedded
-    array has a proven bound.
-    """
-    lat_r, lon_r = F.radians("lat"), F.radians("lon")
-    item = F.struct(*ZONE_FIELDS, lat_r.alias("lat_r"), lon_r.alias("lon_r"), F.cos(lat_r).alias("cos_lat"))
-    arr = F.sort_array(F.collect_list(item))
-    return zones.agg(arr.alias("z")).select(
-        F.when(F.size("z") <= MAX_LOOKUP_ZONES, F.col("z"))
-        .otherwise(F.raise_error(F.lit("zone lookup too large to embed")))
-        .alias("zones")
-    )
 
+def _possible(cells: DataFrame, edge: float, slack_km: float) -> DataFrame:
+    """The zones of each cell (``row``, ``col``, ``z``) that can be nearest within it.
 
-def _hav_term(z: Column, lat_r: Column, lon_r: Column, cos_lat: Column) -> Column:
-    """The haversine term ``a`` between a point and zone ``z`` (clamped to 1)."""
-    s1 = F.sin((z["lat_r"] - lat_r) / 2)
-    s2 = F.sin((z["lon_r"] - lon_r) / 2)
-    a = s1 * s1 + cos_lat * z["cos_lat"] * s2 * s2
-    return F.when(a > 1.0, F.lit(1.0)).otherwise(a)
-
-
-def _km(a: Column) -> Column:
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+    Rows and columns count cells of ``edge`` degrees from the south and the date line.
+    """
+    lat, lon = (F.col("row") + 0.5) * edge - 90, (F.col("col") + 0.5) * edge - 180
+    # Greatest distance from the middle: half an edge along both axes, as wide as nearest to the equator.
+    widest = F.cos(F.radians(F.greatest(F.abs(lat) - edge / 2, F.lit(0.0))))
+    reach = 2 * EARTH_RADIUS_KM * F.asin(math.sin(math.radians(edge / 4)) * F.sqrt(1 + widest * widest))
+    far = cells.withColumn("km", haversine_km(lat, lon, F.col("z.lat"), F.col("z.lon")))
+    far = far.withColumn("nearest", F.min("km").over(Window.partitionBy("row", "col")))
+    return far.where(F.col("km") <= F.col("nearest") + 2 * reach + slack_km + _MARGIN_KM).select("row", "col", "z")
 
 
-def _candidates(lookup: Column, lat: Column, lon: Column, rank_by_term: bool = False) -> Column:
-    """Per zone: ``(key, zone_id, city, timezone)``.
+def zone_index(zones: DataFrame, cells: int, slack_km: float = 0.0) -> tuple[DataFrame, float]:
+    """``(row, col, zones)``, the zones that can be nearest in each cell, and the edge of the cells in degrees.
 
-    ``key`` is the distance in km, or with ``rank_by_term`` the haversine
-    term ``a``: distance grows strictly with ``a``, so the nearest zone can be
-    found on ``a`` and only the winner's distance computed.
+    There are at least ``cells`` cells. With ``slack_km`` they also list zones
+    that are so much farther away than the nearest one.
     """
-    lat_r, lon_r = F.radians(lat), F.radians(lon)
-    cos_lat = F.cos(lat_r)
-    return F.transform(
-        lookup,
-        lambda z: F.struct(
-            (_hav_term(z, lat_r, lon_r, cos_lat) if rank_by_term else _km(_hav_term(z, lat_r, lon_r, cos_lat))).alias("key"),
-            z["zone_id"].alias("zone_id"),
-            z["city"].alias("city"),
-            z["timezone"].alias("timezone"),
-        ),
-    )
+    found, edge, cut = zones.select(F.lit(0).alias("row"), F.lit(0).alias("col"), _zone().alias("z")), 180.0, 6
+    found = found.withColumn("col", F.explode(F.array(F.lit(0), F.lit(1))))
+    while edge > LARGEST_CELL or 2 * (180 / edge) ** 2 < cells:
+        parts = found.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(cut * cut - 1))))
+        row, col = F.col("row") * cut + F.floor(F.col("k") / cut), F.col("col") * cut + F.col("k") % cut
+        edge /= cut
+        found = _possible(parts.select(row.cast("int").alias("row"), col.alias("col"), "z"), edge, slack_km)
+        cut = 3 if edge > 10 else 2
+    return found.groupBy("row", "col").agg(F.sort_array(F.collect_list("z")).alias("zones")), edge
 
 
 def _has_position(lat: str = "lat", lon: str = "lon") -> Column:
@@ -133,6 +121,30 @@ def shared(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _looked_up(df: DataFrame, zones: DataFrame, lat: str, lon: str, only: Column | None, slack_km: float) -> DataFrame:
+    """``df`` with the zones ``_nz`` that each row is to be compared with; null without a full position."""
+    asked = _has_position(lat, lon) if only is None else _has_position(lat, lon) & only
+    count = zones.count()
+    if count <= MAX_UNROLLED_ZONES:
+        # Projected first: Spark evaluates a scalar subquery once, but not inside a higher-order function.
+        every = zones.agg(F.sort_array(F.collect_list(_zone())).alias("zones")).scalar()
+        return df.withColumn("_nz", every).withColumn("_nz", F.when(asked, F.col("_nz")))
+    index, edge = zone_index(zones, CELLS_PER_ZONE * count, slack_km)
+    index = index.select(F.col("row").alias("_nz_row"), F.col("col").alias("_nz_col"), F.col("zones").alias("_nz"))
+    if count <= MAX_BROADCAST_ZONES:
+        index = F.broadcast(index)
+    # Positions beyond the poles or the date line are those of the same point in the usual range.
+    usual = F.abs(F.col(lat)).between(0, 90) & F.abs(F.col(lon)).between(0, 180)
+    p, q = F.radians(lat), F.radians(lon)
+    north = F.when(usual, F.col(lat)).otherwise(F.degrees(F.asin(F.sin(p)))) + 90
+    east = F.when(usual, F.col(lon)).otherwise(F.degrees(F.atan2(F.cos(p) * F.sin(q), F.cos(p) * F.cos(q)))) + 180
+    cell = {
+        name: F.when(asked, F.least(F.floor(x / edge), F.lit(round(span / edge) - 1)).cast("int"))
+        for name, x, span in (("_nz_row", north, 180), ("_nz_col", east, 360))
+    }
+    return df.withColumns(cell).join(index, list(cell), "left").select(*df.columns, "_nz")
+
+
 def _dbl(x: float) -> str:
     """A double literal in Spark SQL (``D`` suffix: not a decimal)."""
     return f"{float(x)!r}D"
@@ -182,6 +194,17 @@ def _unrolled_nearest(df: DataFrame, rows, lat: str, lon: str, tmp: str, only: C
     return out.withColumn(tmp, F.expr(f"CASE WHEN `{tmp}_ai` IS NOT NULL THEN {fields} END")).drop(f"{tmp}_ai")
 
 
+def _haversine_term(z: Column, lat: str, lon: str) -> Column:
+    """``sin²(d / 2R)`` of the distance ``d`` between a position and zone ``z``, which orders zones like the distance."""
+    s1, s2 = F.sin((z["lat_r"] - F.radians(lat)) / 2), F.sin((z["lon_r"] - F.radians(lon)) / 2)
+    a = s1 * s1 + F.cos(F.radians(lat)) * z["cos_lat"] * s2 * s2
+    return F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+
+
+def _km(a: Column) -> Column:
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
 def nearest_zone(
     df: DataFrame,
     zones: DataFrame,
@@ -189,7 +212,6 @@ def nearest_zone(
     lon: str = "lon",
     prefix: str = "",
     with_timezone: bool = False,
-    max_lookup_zones: int | None = None,
     spread_input: bool = True,
     only: Column | None = None,
 ) -> DataFrame:
@@ -200,152 +222,44 @@ def nearest_zone(
     applies :func:`spread`; pass False for an input that is itself the result
     of a shuffle (its partition count is only known by running it). Rows
     failing ``only`` get nulls without any distance being computed.
-
-    Strategy by lookup size: up to :data:`MAX_UNROLLED_ZONES` zones are
-    compiled into the plan as constants; up to :data:`MAX_LOOKUP_ZONES` the
-    lookup is embedded as an array; beyond that the grid search runs.
     """
-    limit = MAX_LOOKUP_ZONES if max_lookup_zones is None else max_lookup_zones
+    df = spread(df) if spread_input else df
     names = _OUT + (["timezone"] if with_timezone else [])
     # At most MAX_UNROLLED_ZONES + 1 rows are fetched, so this read is bounded.
     head = [r.asDict() for r in zones.orderBy("zone_id").limit(MAX_UNROLLED_ZONES + 1).collect()]
-    if len(head) == 0:
-        out = df
-        for n in names:
-            out = out.withColumn(prefix + n, F.lit(None).cast({"zone_id": "int", "distance_km": "double"}.get(n, "string")))
-        return out
-    tmp = "_nz_best"
-    if len(head) <= min(MAX_UNROLLED_ZONES, limit):
-        out = _unrolled_nearest(spread(df) if spread_input else df, head, lat, lon, tmp, only)
-        out = out.withColumn(tmp, F.when(_has_position(lat, lon), F.col(tmp)))
-    elif zones.count() > limit:
-        located = _has_position(lat, lon) if only is None else _has_position(lat, lon) & only
-        geo = _nearest_by_grid(df.where(located), zones, lat, lon, prefix, names)
-        rest = df.where(~located | located.isNull())
-        return geo.unionByName(rest.withColumns({prefix + n: F.lit(None).cast(geo.schema[prefix + n].dataType) for n in names}))
-    else:
-        # The scalar subquery is projected first: Spark evaluates it once and
-        # higher-order functions may not contain subqueries themselves.
-        out = (spread(df) if spread_input else df).withColumn("_nz_zones", zone_array(zones).scalar())
-        best = F.array_min(_candidates(F.col("_nz_zones"), F.col(lat), F.col(lon), rank_by_term=True))
-        out = out.withColumn(tmp, F.when(_has_position(lat, lon), best))
-    if only is not None:
-        out = out.withColumn(tmp, F.when(only, F.col(tmp)))
-    fields = {n: F.col(tmp)[n] for n in names if n != "distance_km"}
-    fields["distance_km"] = _km(F.col(tmp)["key"])
-    out = out.withColumns({prefix + n: fields[n] for n in names})
-    return out.drop(tmp, *([c for c in ["_nz_zones"] if c in out.columns]))
+    if 0 < len(head) <= MAX_UNROLLED_ZONES:
+        asked = _has_position(lat, lon) if only is None else _has_position(lat, lon) & only
+        found = _unrolled_nearest(df, head, lat, lon, "_nz", only).withColumn("_nz", F.when(asked, F.col("_nz")))
+        fields = {n: F.col("_nz")[n] for n in names if n != "distance_km"} | {"distance_km": _km(F.col("_nz")["key"])}
+        return found.withColumns({prefix + n: fields[n] for n in names}).drop("_nz")
+    found = _looked_up(df, zones, lat, lon, only, 0.0)
+
+    def measured(z: Column, k: Column) -> Column:
+        return F.struct(_haversine_term(z, lat, lon).alias("a"), z["zone_id"].alias("zone_id"), k.alias("k"))
+
+    near = [F.get("_nz", F.lit(k)) for k in range(UNROLLED)]
+    first = [F.when(z.isNotNull(), measured(z, F.lit(k))) for k, z in enumerate(near)]
+    others = F.slice("_nz", UNROLLED + 1, F.size("_nz"))
+    rest = F.when(F.size("_nz") > UNROLLED, F.array_min(F.transform(others, lambda z, k: measured(z, k + UNROLLED))))
+    found = found.withColumn("_nz_best", F.least(*first, rest))
+    chosen = F.get("_nz", F.col("_nz_best.k"))
+    fields = {"zone_id": chosen["zone_id"], "city": chosen["city"], "distance_km": _km(F.col("_nz_best.a")), "timezone": chosen["timezone"]}
+    return found.withColumns({prefix + n: fields[n] for n in names}).drop("_nz", "_nz_best")
 
 
 def nearest_zone_ties(
-    df: DataFrame,
-    zones: DataFrame,
-    lat: str = "lat",
-    lon: str = "lon",
-    tolerance_km: float = TIE_TOLERANCE_KM,
-    max_lookup_zones: int | None = None,
+    df: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon", tolerance_km: float = TIE_TOLERANCE_KM
 ) -> DataFrame:
     """Like :func:`nearest_zone` but one row per zone tied for nearest.
 
     Distances within ``tolerance_km`` of the least count as equal. A row
     without a full position gives one row with null zone columns.
     """
-    limit = MAX_LOOKUP_ZONES if max_lookup_zones is None else max_lookup_zones
-    if zones.count() > limit:
-        return _nearest_by_grid(df, zones, lat, lon, "", _OUT, ties=tolerance_km)
-    df = spread(df).withColumn("_nz_zones", zone_array(zones).scalar())
-    # Candidates and their minimum are separate columns so each is computed
-    # once per row, not once per element inside the filter.
-    df = df.withColumn("_nz_cand", F.when(_has_position(lat, lon), _candidates(F.col("_nz_zones"), F.col(lat), F.col(lon))))
-    df = df.withColumn("_nz_min", F.array_min(F.transform("_nz_cand", lambda c: c["key"])))
-    tied = F.filter("_nz_cand", lambda c: c["key"] <= F.col("_nz_min") + F.lit(tolerance_km))
-    tmp = "_nz_tie"
-    out = df.withColumn(tmp, F.explode_outer(tied)).drop("_nz_cand", "_nz_min")
-    out = out.withColumns({n: F.col(tmp)[n] for n in ("zone_id", "city")})
-    out = out.withColumn("distance_km", F.col(tmp)["key"])
-    return out.drop(tmp, "_nz_zones")
-
-
-# --------------------------------------------------------------------------
-# Grid search for large lookups.
-
-
-def _cell(x: Column, y: Column, z: Column, size: float) -> list[Column]:
-    return [F.floor(x / size).alias("cx"), F.floor(y / size).alias("cy"), F.floor(z / size).alias("cz")]
-
-
-def _grid_levels() -> list[float]:
-    levels, s = [], GRID_BASE_KM
-    while s < 2 * EARTH_RADIUS_KM:
-        levels.append(s)
-        s *= 2
-    levels.append(2 * EARTH_RADIUS_KM * (1 + 1e-9))
-    return levels
-
-
-def _nearest_by_grid(df, zones, lat, lon, prefix, names, ties: float | None = None) -> DataFrame:
-    """Exact nearest zones of each distinct position by multi-level grid joins.
-
-    At level ``k`` the cell edge is ``s_k``. A zone within straight-line
-    distance ``s_k`` of a position is always in one of its 27 neighbouring
-    cells, and straight-line distance orders zones exactly like great-circle
-    distance. So once the best candidate (plus the tie tolerance) is within
-    ``2 R sin(d / 2R) <= s_k``, no unseen zone can be closer and the position
-    is settled. The last level spans the globe, so every position settles.
-    """
-    tol = ties or 0.0
-    positions = df.where(_has_position(lat, lon)).select(F.col(lat).alias("_p_lat"), F.col(lon).alias("_p_lon")).distinct()
-    zx, zy, zz = unit_xyz_km(F.col("lat"), F.col("lon"))
-    zones_xyz = zones.select(*ZONE_FIELDS, zx.alias("zx"), zy.alias("zy"), zz.alias("zz"))
-    px, py, pz = unit_xyz_km(F.col("_p_lat"), F.col("_p_lon"))
-    pos_xyz = positions.select("_p_lat", "_p_lon", px.alias("px"), py.alias("py"), pz.alias("pz"))
-
-    offsets = F.array(
-        *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-          for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
-    )
-    from geolens.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    settled_parts = []
-    # Each level's pending positions are checkpointed: the next level then
-    # starts from a stored table instead of re-deriving every earlier level.
-    pending = pos_xyz.checkpoint()
-    for size in _grid_levels():
-        zc = zones_xyz.select("*", F.explode(offsets).alias("o")).select(
-            *ZONE_FIELDS,
-            (F.floor(F.col("zx") / size) + F.col("o.a")).alias("cx"),
-            (F.floor(F.col("zy") / size) + F.col("o.b")).alias("cy"),
-            (F.floor(F.col("zz") / size) + F.col("o.c")).alias("cz"),
-        )
-        pc = pending.select("*", *_cell(F.col("px"), F.col("py"), F.col("pz"), size))
-        cand = pc.join(zc, ["cx", "cy", "cz"]).select(
-            "_p_lat",
-            "_p_lon",
-            haversine_km("_p_lat", "_p_lon", "lat", "lon").alias("distance_km"),
-            "zone_id",
-            "city",
-            "timezone",
-        )
-        best = cand.groupBy("_p_lat", "_p_lon").agg(F.min("distance_km").alias("_dmin"))
-        bound_km = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, size / (2 * EARTH_RADIUS_KM)))
-        ok = best.where(F.col("_dmin") + F.lit(tol) <= F.lit(bound_km))
-        chosen = cand.join(ok, ["_p_lat", "_p_lon"]).where(F.col("distance_km") <= F.col("_dmin") + F.lit(tol))
-        if ties is None:
-            chosen = chosen.groupBy("_p_lat", "_p_lon").agg(
-                F.min(F.struct("distance_km", "zone_id", "city", "timezone")).alias("b")
-            ).select("_p_lat", "_p_lon", "b.*")
-        settled_parts.append(
-            chosen.select("_p_lat", "_p_lon", "zone_id", "city", "distance_km", "timezone").checkpoint()
-        )
-        pending = pending.join(ok.select("_p_lat", "_p_lon"), ["_p_lat", "_p_lon"], "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-    settled = settled_parts[0]
-    for part in settled_parts[1:]:
-        settled = settled.unionByName(part)
-    renamed = settled.select(
-        F.col("_p_lat"), F.col("_p_lon"), *[F.col(n).alias(prefix + n) for n in names]
-    )
-    cond = (F.col(lat) == F.col("_p_lat")) & (F.col(lon) == F.col("_p_lon"))
-    return df.join(renamed, cond, "left").drop("_p_lat", "_p_lon")
+    found = _looked_up(spread(df), zones, lat, lon, None, tolerance_km)
+    measured = F.transform("_nz", lambda z: F.struct(_km(_haversine_term(z, lat, lon)).alias("km"), z.alias("z")))
+    # Distances and their minimum are separate columns so that each is computed once per row.
+    found = found.withColumn("_nz", measured).withColumn("_nz_least", F.array_min(F.transform("_nz", lambda c: c["km"])))
+    tied = F.filter("_nz", lambda c: c["km"] <= F.col("_nz_least") + F.lit(tolerance_km))
+    found = found.withColumn("_nz_tie", F.explode_outer(tied))
+    fields = {"zone_id": F.col("_nz_tie.z.zone_id"), "city": F.col("_nz_tie.z.city"), "distance_km": F.col("_nz_tie.km")}
+    return found.withColumns(fields).drop("_nz", "_nz_least", "_nz_tie")

@@ -83,25 +83,16 @@ def _lookup(spark):
     return zones_df(spark, [("1", "West", "0", "-1", "UTC"), ("2", "East", "0", "1", "UTC")])
 
 
-@pytest.mark.parametrize("strategy", ["constants", "array", "grid"])
-def test_nearest_zone_ties_and_nulls(spark, monkeypatch, strategy):
-    if strategy == "array":
-        monkeypatch.setattr(geocode, "MAX_UNROLLED_ZONES", 0)
-    limit = 0 if strategy == "grid" else None
+def test_nearest_zone_ties_and_nulls(spark):
     pts = spark.createDataFrame([(1, 0.0, 0.0), (2, None, None), (3, 0.0, 0.9), (3, 0.0, 0.9)], "id int, lat double, lon double")
-    got = sorted(
-        (r.id, r.zone_id) for r in geocode.nearest_zone(pts, _lookup(spark), max_lookup_zones=limit).collect()
-    )
+    got = sorted((r.id, r.zone_id) for r in geocode.nearest_zone(pts, _lookup(spark)).collect())
     assert got == [(1, 1), (2, None), (3, 2), (3, 2)]
-    ties = sorted(
-        (r.id, r.zone_id)
-        for r in geocode.nearest_zone_ties(pts, _lookup(spark), max_lookup_zones=limit).collect()
-        if r.id == 1
-    )
+    ties = sorted((r.id, r.zone_id) for r in geocode.nearest_zone_ties(pts, _lookup(spark)).collect() if r.id == 1)
     assert ties == [(1, 1), (1, 2)]
+    assert {r.zone_id for r in geocode.nearest_zone(pts, _lookup(spark).limit(0)).collect()} == {None}
 
 
-def test_city_names_with_quotes_survive_compiled_lookup(spark):
+def test_city_names_with_quotes_survive_the_index(spark):
     # Made-up city names with a quote, a backslash and an accent.
     z = zones_df(spark, [("1", "O'Brien\\Town", "-30", "150", "Australia/Sydney"), ("2", "Méra", "-20", "140", "UTC")])
     pts = spark.createDataFrame([(1, -30.1, 150.1), (2, -20.0, 140.2)], "id int, lat double, lon double")
@@ -109,19 +100,6 @@ def test_city_names_with_quotes_survive_compiled_lookup(spark):
     assert got == [(1, "O'Brien\\Town", "Australia/Sydney"), (2, "Méra", "UTC")]
 
 
-def test_nearest_zone_strategies_agree_on_real_rows(spark, data_dir, monkeypatch):
-    from geolens.sources import tables
-
-    folder = data_dir("sf0.001")
-    ev = tables.events(spark, folder).select("lat", "lon")
-    zones = tables.zones(spark, folder)
-    a = sorted(map(tuple, geocode.nearest_zone(ev, zones).select("lat", "lon", "zone_id").collect()), key=str)
-    b = sorted(map(tuple, geocode.nearest_zone(ev, zones, max_lookup_zones=0).select("lat", "lon", "zone_id").collect()), key=str)
-    monkeypatch.setattr(geocode, "MAX_UNROLLED_ZONES", 0)
-    c = sorted(map(tuple, geocode.nearest_zone(ev, zones).select("lat", "lon", "zone_id").collect()), key=str)
-    assert a == b == c
-
-
 def test_canonical_rules_and_quarantine(spark):
     rows = [
         ("message", {"message_id": 1, "message_from": 7, "message_channel_to": 5, "datetime": T0, "message_ts": T0 - dt.timedelta(hours=1)}, 0.0, 0.0, None),
