@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--radius-km", type=float, default=None, help="greatest distance of suggested friends")
     p.add_argument("--tz", default=None, help="time zone of local times, or 'own' for that of each user's city")
     p.add_argument("--long-stay-dates", type=int, default=None, help="active dates that make a visit a home")
-    p.add_argument("--rejected-zones", default=None, help="folder for unusable rows of the city file")
+    p.add_argument("--rejected-zones", default=None, help="folder for unusable rows of the city file (default: beside the marts)")
     args = p.parse_args(argv)
 
     from geolens.plans import marts
@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     chosen = {"radius_km": args.radius_km, "tz": args.tz, "long_stay_dates": args.long_stay_dates}
     settings = marts.Settings(**{k: None if v == "own" else v for k, v in chosen.items() if v is not None})
     if args.job == "refresh":
-        zones = marts.read_lookup(spark, args.zones, args.rejected_zones)
+        rejected = args.rejected_zones or f"{args.output.rstrip('/')}/{marts.REJECTED_FOLDER}"
+        zones = marts.read_lookup(spark, args.zones, rejected)
         events = canonical_events(read_raw_events(spark, args.events))
         for row in marts.refresh_marts(spark, zones, events, args.output, as_of, settings).collect():
             print(f"{row.mart}\t{row.rows}")

@@ -31,16 +31,20 @@ def latest_zone_per_user(zoned_msgs: DataFrame) -> DataFrame:
     return tr.current_city(loc).select("user_id", F.col("zone_id").alias("user_zone_id"))
 
 
-def zoned_events(events: DataFrame, zones: DataFrame) -> DataFrame:
+def zoned_events(events: DataFrame, zones: DataFrame, reuse: bool = False) -> DataFrame:
     """Every canonical row with a time, with a zone.
 
     Columns: user_id, event_type, zone_id, ts, message_id. Messages carry
     their nearest zone (null without a full position); other rows the zone of
     their user's latest located message (null if none).
+
+    ``reuse`` is for jobs that read the result in several branches: it keeps the
+    geocoded messages in a work table (see ``shared``).
     """
     timed = events.where(F.col("ts").isNotNull())
     msgs = nearest_zone(timed.where(F.col("event_type") == "message"), zones)
-    msg_rows = shared(msgs.select("user_id", "event_type", "zone_id", "ts", "message_id", "lat", "lon"))
+    msg_rows = msgs.select("user_id", "event_type", "zone_id", "ts", "message_id", "lat", "lon")
+    msg_rows = shared(msg_rows) if reuse else msg_rows
     user_zone = latest_zone_per_user(msg_rows)
     others = (
         timed.where(F.col("event_type") != "message")

@@ -12,9 +12,9 @@ from geolens.sources import tables
 APPROX_RSD = 0.02
 
 
-def _zoned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _zoned(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
     zones = tables.zones(spark, data_dir)
-    return act.zoned_events(tables.events(spark, data_dir), zones), zones
+    return act.zoned_events(tables.events(spark, data_dir), zones, reuse), zones
 
 
 def zoned_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _period(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
-    z, _ = _zoned(spark, data_dir)
+    z, _ = _zoned(spark, data_dir, reuse=True)
     out = act.period_counts(z, act.registrations(z), period)
     return out.select(period, "zone_id", "messages", "reactions", "subscriptions", F.col("registrations").cast("bigint"))
 
@@ -43,7 +43,7 @@ def zone_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly messages, reactions, subscriptions and new users per zone."""
-    z, _ = _zoned(spark, data_dir)
+    z, _ = _zoned(spark, data_dir, reuse=True)
     return act.zone_mart(z, act.registrations(z))
 
 
@@ -77,5 +77,5 @@ def timezone_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registration_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users of each week and city still active in the weeks after."""
-    z, _ = _zoned(spark, data_dir)
+    z, _ = _zoned(spark, data_dir, reuse=True)
     return act.registration_retention(z, act.registrations(z))

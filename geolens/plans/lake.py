@@ -123,17 +123,19 @@ def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rebuild of the three marts into a fresh output folder."""
-    return marts.refresh_marts(
-        spark, tables.zones(spark, data_dir), tables.events(spark, data_dir), work_path(spark, "marts"), REFRESH_AS_OF
-    )
+    return _refreshed(spark, data_dir, tables.events(spark, data_dir), REFRESH_AS_OF)
+
+
+def _refreshed(spark: SparkSession, data_dir: str, events: DataFrame, as_of: dt.datetime) -> DataFrame:
+    out = work_path(spark, "marts")
+    zones = marts.valid_zones(tables.raw_zones(spark, data_dir), f"{out}/{marts.REJECTED_FOLDER}")
+    return marts.refresh_marts(spark, zones, events, out, as_of)
 
 
 def refresh_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the late deliveries, then rebuild the three marts from the merged log."""
     _, merged = merged_log(spark, data_dir)
-    return marts.refresh_marts(
-        spark, tables.zones(spark, data_dir), canonical_events(merged), work_path(spark, "marts"), UPDATE_AS_OF
-    )
+    return _refreshed(spark, data_dir, canonical_events(merged), UPDATE_AS_OF)
 
 
 def write_mart_changes(spark: SparkSession, data_dir: str, out: str) -> DataFrame:

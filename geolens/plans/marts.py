@@ -30,6 +30,8 @@ from geolens.sources.zones import parse_zones, quarantined_zones, read_zones_csv
 
 KEYS = {"user": ["user_id"], "zone": ["month", "week", "zone_id"], "friend": ["user_left", "user_right"]}
 MARTS = tuple(KEYS)
+# Where unusable rows of the lookup are kept: beside a single mart, or in the folder of all three.
+REJECTED_SUFFIX, REJECTED_FOLDER = "_rejected_zones", "rejected_zones"
 # Columns of a mart that tell when it was built, not what it holds.
 RUN_STAMPS = {"friend": ("processed_dttm", "local_time")}
 
@@ -145,16 +147,19 @@ def refresh_marts(
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 
-def read_lookup(spark: SparkSession, zones_path: str, rejected_path: str | None = None) -> DataFrame:
+def read_lookup(spark: SparkSession, zones_path: str, rejected_path: str) -> DataFrame:
     """Valid zones of a text or Parquet lookup.
 
-    With ``rejected_path`` the other rows are written there, as stored, with
-    the reason, replacing those of the last run.
+    The other rows are written to ``rejected_path``, as stored, with the reason,
+    replacing those of the last run.
     """
     read = read_zones_table if zones_path.endswith(".parquet") else read_zones_csv
-    raw = read(spark, zones_path)
-    if rejected_path:
-        lake.write_replacing(quarantined_zones(raw), rejected_path)
+    return valid_zones(read(spark, zones_path), rejected_path)
+
+
+def valid_zones(raw: DataFrame, rejected_path: str) -> DataFrame:
+    """Valid zones of a lookup as stored; the other rows go to ``rejected_path``."""
+    lake.write_replacing(quarantined_zones(raw), rejected_path)
     return parse_zones(raw)
 
 
@@ -164,11 +169,12 @@ def run_mart(spark: SparkSession, mart: str, zones_path: str, events_path: str,
     """Entry point for one mart: read zones and events, write the mart.
 
     The zones may be the ``;``-separated text file or a Parquet table. The
-    output directory is replaced whole. Returns the rows written.
+    output directory is replaced whole. Unusable rows of the lookup are kept in
+    ``rejected_zones_path``, by default beside the output. Returns the rows written.
     """
     if mart not in MARTS:
         raise ValueError(f"unknown mart {mart!r}")
-    zones = read_lookup(spark, zones_path, rejected_zones_path)
+    zones = read_lookup(spark, zones_path, rejected_zones_path or output_path.rstrip("/") + REJECTED_SUFFIX)
     events = canonical_events(read_raw_events(spark, events_path))
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     with _snapshot(spark, events, zones) as geo:

@@ -6,8 +6,10 @@ only one gets a number. The holder of the highest number is the active run
 and rewrites its file every minute. A new run that finds a claim watches it: if
 the file changes, the other run is alive and the new one gives up; if it stays
 unchanged for :data:`LAPSE_SECONDS`, the other run was stopped and the next
-number is free to take. Only the store's own times are compared with each
-other, so clocks need not agree.
+number is free to take. When the run that took over ends, it leaves a file
+``<number>.ended``, which retires that claim and all before it, so only the first
+run after a stop has to wait. Only the store's own times are compared with each other,
+so clocks need not agree.
 """
 
 from __future__ import annotations
@@ -23,14 +25,20 @@ from geolens.sources.lake import _fs
 
 RENEW_SECONDS = 60.0
 LAPSE_SECONDS = 200.0
+_ENDED = ".ended"
 
 
-def _newest_claim(spark: SparkSession, root: str) -> tuple[int, int]:
-    """Highest claimed number and when its file last changed; zeros if there is none."""
+def _claims(spark: SparkSession, root: str) -> tuple[list[tuple[int, int]], int]:
+    """Numbers of the claims in force and when their files last changed, and the last retired number."""
     fs, p = _fs(spark, root)
-    claims = [(int(s.getPath().getName()), s.getModificationTime()) for s in fs.listStatus(p)
-              if s.getPath().getName().isdigit()]
-    return max(claims, default=(0, 0))
+    files = [(s.getPath().getName(), s.getModificationTime()) for s in fs.listStatus(p)]
+    retired = max((int(name.removesuffix(_ENDED)) for name, _ in files if name.endswith(_ENDED)), default=0)
+    return sorted((int(name), time) for name, time in files if name.isdigit() and int(name) > retired), retired
+
+
+def _newest_claim(spark: SparkSession, root: str) -> tuple[int, int]:
+    """Highest number in force and when its file last changed; zeros if there is none."""
+    return max(_claims(spark, root)[0], default=(0, 0))
 
 
 def _claim(spark: SparkSession, root: str, folder: str) -> str:
@@ -42,7 +50,7 @@ def _claim(spark: SparkSession, root: str, folder: str) -> str:
             seen, since = now, time.monotonic()
         elif now != seen:
             raise RuntimeError(f"another refresh is running on {folder}")
-    path = f"{root}/{seen[0] + 1}"
+    path = f"{root}/{max(seen[0], _claims(spark, root)[1]) + 1}"
     fs, p = _fs(spark, path)
     try:
         fs.create(p, False).close()
@@ -80,4 +88,7 @@ def active_run(spark: SparkSession, folder: str) -> Iterator[Callable[[], None]]
     finally:
         done.set()
         thread.join()
+        number = int(path.rsplit("/", 1)[1])
+        if any(other < number for other, _ in _claims(spark, root)[0]):  # left by stopped runs
+            fs.create(_fs(spark, path + _ENDED)[1], True).close()
         fs.delete(claim, False)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from conftest import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
+from geolens.plans import activity
 from geolens.plans import lake as lake_jobs
 from geolens.plans import marts
 from geolens.session import checkpoint_dir, work_path
@@ -83,6 +85,33 @@ def test_stopped_refresh_starts_again_and_leaves_no_work_tables(spark, data_dir,
     assert not [n for n in os.listdir(_local(checkpoint_dir(spark))) if n.startswith("geolens-snapshot")]
 
 
+def test_only_the_first_run_after_a_stop_waits(spark, monkeypatch):
+    monkeypatch.setattr(lock, "LAPSE_SECONDS", 3.0)
+    out = work_path(spark, "claims")
+    os.makedirs(_local(out) + "/_running")
+    open(_local(out) + "/_running/4", "w").close()  # the claim of a killed run
+    waits = []
+    for _ in range(3):
+        start = time.monotonic()
+        with lock.active_run(spark, out) as check:
+            waits.append(time.monotonic() - start)
+            check()
+    assert waits[0] >= 3 and max(waits[1:]) < 2
+
+
+def test_zoned_events_leave_no_files(spark, data_dir):
+    before = set(os.listdir(_local(checkpoint_dir(spark))))
+    for _ in range(2):
+        assert activity.zoned_events(spark, data_dir("sf0.001")).count() > 0
+    assert set(os.listdir(_local(checkpoint_dir(spark)))) == before
+
+
+def test_every_mart_run_sets_unusable_zones_aside(spark, data_dir):
+    d, out = data_dir("sf0.001"), work_path(spark, "one-mart")
+    marts.run_mart(spark, "user", tables.table_path(d, tables.ZONES), tables.table_path(d, tables.EVENTS), out)
+    assert_same_rows(spark_rows(spark.read.parquet(out + "_rejected_zones")), spark_rows(lake_jobs.rejected_zones(spark, d)))
+
+
 def test_replayed_batches_give_the_same_table_and_old_versions_go(spark, monkeypatch):
     base = work_path(spark, "replay")
     batches = [spark.createDataFrame([(1, n), (n + 2, n)], "k int, v int") for n in range(6)]
