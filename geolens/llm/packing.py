@@ -94,7 +94,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        names = [regex.escape(t["content"]) for t in json.loads(definition).get("added_tokens") or []]
+        self.names_special_token = regex.compile("|".join(names)).search if names else lambda text: None
         self.known: dict[bytes, bytes] = {}
         pattern = lowercase_split_pattern(definition)
         self.mark_pieces = None
@@ -108,7 +109,9 @@ class WordTokenizer:
         latin, texts, others = [], [], []
         for word in words:
             text = word.decode("utf-8", "replace")
-            if self.mark_pieces and text.isprintable() and (text.isascii() or max(text) < "\u0250"):
+            if self.names_special_token(text):
+                others.append(word)
+            elif self.mark_pieces and text.isprintable() and (text.isascii() or max(text) < "\u0250"):
                 latin.append(word)
                 texts.append(text)
             else:

@@ -113,25 +113,36 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[bytes, int
     return [(r["text"].encode(), r["quality"]) for r in sorted(rows)]
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
+def train_quality_model(docs: DataFrame, labels: DataFrame) -> ByteNetwork | None:
+    """A network that tells labels 1 and 0 apart; ``None`` without usable rows of both."""
     sample = training_sample(docs, labels)
+    if len({q for _, q in sample}) < 2:
+        return None
     return ByteNetwork().train([t for t, _ in sample], [q for _, q in sample])
 
 
-def with_scores(df: DataFrame, network: ByteNetwork, text_col: str = "text") -> DataFrame:
-    """``df`` with ``quality_score``, the probability that a text is good."""
+def with_scores(
+    df: DataFrame, network: ByteNetwork | None, text_col: str = "text", score_col: str = "quality_score"
+) -> DataFrame:
+    """``df`` with ``score_col``, the probability that a text is good; 0.5 for all without a network."""
+    if network is None:
+        return df.withColumn(score_col, F.lit(0.5))
     python_workers(df.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([network.score(t.as_py() or b"") for t in texts], pa.float64())
 
-    return df.withColumn("quality_score", score.asNondeterministic()(F.col(text_col).cast("binary")))
+    return df.withColumn(score_col, score.asNondeterministic()(F.col(text_col).cast("binary")))
 
 
 def drop_rejected(df: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``df`` that the classifier accepts, with their columns unchanged."""
-    return with_scores(df, train_quality_model(df, labels)).where("quality_score >= 0.5").select(*df.columns)
+    """The rows of ``df`` that the classifier accepts, with their columns unchanged.
+
+    All rows stay if the labels do not hold both good and bad documents.
+    """
+    scored = with_scores(df, train_quality_model(df, labels), score_col="_quality_score")
+    return scored.where("_quality_score >= 0.5").select(*df.columns)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,9 +87,15 @@ def model(shapes: DataFrame) -> DataFrame:
 
 
 def judge_urls(df: DataFrame, rules: list[tuple[str, str, str]] = RULES, url_col: str = "url") -> DataFrame:
-    """``df`` with ``host``, ``path``, ``rule``, ``score`` (null where a rule fits) and ``verdict``."""
+    """``df`` with ``host``, ``path``, ``rule``, ``score`` (null where a rule fits) and ``verdict``.
+
+    Columns of ``df`` with these names are replaced. If no URL is accepted by a
+    rule, or none rejected, there is nothing to compare with and the other URLs are
+    allowed.
+    """
     host, path = host_and_path(F.col(url_col))
-    pages = ruled(df.withColumns({"host": host, "path": path}), rules)
+    made = ["host", "path", "rule", "score", "verdict"]
+    pages = ruled(df.withColumns({"host": host, "path": path}).drop("rule", "score", "verdict"), rules)
     pages = pages.withColumn("_shape", F.translate(F.concat("host", "path"), "123456789", "0" * 9))
     shapes = saved(
         pages.groupBy(F.col("_shape").alias("shape")).agg(
@@ -101,7 +107,7 @@ def judge_urls(df: DataFrame, rules: list[tuple[str, str, str]] = RULES, url_col
     scored = _grams(shapes).join(model(shapes), "gram").groupBy("shape", "accepted", "rejected")
     scored = saved(scored.agg(F.avg("gain").alias("score")), "scored")
     means = scored.agg(*(F.sum(F.col("score") * F.col(c)) / F.nullif(F.sum(c), F.lit(0)) for c in ("accepted", "rejected"))).first()
-    threshold = sum(means) / 2 if None not in means else float("-inf")
+    threshold = sum(means) / 2 if None not in tuple(means) else float("-inf")
     spread = scored.select(
         F.col("shape").alias("_shape"), "score", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
     )
@@ -110,7 +116,7 @@ def judge_urls(df: DataFrame, rules: list[tuple[str, str, str]] = RULES, url_col
         "verdict", F.when(F.col("score") < threshold, "block").otherwise("allow")
     )
     decided = pages.where("ruling IS NOT NULL").withColumns({"score": F.lit(None).cast("double"), "verdict": F.col("ruling")})
-    columns = [*df.columns, "host", "path", "rule", "score", "verdict"]
+    columns = [*(c for c in df.columns if c not in made), *made]
     return judged.select(*columns).unionByName(decided.select(*columns))
 
 
