@@ -3,18 +3,27 @@
 A merge list decides which two tokens may stand next to each other: the pair
 ``(a, b)`` is stable when encoding their joined bytes gives back ``a`` and
 ``b``. A token sequence is the encoding of its text exactly when all its
-neighbours are stable. So text can be encoded from left to right. The machine's
-state is the last settled token and the bytes after it that could still change;
-reading a byte settles every token on which all possible continuations agree.
-The bytes held back never exceed the longest token. States and steps are worked
-out when first met and then only looked up.
+neighbours are stable. That is a transducer with one state per token and an arc
+from ``a`` to ``b``, reading ``b``'s bytes, for every stable pair. Several arcs
+may fit the bytes ahead, so the machine looks ahead until one is left, emits
+that token and goes on from its state. Arcs are worked out when first met, and
+so are the deterministic steps: the state and the bytes ahead name the tokens
+that follow. Later words with the same ending only look them up.
+
+No two ways lead to the same place in a text, since the encoding of each prefix
+is unique. So a place from which nothing fits is never tried twice, and the work
+is linear in the text.
 
 Text is first cut by the vocabulary's split pattern. As a match never crosses
 from a non-blank to a following blank that precedes a word, texts are looked up
 word by word, and only new words are cut and encoded.
 
-Decoding joins the tokens' bytes. ``Utf8Stream`` decodes ids as they arrive and
+Decoding runs the tokens' bytes through an incremental UTF-8 machine, which
 holds back a character whose bytes are incomplete.
+
+Null and empty texts have no ids, and an empty table gives an empty result. Each
+row is encoded by itself, so repeated rows give repeated results. Bytes that are
+not UTF-8 count as the replacement character.
 """
 
 from __future__ import annotations
@@ -35,10 +44,16 @@ from geolens.llm.common import python_workers, table
 
 # Cuts text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words, and steps and token pairs, remembered per Python worker; beyond that they
-# are worked out again. Most texts repeat words far more often than steps.
+# Words, steps and arcs remembered per Python worker; beyond that they are worked out again.
 REMEMBERED_WORDS = 300_000
-REMEMBERED_STEPS = 50_000
+REMEMBERED_STEPS = 200_000
+REMEMBERED_ARCS = 500_000
+# Steps are remembered for so many bytes ahead; longer pieces are read arc by arc.
+LOOKAHEAD = 6
+# Bytes that tell how long the next token can be.
+HEAD = 4
+# Ids decoded at a time.
+DECODED_AT_ONCE = 4096
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -46,27 +61,20 @@ def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in (x.split() for x in lines if x.strip())}
 
 
-def _packed(ids: list[int]) -> bytes:
-    """Ids, given last to first, as little-endian integers."""
-    return struct.pack(f"<{len(ids)}i", *ids[::-1]) if ids else b""
-
-
 class Transducer:
     """Encodes the bytes of one piece; see the module's description."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {i: t for t, i in ranks.items()}
-        self.prefixes = {t[:n] for t in ranks for n in range(1, len(t) + 1)}
-        self.stable: dict[tuple[int, int], bool] = {}
+        # Length of the longest token that starts with these bytes; where they start none, it is shorter than them.
+        self.reach: dict[bytes, int] = {}
+        for token in ranks:
+            if len(token) >= HEAD:
+                self.reach[token[:HEAD]] = max(len(token), self.reach.get(token[:HEAD], 0))
+        self.arcs: dict[tuple[int, int], bool] = {}
+        self.steps: dict[tuple[int, bytes], bytes] = {}
         self.halves: dict[bytes, tuple[bytes, ...]] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        self.names: dict[tuple[int, bytes], int] = {(-1, b""): 0}
-        self.states: list[tuple[int, bytes, list[int], dict]] = [(-1, b"", [0], {0: (-1, -1)})]
-        self.rest: list[bytes] = [b""]
-        self.steps: dict[int, tuple[int, bytes]] = {}
 
     def merged(self, text: bytes, below: int | None = None) -> list[bytes]:
         """Encoding by the definition: join the pair of lowest rank, leftmost
@@ -112,88 +120,52 @@ class Transducer:
             else:
                 return True
 
-    def follows(self, before: int, token: int) -> bool:
-        known = self.stable.get((before, token))
-        if known is None:
-            b = self.bytes_of[token]
-            known = bool(self.split(b)) and (before < 0 or self.apart(self.bytes_of[before], b))
-            if len(self.stable) > REMEMBERED_STEPS:
-                self.stable.clear()
-            self.stable[before, token] = known
+    def arc(self, before: int, token: int) -> bool:
+        """Whether ``token`` may follow ``before`` (-1 at the start of a piece)."""
+        b = self.bytes_of[token]
+        known = bool(self.split(b)) and (before < 0 or self.apart(self.bytes_of[before], b))
+        if len(self.arcs) > REMEMBERED_ARCS:
+            self.arcs.clear()
+        self.arcs[before, token] = known
         return known
 
-    def step(self, state: int, byte: int) -> tuple[int, bytes]:
-        """Read one byte: the next state and the ids settled by it.
-
-        ``last`` maps places in the pending bytes to the start and id of the
-        token that ends there; ``starts`` are the places where the token that
-        is being read may have begun.
-        """
-        before, pending, starts, last = self.states[state]
-        pending += bytes((byte,))
-        size, ranks, stable, prefixes = len(pending), self.ranks, self.stable, self.prefixes
-        end, going_on = None, []
-        for start in starts:
-            text = pending[start:]
-            if text in prefixes:
-                going_on.append(start)
-                if end is None and (token := ranks.get(text)) is not None:
-                    left = last[start][1]
-                    fits = stable.get((left, token))
-                    if self.follows(left, token) if fits is None else fits:
-                        end = (start, token)
-        last = {**last, size: end}
-        going_on.append(size)
-        # The last place that all possible continuations pass.
-        settled, *others = going_on
-        for place in others:
-            while place != settled:
-                if place > settled:
-                    place = last[place][0]
-                else:
-                    settled = last[settled][0]
-        ids, at = [], settled
-        while at > 0:
-            at, token = last[at]
-            ids.append(token)
-        name = (ids[0] if ids else before, pending[settled:])
-        new = self.names.get(name)
-        if new is None:
-            new = self.names[name] = len(self.states)
-            moved, tail = {0: (-1, name[0])}, []
-            for place in going_on:
-                while place > settled and place - settled not in moved:
-                    start, token = last[place]
-                    moved[place - settled] = (start - settled, token)
-                    place = start
-            self.states.append((*name, [k - settled for k in going_on], moved))
-            at = size
-            while at > settled:
-                at, token = last[at]
-                tail.append(token)
-            self.rest.append(_packed(tail))
-        result = self.steps[state << 8 | byte] = (new, _packed(ids))
-        return result
-
     def encode(self, piece: bytes) -> bytes:
         """Token ids of one piece as packed little-endian integers."""
-        whole = self.ranks.get(piece)
+        ranks, arcs, reach, steps = self.ranks, self.arcs, self.reach, self.steps
+        whole = ranks.get(piece)
         if whole is not None:
             return whole.to_bytes(4, "little")
-        if len(self.steps) > REMEMBERED_STEPS:
-            self.forget()
-        state, out, steps = 0, b"", self.steps
-        if len(piece) > 1000:
-            parts = []
-            for byte in piece:
-                state, ids = steps.get(state << 8 | byte) or self.step(state, byte)
-                parts.append(ids)
-            return b"".join(parts) + self.rest[state]
-        for byte in piece:
-            state, ids = steps.get(state << 8 | byte) or self.step(state, byte)
-            if ids:
-                out += ids
-        return out + self.rest[state]
+        size, at, before, rest = len(piece), 0, -1, b""
+        path: list[tuple[int, int, int]] = []  # state, place and length of each arc taken
+        closed = set()
+        length = min(reach.get(piece[:HEAD], HEAD - 1), size)
+        while at < size:
+            while length:
+                token = ranks.get(piece[at : at + length])
+                if token is not None and at + length not in closed:
+                    fits = arcs.get((before, token))
+                    if self.arc(before, token) if fits is None else fits:
+                        break
+                length -= 1
+            if length:
+                path.append((before, at, length))
+                before, at = token, at + length
+                if size - at <= LOOKAHEAD and (known := steps.get((before, piece[at:]))) is not None:
+                    rest = known
+                    break
+                length = min(reach.get(piece[at : at + HEAD], HEAD - 1), size - at)
+            else:  # nothing fits here: go back and take a shorter token
+                closed.add(at)
+                before, at, length = path.pop()
+                length -= 1
+        ids = [ranks[piece[k : k + n]] for _, k, n in path]
+        found = struct.pack(f"<{len(ids)}i", *ids) + rest
+        if len(steps) > REMEMBERED_STEPS:
+            steps.clear()
+        for k, (state, place, _) in enumerate(path):
+            if k and size - place <= LOOKAHEAD:
+                steps[state, piece[place:]] = found[4 * k :]
+        return found
 
 
 class _Words(dict):
@@ -264,6 +236,11 @@ class Utf8Stream:
         text, self.open = self.open.decode("utf-8", "replace"), b""
         return text
 
+    def read(self, ids: list[int]) -> str:
+        """The whole text of ``ids``, decoded part by part."""
+        parts = range(0, len(ids), DECODED_AT_ONCE)
+        return "".join([self.feed(ids[k : k + DECODED_AT_ONCE]) for k in parts]) + self.end()
+
 
 _CODECS: dict[str, ByteBpe] = {}
 
@@ -293,10 +270,10 @@ class Tokenizer:
             ends = np.cumsum([0, *map(len, ids)], dtype="int32")
             return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "<i4"), *ids]))
 
-        @F.arrow_udf("binary")
+        @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            codec = _codec(name, shared)
-            return pa.array([codec.decode(i.values.tolist()) if i.is_valid else b"" for i in ids], pa.binary())
+            stream = Utf8Stream(_codec(name, shared))
+            return pa.array([stream.read(i.values.tolist()) if i.is_valid else "" for i in ids], pa.string())
 
         # Nondeterministic only in name: it keeps Spark from encoding a text once per use of its ids.
         self._encode, self._decode = encode.asNondeterministic(), decode
@@ -306,7 +283,7 @@ class Tokenizer:
         return self._encode(text.cast("binary"))
 
     def decode(self, ids: Column) -> Column:
-        """The bytes that token ids stand for."""
+        """The text that token ids stand for; null ids are an empty text."""
         return self._decode(ids)
 
 
@@ -319,5 +296,5 @@ def encoded_documents(spark: SparkSession, data_dir: str, rank_file: str | None
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2(tokenizer.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -161,7 +161,7 @@ def test_bpe_equals_the_public_encoder(spark, docs):
     ids = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
     for r in ids.select("*", tokenizer.decode(F.col("ids")).alias("back")).collect():
         text = TEXTS[r.doc_id] or ""
-        assert r.ids == public.encode_ordinary(text) and bytes(r.back).decode() == text
+        assert r.ids == public.encode_ordinary(text) and r.back == text
     codec = byte_bpe.ByteBpe(ranks)
     stream, text = byte_bpe.Utf8Stream(codec), "é漢字🎉 ß"
     assert "".join([stream.feed([i]) for i in public.encode_ordinary(text)]) + stream.end() == text
