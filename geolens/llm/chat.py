@@ -7,12 +7,18 @@ earlier output changed, the template rewrites history: the turn is marked, and
 its row replaces everything after ``start``. So the output up to a turn is
 always the output before it, cut at ``start``, followed by ``piece``.
 
-Where the turn's own text lies in its span is found by rendering the turn once
-more with a single marker character as its text. That gives the loss mask.
+Where a turn's own text lies is found by rendering the conversation once more
+with a single marker character as that text. That gives the loss mask. A piece
+that rewrites history has a span for every learned text that it shows again. So
+the mask up to a turn is the mask before it, cut at ``start``, followed by the
+piece's spans. A text that the template drops has no span, and one that it
+shortens has the span of what is left.
 
 Turns stream through the task in order, one conversation in memory at a time. A
 template may depend on any earlier turn, so each turn renders the conversation
-from its start; the work grows with the square of a conversation's length.
+from its start; the work grows with the square of a conversation's length, and
+where a turn rewrites history, the conversation is rendered once for each learned
+turn.
 """
 
 from __future__ import annotations
@@ -31,11 +37,11 @@ from geolens.llm.common import python_workers
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-# A private-use character that stands for a turn's text.
-MARKER = "\ue000"
+# Private-use characters; one that the output lacks stands for a turn's text.
+MARKERS = range(0xE000, 0xF900)
 
 FORMATTED = """conv_id bigint, position bigint, role string, start bigint, piece string,
-    rewrites boolean, loss_start int, loss_end int"""
+    rewrites boolean, loss array<struct<start:int,end:int>>"""
 DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint"""
 
@@ -65,30 +71,40 @@ def parse_marked_turns(text: str) -> list[Turn]:
 
 
 class Formatter:
-    """Renders one conversation turn by turn."""
+    """Renders one conversation turn by turn; ``learned`` is the role whose texts get spans."""
 
-    def __init__(self, template: Template):
-        self.template, self.turns, self.shown = template, [], ""
+    def __init__(self, template: Template, learned: str = "assistant"):
+        self.template, self.learned, self.turns, self.shown = template, learned, [], ""
 
-    def add(self, role: str, text: str) -> tuple[int, int, str, bool, int, int]:
-        """Position, start, piece, whether history changed, and where the text lies in the piece."""
-        now = self.template([*self.turns, (role, text)])
+    def place(self, shown: str, k: int) -> tuple[int, int] | None:
+        """Where the text of turn ``k`` lies in ``shown``; ``None`` if the template drops it."""
+        marker = next(c for c in map(chr, MARKERS) if c not in shown)
+        probe = self.template([*self.turns[:k], (self.turns[k][0], marker), *self.turns[k + 1 :]])
+        at = probe.find(marker)
+        return None if at < 0 else (at, len(shown) - (len(probe) - at - 1))
+
+    def add(self, role: str, text: str) -> tuple[int, int, str, bool, list[dict[str, int]]]:
+        """Position, start, piece, whether history changed, and the learned spans in the piece."""
+        self.turns.append((role, text))
+        now, last = self.template(list(self.turns)), len(self.turns) - 1
         rewrites = not now.startswith(self.shown)
         start = len(commonprefix([now, self.shown])) if rewrites else len(self.shown)
-        probe = self.template([*self.turns, (role, MARKER)])
-        at = probe.rfind(MARKER)
-        inside = (at - start, len(now) - (len(probe) - at - 1) - start) if at >= start else (0, 0)
-        found = (len(self.turns), start, now[start:], rewrites, *inside)
-        self.turns.append((role, text))
+        places = [
+            self.place(now, k) for k in range(0 if rewrites else last, last + 1) if self.turns[k][0] == self.learned
+        ]
+        loss = [
+            {"start": max(a, start) - start, "end": b - start}
+            for a, b in sorted(filter(None, places)) if b > start or a == b == start
+        ]
         self.shown = now
-        return found
+        return last, start, now[start:], rewrites, loss
 
 
 def format_conversations(df: DataFrame, template: Template = marked_turns, learned: str = "assistant") -> DataFrame:
     """One row per turn, a conversation's rows together and in order (columns: ``FORMATTED``).
 
-    ``loss_start`` and ``loss_end`` are places in ``piece``; both are null for
-    roles other than ``learned``. Null roles and texts are empty; turns of
+    ``loss`` holds the places in ``piece`` of texts of the role ``learned``, in
+    order. Null roles and texts are empty; turns of
     equal number are ordered by role and text; rows without ``conv_id`` form
     one conversation.
     """
@@ -100,10 +116,9 @@ def format_conversations(df: DataFrame, template: Template = marked_turns, learn
             rows = []
             for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if conv != current:
-                    current, formatter = conv, Formatter(template)
-                position, start, piece, rewrites, a, b = formatter.add(role, text)
-                a, b = (a, b) if role == learned else (None, None)
-                rows.append((conv, position, role, start, piece, rewrites, a, b))
+                    current, formatter = conv, Formatter(template, learned)
+                position, *found = formatter.add(role, text)
+                rows.append((conv, position, role, *found))
             yield _batch(rows, _FORMATTED_TYPES)
 
     turns = df.select(
@@ -116,7 +131,8 @@ def format_conversations(df: DataFrame, template: Template = marked_turns, learn
 
 _FORMATTED_TYPES = pa.schema([
     ("conv_id", pa.int64()), ("position", pa.int64()), ("role", pa.string()), ("start", pa.int64()),
-    ("piece", pa.string()), ("rewrites", pa.bool_()), ("loss_start", pa.int32()), ("loss_end", pa.int32()),
+    ("piece", pa.string()), ("rewrites", pa.bool_()),
+    ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
 ])
 _DIGEST_TYPES = pa.schema([
     ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
@@ -145,7 +161,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
         for batch in batches:
             rows = []
-            for row in batch.select(["conv_id", "piece", "loss_start", "loss_end"]).to_pylist():
+            for row in batch.select(["conv_id", "piece", "loss"]).to_pylist():
                 if row["conv_id"] != current or state is None:
                     if state is not None:
                         rows.append(done())
@@ -154,8 +170,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 for role, text in parse_marked_turns(piece):
                     state[0].update(f"{role}\n{text}\n".encode())
                     state[4] += 1
-                if row["loss_start"] is not None:
-                    text = unescape(piece[row["loss_start"] : row["loss_end"]])
+                for span in row["loss"]:
+                    text = unescape(piece[span["start"] : span["end"]])
                     state[1].update(text.encode())
                     state[2] += len(text)
                 state[3] += len(piece)
