@@ -5,7 +5,10 @@ A file's own notice decides. The best of these counts:
 * an SPDX tag, whose expression is taken as written;
 * licence files as a whole, compared with full licence texts;
 * lines that mention licensing, compared with short notices;
-* the first licence named anywhere in the text, also across line ends.
+* the licence under which the text puts itself ("this file is released under
+  ...", also across line ends), and the one in a licence file's title.
+
+A licence that is only mentioned, such as that of another project, decides nothing.
 
 Texts are compared by the cosine of their TF-IDF vectors; words outside the
 templates count as the rarest. Vectors stay sparse: texts are joined with the
@@ -67,8 +70,16 @@ SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+
 # Every text that one of the names fits has one of these, which are quicker to look for.
 NAME_STEMS = STEMS + r"|gpl|\bmpl[- ]?v?2|apache-2|clause|creative\W+commons|\bcc\W+by"
 UNKNOWN = "unknown"
-# A license named within so many characters of the start is the text's title and decides.
+# A license named within so many characters of a licence file's start is its title and decides.
 TITLE = 80
+# Where a text puts itself under a license, whose name follows at once.
+OWN_GRANT = (
+    r"(?i)(?:\A\W{0,20}|\.\W{1,20}|\b(?:this|these)\b[^.,;:]{0,200}?\W|\bit\W{1,9}(?=under\W{1,9}the\W{1,9}terms))"
+    r"(?:(?:is|are|was|were)\W{1,9})?(?:(?:licen[cs]ed|released|distributed|published|available)\W{1,9})?"
+    r"under\W{1,9}(?:the\W{1,9})?(?:terms\W{1,9}of\W{1,9}(?:the\W{1,9})?)?"
+)
+# Characters after a grant in which the license's name and version lie.
+GRANTED = 160
 LEAST_COSINE = 0.7
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[^/]*)?$"
 NOTICE_FILE = r"(?i)(^|/)notice(\.[^/]*)?$"
@@ -116,17 +127,22 @@ def _most_similar(lines: DataFrame, templates: list[tuple[str, str]]) -> DataFra
     )
 
 
-def _named(text: Column) -> Column:
-    """The license of the SPDX tag, or else the one named first, as ``(similarity, license)``."""
+def _named(path: Column, text: Column) -> Column:
+    """The license of the SPDX tag, a licence file's title or the first own grant, as ``(similarity, license)``."""
     tag = F.regexp_extract(text, SPDX_TAG, 1)
+    heading = F.substring(text, 1, TITLE + GRANTED)
     places = F.array(*(
-        F.struct(F.regexp_instr(text, F.lit(f"(?i){name}")).alias("place"), F.lit(license).alias("license"))
+        F.struct(F.regexp_instr(heading, F.lit(f"(?i){name}")).alias("place"), F.lit(license).alias("license"))
         for license, name in NAMES
     ))
-    first = F.array_min(F.filter(places, lambda p: p["place"] > 0))
-    sure = (tag != "") | (first["place"] <= TITLE)
-    license = F.when(tag != "", tag).otherwise(first["license"])
-    similarity = F.when(sure, F.lit(1.0)).otherwise(F.lit(LEAST_COSINE))
+    title = F.array_min(F.filter(places, lambda p: p["place"].between(1, TITLE)))["license"]
+    grants = F.regexp_extract_all(text, F.lit(rf"{OWN_GRANT}((?s:.{{1,{GRANTED}}}))"), F.lit(1))
+    licenses = F.transform(
+        grants, lambda g: F.coalesce(*(F.when(g.rlike(rf"(?i)\A(?:{name})"), license) for license, name in NAMES))
+    )
+    sure = F.coalesce(F.nullif(tag, F.lit("")), F.when(path.rlike(LICENSE_FILE), title))
+    license = F.coalesce(sure, F.get(F.filter(licenses, lambda x: x.isNotNull()), F.lit(0)))
+    similarity = F.when(sure.isNotNull(), F.lit(1.0)).otherwise(F.lit(LEAST_COSINE))
     return F.when(license.isNotNull(), F.struct(similarity.alias("similarity"), license.alias("license")))
 
 
@@ -141,7 +157,7 @@ def notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> D
     whole = saved(whole.select("path", F.col("text").alias("line")).select("*", key), "license-files")
     found = [units.join(_most_similar(units, known), "key").select("path", "best")
              for units, known in ((lines, templates), (whole, full_texts()))]
-    named = speaking.select("path", _named(F.col("text")).alias("best")).where("best IS NOT NULL")
+    named = speaking.select("path", _named(F.col("path"), F.col("text")).alias("best")).where("best IS NOT NULL")
     return found[0].unionByName(found[1]).unionByName(named).groupBy("path").agg(F.max("best").alias("best")).select(
         "path", "best.license", "best.similarity"
     )
