@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-
+import pytest
 from conftest import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from geolens.session import work_path
 from geolens.sources import lake, tables
 from geolens.sources.events import canonical_events, flatten_raw, read_raw_events
 from geolens.streaming import jobs as sj
+from geolens.streaming.sources import persisted
 
 
 def test_merge_is_idempotent_and_counts_identities(spark, data_dir):
@@ -264,3 +265,11 @@ def test_current_city_table_is_kept_per_user_across_deliveries(spark, data_dir):
     sj.run_to_end(sj.run_current_city(spark, landing, zones, f"{base}/out", f"{base}/ckpt", max_files=2))
     got = sj.read_current_city(spark, f"{base}/out")
     assert_same_rows(spark_rows(got), spark_rows(location.current_city(spark, d)))
+
+
+def test_a_failed_batch_is_released(spark):
+    batch = spark.range(3)
+    with pytest.raises(ValueError), persisted(batch):
+        assert batch.is_cached
+        raise ValueError("the write fails")
+    assert not batch.is_cached
