@@ -80,3 +80,11 @@ def test_large_lookup_in_a_stream(spark):
     stream.writeStream.format("memory").queryName(name).option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination()
     want = geocode.nearest_zone(p, z)
     assert sorted(spark.table(name).collect()) == sorted(want.collect())
+
+
+def test_ties_of_a_small_lookup_go_to_the_lowest_id(spark):
+    """Two zones at one place, one a hair's breadth away, and positions that are missing or not numbers."""
+    zones = np.array([[0.0, 1.0], [0.0, -1.0], [0.0, -1.0], [0.0, -1.0 - 1e-9]])
+    z, p = frames(spark, zones, np.array([[0.0, 0.0], [0.0, -2.0], [0.0, 2.0], [np.nan, 0.0]]))
+    p = p.unionByName(spark.sql("SELECT 4 AS id, CAST(NULL AS DOUBLE) AS lat, 1.0D AS lon"))
+    assert [r.zone_id for r in sorted(geocode.nearest_zone(p, z).collect())] == [0, 3, 0, 0, None]

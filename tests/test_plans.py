@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from geolens.operators.geocode import nearest_zone
@@ -52,3 +54,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [In(event_type" in p or "PushedFilters: [IsNotNull(event_type)" in p
     scan = [line for line in p.splitlines() if "FileScan parquet" in line and "geo_events" in line][0]
     assert "message:string" not in scan and "subscription_channel" not in scan
+
+
+def test_geocoding_is_compiled_by_the_jvm(spark, data_dir):
+    """The JVM only interprets methods of more than 8,000 bytes, which is many times slower."""
+    d = data_dir("sf0.01")
+    df = nearest_zone(tables.events(spark, d).select("message_id", "lat", "lon"), tables.zones(spark, d), spread_input=False)
+    code = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
