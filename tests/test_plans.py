@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from geolens.operators import social as so
 from geolens.operators.geocode import nearest_zone
 from geolens.plans import activity, lake, location, social
 from geolens.session import work_path
@@ -63,3 +64,16 @@ def test_geocoding_is_compiled_by_the_jvm(spark, data_dir):
     code = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < 8000
+
+
+def test_pairs_are_shuffled_once(spark):
+    """Leaving out contacts only shuffles the contacts, not the pairs again."""
+    subs = spark.createDataFrame([(1, 7), (2, 7), (3, 7)], "user_id bigint, channel_id bigint")
+    contacts = spark.createDataFrame([(1, 2)], "user_lo bigint, user_hi bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffles = [plan_text(df).count("Exchange hashpartitioning") for df in (so.co_subscribers(subs), so.never_messaged(subs, contacts))]
+        assert shuffles[1] == shuffles[0] + 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
