@@ -38,7 +38,7 @@ FEATURES = [
 ]
 
 
-PER_USER = [f"{what}_{side}" for what in ("contacts", "events", "channels") for side in ("left", "right")]
+PER_USER = ("contacts", "events", "channels")
 
 
 def _before(events: DataFrame, cut: dt.datetime) -> DataFrame:
@@ -46,19 +46,16 @@ def _before(events: DataFrame, cut: dt.datetime) -> DataFrame:
 
 
 def pair_features(events: DataFrame, zones: DataFrame, radius_km: float = so.FRIEND_RADIUS_KM) -> DataFrame:
-    """Friend candidates of ``events`` with per-pair and per-user features."""
+    """Friend candidates of ``events``, each pair once, with per-pair and per-user features."""
     subs = so.subscriptions(events)
-    cands = so.friend_candidates(subs, so.latest_position(events, zones), so.contact_edges(events), radius_km)
-    degree = so.contact_degree(events).select("user_id", F.col("contacts").alias("c"))
-    activity = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("e"))
-    channels = subs.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
-    per_user = activity.join(degree, "user_id", "left").join(channels, "user_id", "left").fillna(0, ["c", "k"])
-    left = per_user.select(F.col("user_id").alias("user_left"), F.col("c").alias("contacts_left"),
-                           F.col("e").alias("events_left"), F.col("k").alias("channels_left"))
-    right = per_user.select(F.col("user_id").alias("user_right"), F.col("c").alias("contacts_right"),
-                            F.col("e").alias("events_right"), F.col("k").alias("channels_right"))
-    out = cands.join(left, "user_left", "left").join(right, "user_right", "left").fillna(0, PER_USER)
-    for what in ("contacts", "events", "channels"):
+    degree = so.contact_degree(events).select("user_id", "contacts")
+    activity = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
+    channels = subs.groupBy("user_id").agg(F.count(F.lit(1)).alias("channels"))
+    users = so.latest_position(events, zones)
+    for counted in (activity, degree, channels):
+        users = users.join(counted, "user_id", "left")
+    out = so.friend_pairs(subs, users.fillna(0, list(PER_USER)), so.contact_edges(events), radius_km, per_user=PER_USER)
+    for what in PER_USER:
         out = out.withColumn("fewer_" + what, F.least(what + "_left", what + "_right"))
         out = out.withColumn("more_" + what, F.greatest(what + "_left", what + "_right"))
     return out.withColumn("same_zone", F.col("zone_id").isNotNull().cast("double")).select(
@@ -68,11 +65,10 @@ def pair_features(events: DataFrame, zones: DataFrame, radius_km: float = so.FRI
 
 def labelled_pairs(events: DataFrame, zones: DataFrame, cut: dt.datetime) -> DataFrame:
     """Candidates as of ``cut``, each pair once, with ``label`` 1 if they made contact afterwards."""
-    pairs = pair_features(_before(events, cut), zones).where(F.col("user_left") < F.col("user_right"))
     later = so.contact_edges(events.where(F.col("ts") >= F.lit(cut).cast("timestamp_ntz"))).select(
         F.col("user_lo").alias("user_left"), F.col("user_hi").alias("user_right"), F.lit(1.0).alias("label")
     )
-    return pairs.join(later, ["user_left", "user_right"], "left").fillna(0.0, ["label"])
+    return pair_features(_before(events, cut), zones).join(later, ["user_left", "user_right"], "left").fillna(0.0, ["label"])
 
 
 def pipeline() -> Pipeline:

@@ -35,3 +35,12 @@ def test_a_known_signal_is_learned(spark):
     auc = lk.held_out_auc(pairs)
     assert auc > 0.9
     assert auc > lk.held_out_auc(pairs, by="shared_channels") + 0.05
+
+
+def test_a_pair_has_one_row_of_features(spark, data_dir):
+    """Both orders of a pair have the same features, so only one is built and scored."""
+    d = data_dir("sf0.001")
+    pairs = lk.pair_features(tables.events(spark, d), tables.zones(spark, d))
+    found = pairs.select("user_left", "user_right").collect()
+    assert found and len(set(found)) == len(found)
+    assert all(r.user_left < r.user_right for r in found)
