@@ -1,11 +1,13 @@
 """The difference between two states of a table, and how to apply it.
 
-Rows are matched by key, where null equals null. Both states go through one
-aggregate by key instead of a join, so null keys need no special care.
+Rows are matched by key, where null equals null.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,14 @@ def table_changes(old: DataFrame, new: DataFrame, keys: list[str], ignored: tupl
     the result.
     """
     columns = [c for c in new.columns if c not in ignored]
-    sides = [side.select(*keys, _values(columns, keys).alias("v"), F.lit(is_new).alias("_new"))
-             for side, is_new in ((old, False), (new, True))]
-    both = sides[0].unionByName(sides[1]).groupBy(*keys).agg(
-        F.max(F.when(~F.col("_new"), F.col("v"))).alias("_old"), F.max(F.when(F.col("_new"), F.col("v"))).alias("_now")
-    )
+    before = old.select(*[F.col(k).alias("_old_" + k) for k in keys], _values(columns, keys).alias("_old"))
+    after = new.select(*keys, _values(columns, keys).alias("_now"))
+    same_key = reduce(and_, [F.col("_old_" + k).eqNullSafe(F.col(k)) for k in keys])
+    both = before.join(after, same_key, "full")
     kind = F.when(F.col("_old").isNull(), "added").when(F.col("_now").isNull(), "removed").otherwise("changed")
     differing = both.where(~F.col("_old").eqNullSafe(F.col("_now")))
-    return differing.select(*keys, kind.alias("kind"), *[F.col("_now")[c].alias(c) for c in columns if c not in keys])
+    key = [F.when(F.col("_now").isNull(), F.col("_old_" + k)).otherwise(F.col(k)).alias(k) for k in keys]
+    return differing.select(*key, kind.alias("kind"), *[F.col("_now")[c].alias(c) for c in columns if c not in keys])
 
 
 def apply_changes(old: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -48,13 +48,15 @@ class Settings:
     long_stay_dates: int = tr.LONG_STAY_DATES
 
 
-def geocoded_events(events: DataFrame, zones: DataFrame) -> DataFrame:
+def geocoded_events(events: DataFrame, zones: DataFrame, from_files: bool = True) -> DataFrame:
     """Canonical events with the nearest zone of every message (null for others).
 
     This is the one place the marts geocode: each message row is compared to
-    the zones once and the result is shared by all three marts.
+    the zones once and the result is shared by all three marts. Pass False for
+    ``from_files`` if the events are the result of a shuffle (see ``nearest_zone``).
     """
-    return nearest_zone(events, zones, only=F.col("event_type") == "message")
+    geo = nearest_zone(events, zones, spread_input=from_files, only=F.col("event_type") == "message")
+    return geo.drop("distance_km", "date")  # no mart reads them
 
 
 def user_mart_from(geo: DataFrame, zones: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -105,7 +107,7 @@ def build_mart(name: str, geo: DataFrame, zones: DataFrame, as_of: dt.datetime,
 
 
 @contextmanager
-def _snapshot(spark: SparkSession, events: DataFrame, zones: DataFrame) -> Iterator[DataFrame]:
+def _snapshot(spark: SparkSession, events: DataFrame, zones: DataFrame, from_files: bool = True) -> Iterator[DataFrame]:
     """The geocoded log as a work table, removed at the end.
 
     It is written once to the shared checkpoint folder, which cuts the
@@ -113,7 +115,7 @@ def _snapshot(spark: SparkSession, events: DataFrame, zones: DataFrame) -> Itera
     """
     path = work_path(spark, "snapshot")
     try:
-        geocoded_events(events, zones).write.parquet(path)
+        geocoded_events(events, zones, from_files).write.parquet(path)
         yield spark.read.parquet(path)
     finally:
         lake.remove(spark, path)
@@ -126,20 +128,22 @@ def refresh_marts(
     out_dir: str,
     as_of: dt.datetime,
     settings: Settings | None = None,
+    from_files: bool = True,
 ) -> DataFrame:
     """Rebuild the user, zone and friend marts from one snapshot of the log.
 
     Writes ``out_dir/user``, ``out_dir/zone`` and ``out_dir/friend``, each
     replaced whole, and returns ``(mart, rows)``. A run that was stopped can be
     started again at once: it waits until the old run's claim on the folder
-    has lapsed (see ``sources.lock``) and rebuilds all three.
+    has lapsed (see ``sources.lock``) and rebuilds all three. ``from_files`` is
+    that of :func:`geocoded_events`.
     """
     out_dir = out_dir.rstrip("/")
     counts = []
     with active_run(spark, out_dir) as check:
         for name in MARTS:
             lake.restore(spark, f"{out_dir}/{name}")
-        with _snapshot(spark, events, zones) as geo:
+        with _snapshot(spark, events, zones, from_files) as geo:
             for name in MARTS:
                 mart = build_mart(name, geo, zones, as_of, settings or Settings())
                 path = lake.write_replacing(mart, f"{out_dir}/{name}", before_publish=check)

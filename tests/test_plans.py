@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
+from geolens.operators import geocode
 from geolens.operators import social as so
 from geolens.operators.geocode import nearest_zone
 from geolens.plans import activity, lake, location, social
+from geolens.schemas import RAW_EVENTS, RAW_ZONES
 from geolens.session import work_path
 from geolens.sources import tables
 from geolens.sources.events import canonical_events, read_raw_events
@@ -77,3 +80,27 @@ def test_pairs_are_shuffled_once(spark):
         assert shuffles[1] == shuffles[0] + 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def small_tables(spark, folder: str) -> str:
+    """A made-up log of a message, a reaction and a subscription, and a lookup of two cities."""
+    at = dt.datetime(2023, 9, 1, 12)
+    rows = [
+        ((1, 10, 11, None, at, None, None, None, None, "hello"), "message", 1.0, 2.0, at.date()),
+        ((None, None, None, None, None, at, 10, None, None, None), "reaction", None, None, at.date()),
+        ((None, None, None, None, None, at, None, "10", 7, None), "subscription", None, None, at.date()),
+    ]
+    for name in (tables.EVENTS, tables.UPDATE):
+        spark.createDataFrame(rows, RAW_EVENTS).write.parquet(tables.table_path(folder, name))
+    zones = [("1", "A", "1.0", "2.0", "UTC"), ("2", "B", "50.0", "60.0", "UTC")]
+    spark.createDataFrame(zones, RAW_ZONES).write.parquet(tables.table_path(folder, tables.ZONES))
+    return folder
+
+
+def test_merged_log_is_not_run_to_count_its_splits(spark, tmp_path, monkeypatch):
+    def counted(df):
+        raise AssertionError("this runs the merge once more")
+
+    monkeypatch.setattr(geocode, "spread", counted)
+    changes = lake.write_mart_changes(spark, small_tables(spark, str(tmp_path)), str(tmp_path / "out"))
+    assert {(r.mart, r.added, r.removed, r.changed) for r in changes.collect()} == {(m, 0, 0, 0) for m in ("user", "zone", "friend")}
