@@ -43,3 +43,19 @@ def test_split_pairs_equal_plain_pairs(spark, data_dir, monkeypatch):
     split = [so.co_subscribers(subs), so.never_messaged(subs, contacts), so.friend_candidates(subs, positions, contacts)]
     for got, want in zip(split, plain):
         assert_same_rows(spark_rows(got), want)
+
+
+def test_users_with_long_lists_pair_like_all_others(spark, monkeypatch):
+    """Users 1 to 9 share channels 7 and 8, 1 and 2 also 9; 1 has messaged 3, 4 and 5."""
+    rows = [(u, c) for u in range(1, 10) for c in (7, 8)] + [(1, 9), (2, 9)]
+    subs = spark.createDataFrame(rows, "user_id bigint, channel_id bigint")
+    contacts = spark.createDataFrame([(1, 3), (1, 4), (1, 5)], "user_lo bigint, user_hi bigint")
+    positions = subs.select("user_id").distinct().selectExpr("user_id", "10D lat", "user_id / 1000 lon", "1 zone_id")
+    pairs = {(a, b) for a in range(1, 10) for b in range(1, 10) if a != b}
+    apart = {p for p in pairs if not (1 in p and {3, 4, 5} & set(p))}
+    for most in (1_000, 2, 1):  # no list too long, then those of users 1 and 2, then all
+        monkeypatch.setattr(so, "MAX_LISTED", most)
+        assert sorted(map(tuple, so.co_subscribers(subs).collect())) == sorted(pairs)
+        assert sorted(map(tuple, so.never_messaged(subs, contacts).collect())) == sorted(apart)
+        found = so.friend_candidates(subs, positions, contacts).select("user_left", "user_right", "shared_channels").collect()
+        assert sorted(map(tuple, found)) == sorted((a, b, 3 if a + b == 3 else 2) for a, b in apart)
