@@ -97,6 +97,15 @@ def small_tables(spark, folder: str) -> str:
     return folder
 
 
+@pytest.mark.parametrize("job", [
+    activity.zone_active_users,
+])
+def test_reports_geocode_messages_once(spark, tmp_path, job):
+    """Both branches, the messages and the users' latest cities, read the geocoded rows."""
+    report = job(spark, small_tables(spark, str(tmp_path)))
+    assert report.count() > 0 and "_nz" not in plan_text(report)
+
+
 def test_merged_log_is_not_run_to_count_its_splits(spark, tmp_path, monkeypatch):
     def counted(df):
         raise AssertionError("this runs the merge once more")
