@@ -99,6 +99,7 @@ def small_tables(spark, folder: str) -> str:
 
 @pytest.mark.parametrize("job", [
     activity.zone_active_users,
+    activity.zone_active_users_approx,
 ])
 def test_reports_geocode_messages_once(spark, tmp_path, job):
     """Both branches, the messages and the users' latest cities, read the geocoded rows."""
