@@ -71,7 +71,7 @@ def zone_local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timezone_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    z, zones = _zoned(spark, data_dir)
+    z, zones = _zoned(spark, data_dir, reuse=True)
     return act.timezone_weekly_rollup(z, zones)
 
 
