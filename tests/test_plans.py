@@ -101,6 +101,7 @@ def small_tables(spark, folder: str) -> str:
     activity.zone_active_users,
     activity.zone_active_users_approx,
     activity.timezone_weekly_rollup,
+    activity.zone_daily_activity,
 ])
 def test_reports_geocode_messages_once(spark, tmp_path, job):
     """Both branches, the messages and the users' latest cities, read the geocoded rows."""
