@@ -102,6 +102,7 @@ def small_tables(spark, folder: str) -> str:
     activity.zone_active_users_approx,
     activity.timezone_weekly_rollup,
     activity.zone_daily_activity,
+    activity.registrations,
 ])
 def test_reports_geocode_messages_once(spark, tmp_path, job):
     """Both branches, the messages and the users' latest cities, read the geocoded rows."""
