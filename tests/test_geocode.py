@@ -88,3 +88,10 @@ def test_ties_of_a_small_lookup_go_to_the_lowest_id(spark):
     z, p = frames(spark, zones, np.array([[0.0, 0.0], [0.0, -2.0], [0.0, 2.0], [np.nan, 0.0]]))
     p = p.unionByName(spark.sql("SELECT 4 AS id, CAST(NULL AS DOUBLE) AS lat, 1.0D AS lon"))
     assert [r.zone_id for r in sorted(geocode.nearest_zone(p, z).collect())] == [0, 3, 0, 0, None]
+
+
+def test_zones_are_ranked_once_for_each_position(spark):
+    """Every use of the ranks is the same expression, condition included, so Spark computes them once."""
+    z, p = frames(spark, lookup(38), np.array([[0.0, 0.0]]))
+    plan = geocode.nearest_zone(p, z)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") == plan.count("THEN sort_array(") > 0
