@@ -59,3 +59,15 @@ def test_users_with_long_lists_pair_like_all_others(spark, monkeypatch):
         assert sorted(map(tuple, so.never_messaged(subs, contacts).collect())) == sorted(apart)
         found = so.friend_candidates(subs, positions, contacts).select("user_left", "user_right", "shared_channels").collect()
         assert sorted(map(tuple, found)) == sorted((a, b, 3 if a + b == 3 else 2) for a, b in apart)
+
+
+def test_rows_paired_by_one_task_do_not_grow_with_the_table(spark, monkeypatch):
+    """Twelve channels of ten users each, with room for ten rows in a task."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    subs = spark.range(120).selectExpr("id user_id", "id % 12 channel_id")
+    positions = subs.selectExpr("user_id", "10D lat", "20D lon", "1 zone_id")
+    contacts = spark.createDataFrame([], "user_lo bigint, user_hi bigint")
+    for found in (so.co_subscribers(subs), so.friend_candidates(subs, positions, contacts)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "RepartitionByExpression" in plan and ", 12" in plan.split("RepartitionByExpression", 1)[1].splitlines()[0]
+        assert found.count() == 12 * 10 * 9
