@@ -242,6 +242,15 @@ class Utf8Stream:
         return "".join([self.feed(ids[k : k + DECODED_AT_ONCE]) for k in parts]) + self.end()
 
 
+def _packed(parts: Iterable[bytes]) -> tuple[np.ndarray, pa.Buffer]:
+    """``parts`` joined, and where each begins and ends. Only one of them is held apart from the rest at a time."""
+    data, ends = bytearray(), [0]
+    for part in parts:
+        data += part
+        ends.append(len(data))
+    return np.array(ends), pa.py_buffer(data)
+
+
 _CODECS: dict[str, ByteBpe] = {}
 
 
@@ -266,14 +275,15 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             codec = _codec(name, shared)
-            ids = [codec.encode((t.as_py() or b"").decode("utf-8", "replace")) for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype="int32")
-            return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "<i4"), *ids]))
+            ends, data = _packed(codec.encode((t.as_py() or b"").decode("utf-8", "replace")).data for t in texts)
+            return pa.ListArray.from_arrays((ends // 4).astype("int32"), np.frombuffer(data, "<i4"))
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
             stream = Utf8Stream(_codec(name, shared))
-            return pa.array([stream.read(i.values.tolist()) if i.is_valid else "" for i in ids], pa.string())
+            # Packed as UTF-8 at once: in Python a text with one emoji takes four bytes for each character.
+            ends, data = _packed(stream.read(i.values.tolist()).encode() if i.is_valid else b"" for i in ids)
+            return pa.StringArray.from_buffers(len(ids), pa.py_buffer(ends.astype("int32")), data)
 
         # Nondeterministic only in name: it keeps Spark from encoding a text once per use of its ids.
         self._encode, self._decode = encode.asNondeterministic(), decode

@@ -47,3 +47,23 @@ def test_documents_with_odd_rows(spark, tmp_path):
         texts = spark.createDataFrame(given, schema).select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256))
         assert sorted(map(tuple, found.select("doc_id", "decoded_sha256").collect())) == sorted(map(tuple, texts.collect()))
         assert all((r.n_tokens == 0) == (r.doc_id in (2, 3)) for r in found.collect())
+
+
+def test_results_of_a_batch_are_packed_one_by_one():
+    """Never two texts at a time outside the packed bytes."""
+    held = []
+
+    class Part(bytes):
+        def __del__(self):
+            held.remove(1)
+
+    def parts():
+        for k in range(5):
+            part = Part(b"x" * k)
+            held.append(1)
+            assert len(held) <= 2  # the one just packed goes when the next is taken
+            yield part
+            del part
+
+    ends, data = byte_bpe._packed(parts())
+    assert ends.tolist() == [0, 0, 1, 3, 6, 10] and data.to_pybytes() == b"x" * 10
