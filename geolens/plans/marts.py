@@ -89,10 +89,10 @@ def friend_mart_from(
     geo: DataFrame, zones: DataFrame, as_of: dt.datetime, settings: Settings = Settings()
 ) -> DataFrame:
     pos = so.pick_latest_positions(so.located_direct_messages(geo), extra=("zone_id",))
-    cands = so.friend_candidates(so.subscriptions(geo), pos, so.contact_edges(geo), settings.radius_km)
+    subs, contacts = so.subscriptions(geo), so.contact_edges(geo)
     if settings.tz is None:
-        return so.friend_mart(so.with_left_timezone(cands, pos, zones), as_of, None)
-    return so.friend_mart(cands, as_of, settings.tz)
+        return so.friend_mart(so.friend_candidates_with_timezone(subs, pos, contacts, zones, settings.radius_km), as_of, None)
+    return so.friend_mart(so.friend_candidates(subs, pos, contacts, settings.radius_km), as_of, settings.tz)
 
 
 def build_mart(name: str, geo: DataFrame, zones: DataFrame, as_of: dt.datetime, settings: Settings) -> DataFrame:

@@ -117,3 +117,20 @@ def test_merged_log_is_not_run_to_count_its_splits(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(geocode, "spread", counted)
     changes = lake.write_mart_changes(spark, small_tables(spark, str(tmp_path)), str(tmp_path / "out"))
     assert {(r.mart, r.added, r.removed, r.changed) for r in changes.collect()} == {(m, 0, 0, 0) for m in ("user", "zone", "friend")}
+
+
+def test_pairs_are_not_shuffled_to_learn_time_zones(spark):
+    """Users 1 and 2 live in city 1, user 3 beside it in city 2, all subscribed to one channel."""
+    subs = spark.createDataFrame([(1, 7), (2, 7), (3, 7)], "user_id bigint, channel_id bigint")
+    positions = spark.createDataFrame([(1, 10.0, 0.0, 1), (2, 10.0, 0.0, 1), (3, 10.0, 0.1, 2)], "user_id bigint, lat double, lon double, zone_id int")
+    zones = spark.createDataFrame([(1, "Europe/Rome"), (2, "Asia/Tokyo")], "zone_id int, timezone string")
+    contacts = spark.createDataFrame([], "user_lo bigint, user_hi bigint")
+    found = so.friend_candidates_with_timezone(subs, positions, contacts, zones)
+    rows = {(r.user_left, r.user_right): (r.zone_id, r.timezone) for r in found.collect()}
+    rome, tokyo = "Europe/Rome", "Asia/Tokyo"
+    assert found.count() == 6 and rows == {
+        (1, 2): (1, rome), (2, 1): (1, rome), (1, 3): (None, rome), (2, 3): (None, rome), (3, 1): (None, tokyo), (3, 2): (None, tokyo)
+    }
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Joined last, by city: no join looks up the left user of the finished pairs.
+    assert not re.search(r"Join LeftOuter, \(user_left", plan) and re.search(r"Join LeftOuter, \(own_zone", plan)
