@@ -16,7 +16,8 @@ is linear in the text.
 
 Text is first cut by the vocabulary's split pattern. As a match never crosses
 from a non-blank to a following blank that precedes a word, texts are looked up
-word by word, and only new words are cut and encoded.
+word by word, and only new words are cut. Many of them differ from known ones in
+their punctuation alone, so their pieces are looked up too before they are encoded.
 
 Decoding runs the tokens' bytes through an incremental UTF-8 machine, which
 holds back a character whose bytes are incomplete.
@@ -44,9 +45,10 @@ from geolens.llm.common import python_workers, table
 
 # Cuts text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words, steps and arcs remembered per Python worker; beyond that they are worked out again.
+# Words, pieces, steps and arcs remembered per Python worker; beyond that they are worked out again.
 REMEMBERED_WORDS = 300_000
-REMEMBERED_STEPS = 200_000
+REMEMBERED_PIECES = 170_000
+REMEMBERED_STEPS = 100_000
 REMEMBERED_ARCS = 500_000
 # Steps are remembered for so many bytes ahead; longer pieces are read arc by arc.
 LOOKAHEAD = 6
@@ -168,6 +170,19 @@ class Transducer:
         return found
 
 
+class _Pieces(dict):
+    """Packed ids of each piece."""
+
+    def __init__(self, machine: Transducer):
+        self.machine = machine
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > REMEMBERED_PIECES:
+            self.clear()
+        ids = self[piece] = self.machine.encode(piece.encode())
+        return ids
+
+
 class _Words(dict):
     """Packed ids of each word with the blank before it; ``None`` if it has to be cut with its neighbours."""
 
@@ -189,12 +204,11 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.machine = Transducer(ranks)
         self.cut = regex.compile(pattern).findall
-        self.words = _Words(self)
+        self.pieces, self.words = _Pieces(self.machine), _Words(self)
         self.vocabulary = [self.machine.bytes_of.get(i, b"") for i in range(max(self.machine.bytes_of, default=-1) + 1)]
 
     def cut_and_encode(self, text: str) -> bytes:
-        encode = self.machine.encode
-        return b"".join([encode(piece.encode()) for piece in self.cut(text)])
+        return b"".join(map(self.pieces.__getitem__, self.cut(text)))
 
     def encode(self, text: str) -> np.ndarray:
         first, *words = text.split(" ")

@@ -35,6 +35,15 @@ def test_transducer_equals_merging_by_rank(monkeypatch):
             assert ids == [ranks[t] for t in machine.merged(text)], (seed, text)
 
 
+def test_words_that_differ_in_punctuation_are_encoded_once(monkeypatch):
+    codec, encoded = byte_bpe.ByteBpe(made_up_ranks(1)), []
+    encode = codec.machine.encode
+    monkeypatch.setattr(codec.pieces.machine, "encode", lambda piece: encoded.append(piece) or encode(piece))
+    text = "a abcab abcab, abcab. (abcab) abcab,"
+    assert codec.decode(codec.encode(text)) == text.encode()
+    assert encoded.count(b" abcab") == 1 and len(encoded) == len(set(encoded))
+
+
 def test_documents_with_odd_rows(spark, tmp_path):
     file = tmp_path / "ranks.tiktoken"
     file.write_text("".join(f"{base64.b64encode(t).decode()} {k}\n" for t, k in made_up_ranks(1).items()))
